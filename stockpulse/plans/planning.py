@@ -225,6 +225,12 @@ def _dec(x) -> Column:
     return F.lit(Decimal(str(x)))
 
 
+def _units_for_value() -> Column:
+    """Units as decimal(19,4): times a decimal(18,4) cost the product is an
+    exact decimal(38,8); a wider operand would make Spark drop scale."""
+    return F.col("units_consumed").cast("decimal(19,4)")
+
+
 def with_reorder_point(stock: DataFrame, used: DataFrame, lookback_days: int = 90,
                        default_lead_time: int = 14, safety_factor: float = 0.5,
                        tolerance: float = 0.2) -> DataFrame:
@@ -338,7 +344,7 @@ def abc_classification(t: Tables, as_of, lookback_days: int = 365,
     used = consumption(t, as_of, lookback_days).select("item_id", "units_consumed")
     cost = F.col("average_cost")
     usage = F.when(cost.isNull() | (cost == 0) | F.col("units_consumed").isNull(),
-                   F.lit(0)).otherwise(F.col("units_consumed") * cost).cast(VALUE_TYPE)
+                   F.lit(0)).otherwise(_units_for_value() * cost).cast(VALUE_TYPE)
     items = (stock_position(t).select("item_id", "average_cost")
              .join(used, "item_id", "left")
              .select("item_id", usage.alias("usage_value")))
@@ -383,7 +389,7 @@ def inventory_turnover(t: Tables, as_of, lookback_days: int = 365) -> DataFrame:
     rows = (stock_position(t).join(used, "item_id", "left")
             .withColumn("division_name", division_name("class_code"))
             .groupBy("division_name")
-            .agg(F.coalesce(F.sum(F.when(known, F.col("units_consumed") * cost)), F.lit(0))
+            .agg(F.coalesce(F.sum(F.when(known, _units_for_value() * cost)), F.lit(0))
                   .cast(VALUE_TYPE).alias("consumed_value"),
                  F.coalesce(F.sum(F.when(known & qoh.isNotNull(), qoh * cost)), F.lit(0))
                   .cast(VALUE_TYPE).alias("inventory_value")))
