@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.plans import customers, inventory, planning, sales
+from stockpulse.plans import analytics, customers, inventory, planning, sales
 from stockpulse.sources.tables import SourceTables
 
 REPORT_AS_OF = "2025-11-14 12:00:00"
@@ -230,3 +230,25 @@ def new_customers(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFra
 
 def duplicate_customers(spark: SparkSession, base: str) -> DataFrame:
     return customers.duplicate_customers(_t(spark, base))
+
+
+# Analytics ------------------------------------------------------------------
+
+def consumption_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.consumption_quantiles(_t(spark, base))
+
+
+def approx_top_consumed_items(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_top_consumed_items(_t(spark, base))
+
+
+def smoothed_weekly_demand(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.smoothed_weekly_demand(_t(spark, base))
+
+
+def demand_forecast(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return analytics.demand_forecast(_t(spark, base), as_of)
+
+
+def customer_lapse_model(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return analytics.customer_lapse_model(_t(spark, base), as_of)
