@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.plans import analytics, customers, inventory, planning, sales
+from stockpulse.session import work_dir
 from stockpulse.sources.tables import SourceTables
+from stockpulse.streaming import jobs
+from stockpulse.streaming.core import run_to_end, table_source_path
 
 REPORT_AS_OF = "2025-11-14 12:00:00"
 
@@ -252,3 +255,47 @@ def demand_forecast(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataF
 
 def customer_lapse_model(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
     return analytics.customer_lapse_model(_t(spark, base), as_of)
+
+
+# Streaming ------------------------------------------------------------------
+# Each runs its stream over the table as it stands (available-now trigger),
+# with checkpoint and output in a fresh folder under the checkpoint root, and
+# returns the published result.
+
+def _run(spark: SparkSession, base: str, job: jobs.Job, name: str) -> DataFrame:
+    paths = jobs.JobPaths(work_dir(spark, name))
+    run_to_end(job.start(spark, table_source_path(base, job.table), paths))
+    return job.read(spark, paths)
+
+
+def daily_item_movements(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, jobs.DAILY_ITEM_MOVEMENTS, "daily_item_movements")
+
+
+def streaming_stock_balance(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, jobs.STOCK_BALANCE, "streaming_stock_balance")
+
+
+def weekly_outbound_windows(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, jobs.WEEKLY_OUTBOUND, "weekly_outbound_windows")
+
+
+def streaming_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, jobs.DAILY_REVENUE, "streaming_daily_revenue")
+
+
+def work_order_merge(spark: SparkSession, base: str) -> DataFrame:
+    paths = jobs.JobPaths(work_dir(spark, "work_order_merge"))
+    run_to_end(jobs.WORK_ORDER_STATE.start(spark, table_source_path(base, "work_order"), paths))
+    return jobs.read_work_order_state(spark, paths)
+
+
+def open_work_order_stream(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.open_work_orders_by_item(work_order_merge(spark, base))
+
+
+def transaction_ingest_dedup(spark: SparkSession, base: str) -> DataFrame:
+    paths = jobs.JobPaths(work_dir(spark, "transaction_ingest_dedup"))
+    source = table_source_path(base, "inventory_transaction")
+    run_to_end(jobs.start_transaction_ingest(spark, source, paths))
+    return jobs.read_clean_transactions(spark, paths)
