@@ -54,6 +54,11 @@ def stock_position(t: Tables) -> DataFrame:
     return joined.withColumn("inventory_value", inventory_value()).select(*STOCK_POSITION_COLUMNS)
 
 
+def _stock(t: Tables, stock: DataFrame | None) -> DataFrame:
+    """The given stock position, or a new one built from the tables."""
+    return stock if stock is not None else stock_position(t)
+
+
 def with_health_flags(stock: DataFrame, as_of: dt.datetime, idle_days: int = 90) -> DataFrame:
     return stock.withColumns({
         "is_stockout": is_stockout(),
@@ -108,14 +113,15 @@ def _division_label_of_name(name: str = "division_name"):
     return F.try_element_at(F.create_map(*pairs), F.col(name))
 
 
-def inventory_summary(t: Tables, as_of, idle_days: int = 90) -> DataFrame:
+def inventory_summary(t: Tables, as_of, idle_days: int = 90,
+                      stock: DataFrame | None = None) -> DataFrame:
     """Stock health per division in the fixed division order.
 
     Equivalent to summing ``class_summary`` rows per division with NULL
     values counted as 0, but aggregated straight from the items in one pass.
     """
     as_of = parse_as_of(as_of)
-    flags = with_health_flags(stock_position(t), as_of, idle_days)
+    flags = with_health_flags(_stock(t, stock), as_of, idle_days)
     rolled = (flags.withColumn("division_name", division_name("class_code"))
                    .groupBy("division_name").agg(*_health_measures()))
     return (rolled.select(
@@ -136,9 +142,9 @@ STOCKOUT_COLUMNS = (
 )
 
 
-def stockouts(t: Tables, limit: int | None = 300) -> DataFrame:
+def stockouts(t: Tables, limit: int | None = 300, stock: DataFrame | None = None) -> DataFrame:
     """Replenished parts with nothing on hand, largest reorder point first."""
-    rows = (stock_position(t).where(is_stockout())
+    rows = (_stock(t, stock).where(is_stockout())
             .withColumn("true_available", F.col("quantity_on_hand")))
     ranked = top_k(rows, ["reorder_point"], ["item_id"], limit)
     return with_division(ranked).select(*STOCKOUT_COLUMNS)
@@ -151,9 +157,9 @@ OVERSTOCK_COLUMNS = (
 )
 
 
-def overstock(t: Tables, limit: int | None = 300) -> DataFrame:
+def overstock(t: Tables, limit: int | None = 300, stock: DataFrame | None = None) -> DataFrame:
     """Parts above their maximum, by value of the excess (NULL values last)."""
-    rows = stock_position(t).where(is_overstock()).withColumns({
+    rows = _stock(t, stock).where(is_overstock()).withColumns({
         "excess_qty": excess_qty(), "excess_value": excess_value()})
     ranked = top_k(rows, ["excess_value"], ["item_id"], limit)
     return with_division(ranked).select(*OVERSTOCK_COLUMNS)
@@ -167,10 +173,11 @@ SLOW_MOVER_COLUMNS = (
 )
 
 
-def slow_movers(t: Tables, as_of, idle_days: int = 90, limit: int | None = 300) -> DataFrame:
+def slow_movers(t: Tables, as_of, idle_days: int = 90, limit: int | None = 300,
+                stock: DataFrame | None = None) -> DataFrame:
     """Stock idle for ``idle_days`` or never moved, by stock value."""
     as_of = parse_as_of(as_of)
-    rows = (stock_position(t).where(is_slow_mover(as_of, idle_days))
+    rows = (_stock(t, stock).where(is_slow_mover(as_of, idle_days))
             .withColumn("days_since_last_transaction",
                         days_since("last_transaction_date", as_of)))
     ranked = top_k(rows, ["inventory_value"], ["item_id"], limit)

@@ -23,7 +23,7 @@ from stockpulse.functions.periods import parse_as_of, shift_days, ts_lit, week_s
 from stockpulse.functions.stock import QTY_SUM_TYPE, VALUE_TYPE
 from stockpulse.operators.dedup import distinct_copies, latest_versions
 from stockpulse.operators.ranking import global_rank, ordered, top_k
-from stockpulse.plans.inventory import stock_position
+from stockpulse.plans.inventory import _stock, stock_position
 
 Tables = Mapping[str, DataFrame]
 
@@ -122,11 +122,12 @@ DEMAND_CLARITY_COLUMNS = (
 )
 
 
-def demand_clarity(t: Tables, as_of, near_days: int = 30, far_days: int = 90) -> DataFrame:
+def demand_clarity(t: Tables, as_of, near_days: int = 30, far_days: int = 90,
+                   stock: DataFrame | None = None) -> DataFrame:
     """Items with recorded demand: stock net of near-term work orders and
     open orders by due horizon, by stock value.  No row limit."""
     h = work_order_horizons(t, as_of, near_days, far_days)
-    rows = (stock_position(t).where(F.col("quantity_demand") > 0)
+    rows = (_stock(t, stock).where(F.col("quantity_demand") > 0)
             .join(h, "item_id", "left")
             .withColumns({
                 "true_qoh": F.col("quantity_on_hand"),
@@ -275,10 +276,10 @@ REORDER_POINT_COLUMNS = (
 
 
 def _reorder_points(t: Tables, as_of, lookback_days, default_lead_time, safety_factor,
-                    tolerance) -> DataFrame:
+                    tolerance, stock: DataFrame | None = None) -> DataFrame:
     as_of = parse_as_of(as_of)
     used = consumption(t, as_of, lookback_days)
-    return with_reorder_point(stock_position(t), used, lookback_days, default_lead_time,
+    return with_reorder_point(_stock(t, stock), used, lookback_days, default_lead_time,
                               safety_factor, tolerance)
 
 
@@ -300,11 +301,12 @@ REORDER_RECOMMENDATION_COLUMNS = (
 
 def reorder_recommendations(t: Tables, as_of, lookback_days: int = 90,
                             default_lead_time: int = 14, safety_factor: float = 0.5,
-                            tolerance: float = 0.2, limit: int | None = 200) -> DataFrame:
+                            tolerance: float = 0.2, limit: int | None = 200,
+                            stock: DataFrame | None = None) -> DataFrame:
     """Items whose reorder point disagrees with consumption, largest
     unrounded gap first."""
     rows = _reorder_points(t, as_of, lookback_days, default_lead_time, safety_factor,
-                           tolerance).where(F.col("rop_status") != "OK")
+                           tolerance, stock).where(F.col("rop_status") != "OK")
     ranked = top_k(rows, ["_abs_gap_scaled"], ["item_id"], limit)
     return with_division(ranked).select(*REORDER_RECOMMENDATION_COLUMNS)
 

@@ -11,9 +11,16 @@ production runs.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.plans import analytics, customers, inventory, planning, sales
+from stockpulse.functions.periods import parse_as_of
+from stockpulse.plans import analytics, customers, inventory, planning, quality, sales
+from stockpulse import jobs as scheduled
+from stockpulse.plans import bundles
+from stockpulse.sources import loading, sinks
 from stockpulse.session import work_dir
 from stockpulse.sources.tables import SourceTables
 from stockpulse.streaming import jobs
@@ -299,3 +306,53 @@ def transaction_ingest_dedup(spark: SparkSession, base: str) -> DataFrame:
     source = table_source_path(base, "inventory_transaction")
     run_to_end(jobs.start_transaction_ingest(spark, source, paths))
     return jobs.read_clean_transactions(spark, paths)
+
+
+# Data quality ---------------------------------------------------------------
+
+def load_source_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Check the ten files, publish typed copies under the checkpoint root,
+    and return their load statistics."""
+    return loading.load_source_tables(spark, base, work_dir(spark, "load_source_tables"))
+
+
+def referential_integrity_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.referential_integrity_report(_t(spark, base))
+
+
+# Bundles, documents and the daily refresh -----------------------------------
+
+def inventory_bundle(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Write the six inventory reports as one document; return section counts."""
+    path = work_dir(spark, "inventory_bundle")
+    return bundles.inventory_bundle(spark, _t(spark, base), as_of, path)
+
+
+def sales_bundle(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Write the sales summary and sales by class as one document."""
+    path = work_dir(spark, "sales_bundle")
+    return bundles.sales_bundle(spark, _t(spark, base), as_of, path)
+
+
+def report_envelope(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The sales bundle as one JSON document in one row, generated now."""
+    sections = bundles.sales_sections(_t(spark, base), as_of)
+    return sinks.json_envelope(spark, sections, dt.datetime.now(dt.timezone.utc))
+
+
+def report_json_export(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Export every service report as JSON records; return rows written."""
+    out = work_dir(spark, "report_json_export")
+    t = _t(spark, base)
+    at = parse_as_of(as_of)
+    counts = []
+    for name, build in scheduled.SERVICE_REPORTS.items():
+        path = os.path.join(out, name)
+        sinks.write_json_records(build(t, at), path)
+        counts.append((name, spark.read.text(path).count()))
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+def daily_report_refresh(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return scheduled.daily_report_refresh(spark, base, work_dir(spark, "daily_report_refresh"),
+                                          as_of)
