@@ -63,8 +63,11 @@ def drop_replays(df: DataFrame, keys: Sequence[str], replay_delay: str = "8 days
     The watermark is on arrival time, not on any date in the data, so a row
     is never discarded for being old: only true repeats are dropped, however
     the rows are ordered.  State per key is evicted once the arrival-time
-    watermark passes it.
+    watermark passes it.  On a batch DataFrame this is a plain
+    ``dropDuplicates``, so a job's transform runs unchanged in batch.
     """
+    if not df.isStreaming:
+        return df.dropDuplicates(list(keys))
     return (df.withColumn("_arrived_at", F.current_timestamp())
               .withWatermark("_arrived_at", replay_delay)
               .dropDuplicatesWithinWatermark(list(keys))
