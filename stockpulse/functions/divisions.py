@@ -51,11 +51,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _map_literal(mapping: dict[str, str]) -> Column:
-    pairs: list[Column] = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.create_map(*pairs)
+    """A literal map column, built in one expression."""
+    items = ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in mapping.items())
+    return F.expr(f"map({items})")
 
 
 def is_reportable_class(code: str | Column = "class_code",
@@ -118,4 +121,21 @@ def with_division(df: DataFrame, code: str = "class_code",
 def division_rank(name: str | Column = "division_name",
                   order: Sequence[str] = DIVISION_ORDER) -> Column:
     """1-based position of a division in the display order (0 if absent)."""
-    return F.array_position(F.array(*[F.lit(d) for d in order]), _col(name))
+    arr = F.expr("array(" + ", ".join(_sql_text(d) for d in order) + ")")
+    return F.array_position(arr, _col(name))
+
+
+def division_label_of(name: str | Column = "division_name",
+                      labels: dict[str, str] | None = None) -> Column:
+    """Display label of a division name."""
+    return F.try_element_at(_map_literal(labels or DIVISION_LABELS), _col(name))
+
+
+def in_division_order(df: DataFrame, name: str = "division_name") -> DataFrame:
+    """Sort rows that have one row per division into the display order.
+
+    Such a result has at most one row per division, so the sort is planned
+    as a single top-k step (no range-partitioning pass); the limit equals the
+    number of divisions and never removes a row.
+    """
+    return df.orderBy(division_rank(name)).limit(len(DIVISION_ORDER))

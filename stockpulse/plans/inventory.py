@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.divisions import (
-    DIVISION_LABELS, division_label, division_name, division_rank, is_reportable_class,
+    division_label, division_label_of, division_name, in_division_order, is_reportable_class,
     with_division)
 from stockpulse.functions.periods import days_since, parse_as_of
 from stockpulse.functions.stock import (
@@ -106,13 +106,6 @@ def class_summary(t: Tables, as_of, idle_days: int = 90) -> DataFrame:
                  .orderBy("class_code", "class_name"))
 
 
-def _division_label_of_name(name: str = "division_name"):
-    pairs = []
-    for k, v in DIVISION_LABELS.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), F.col(name))
-
-
 def inventory_summary(t: Tables, as_of, idle_days: int = 90,
                       stock: DataFrame | None = None) -> DataFrame:
     """Stock health per division in the fixed division order.
@@ -126,12 +119,12 @@ def inventory_summary(t: Tables, as_of, idle_days: int = 90,
                    .groupBy("division_name").agg(*_health_measures()))
     return (rolled.select(
                 "division_name",
-                _division_label_of_name().alias("division_label"),
+                division_label_of().alias("division_label"),
                 "total_parts",
                 F.coalesce("total_inventory_value", F.lit(0).cast(VALUE_TYPE))
                  .cast(VALUE_TYPE).alias("total_inventory_value"),
                 "stockout_count", "overstock_count", "slow_mover_count")
-            .orderBy(division_rank("division_name")))
+            .transform(in_division_order))
 
 
 STOCKOUT_COLUMNS = (

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.divisions import (
-    DIVISION_LABELS, division_label, division_name, division_rank, is_reportable_class)
+    division_label, division_label_of, division_name, in_division_order, is_reportable_class)
 from stockpulse.functions.periods import Periods, days_since, month_start, parse_as_of
 from stockpulse.functions.stock import QTY_SUM_TYPE
 from stockpulse.operators.ranking import ordered, top_k
@@ -230,12 +230,8 @@ def division_sales(t: Tables, as_of) -> DataFrame:
         *_period_measures(p),
         F.count_distinct("customer_id").alias("customer_count"),
         F.count(F.lit(1)).alias("invoice_count"))
-    pairs = []
-    for k, v in DIVISION_LABELS.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return (agg.withColumn("division_label",
-                           F.try_element_at(F.create_map(*pairs), F.col("division_name")))
-            .orderBy(division_rank("division_name"))
+    return (agg.withColumn("division_label", division_label_of())
+            .transform(in_division_order)
             .select("division_name", "division_label", "revenue_mtd", "revenue_ytd",
                     "revenue_last_year", "revenue_same_period_ly", "customer_count",
                     "invoice_count"))

@@ -79,9 +79,32 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# Stored schemas already checked in this process, by path and table name.
+_CHECKED: dict[tuple[str, str], bool] = {}
+
+
+def _stores_declared_schema(stored: T.StructType, declared: T.StructType) -> bool:
+    have = {f.name: f.dataType for f in stored.fields}
+    return all(have.get(f.name) == f.dataType for f in declared.fields)
+
+
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``{base}/{name}.parquet`` checked against the declared schema."""
-    return conform(spark.read.parquet(table_path(base, name)), name)
+    """Read ``{base}/{name}.parquet`` checked against the declared schema.
+
+    The file's own schema is read and checked once per process.  When it
+    already stores every declared column with the declared type, the table is
+    read with the declared schema directly (no footer inference, and only
+    the declared columns); otherwise it is read as stored and cast.
+    """
+    path = table_path(base, name)
+    key = (path, name)
+    if key not in _CHECKED:
+        stored = spark.read.parquet(path).schema
+        check_schema(name, stored)
+        _CHECKED[key] = _stores_declared_schema(stored, SCHEMAS[name])
+    if _CHECKED[key]:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return conform(spark.read.parquet(path), name)
 
 
 class SourceTables(Mapping[str, DataFrame]):
