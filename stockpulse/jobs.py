@@ -14,7 +14,7 @@ and never read.
 
 Run from the command line:
 
-    spark-submit -m stockpulse.jobs --tables /data/erp --out /reports [--as-of ...]
+    python -m stockpulse.jobs --tables /data/erp --out /reports [--as-of ...]
 """
 
 from __future__ import annotations
