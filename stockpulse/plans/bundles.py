@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions.divisions import division_rank
 from stockpulse.functions.periods import parse_as_of
 from stockpulse.plans import inventory, planning, sales
-from stockpulse.sources.sinks import Section, write_json_document
+from stockpulse.sources.sinks import Section, section_counts, write_json_document
 
 Tables = Mapping[str, DataFrame]
 
@@ -29,17 +29,22 @@ def _desc(c: str):
 
 
 def inventory_sections(t: Tables, as_of, stock: DataFrame) -> list[Section]:
-    """The six inventory sections with the order each report is sorted by."""
+    """The six inventory sections with the order each report is sorted by.
+
+    All but demand clarity are capped lists or one row per division, so their
+    positions are numbered in one small window; demand clarity grows with
+    the items and is ranked across partitions.
+    """
     as_of = parse_as_of(as_of)
     return [
         Section("summary", inventory.inventory_summary(t, as_of, stock=stock),
-                [division_rank("division_name")]),
+                [division_rank("division_name")], bounded=True),
         Section("stockouts", inventory.stockouts(t, stock=stock),
-                [_desc("reorder_point"), F.col("item_id")]),
+                [_desc("reorder_point"), F.col("item_id")], bounded=True),
         Section("overstock", inventory.overstock(t, stock=stock),
-                [_desc("excess_value"), F.col("item_id")]),
+                [_desc("excess_value"), F.col("item_id")], bounded=True),
         Section("slow_movers", inventory.slow_movers(t, as_of, stock=stock),
-                [_desc("inventory_value"), F.col("item_id")]),
+                [_desc("inventory_value"), F.col("item_id")], bounded=True),
         Section("demand_clarity", planning.demand_clarity(t, as_of, stock=stock),
                 [_desc("inventory_value"), F.col("item_id")]),
         _recommendations_section(t, as_of, stock),
@@ -53,7 +58,7 @@ def _recommendations_section(t: Tables, as_of, stock: DataFrame) -> Section:
     rows = planning.reorder_recommendations(t, as_of, stock=stock)
     numbered = rows.withColumn("_position", F.monotonically_increasing_id())
     return Section("rop_recommendations", numbered, [F.col("_position")],
-                   columns=list(rows.columns))
+                   columns=list(rows.columns), bounded=True)
 
 
 def inventory_bundle(spark: SparkSession, t: Tables, as_of, path: str,
@@ -76,8 +81,9 @@ def _deliver(spark: SparkSession, sections: list[Section], path: str,
         for s in sections:
             s.rows = s.rows.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(s.rows)
-        counts = [(s.name, i, s.rows.count()) for i, s in enumerate(sections, start=1)]
-        write_json_document(spark, sections, path, generated_at)
+        n = section_counts(sections)
+        counts = [(s.name, i, n[i - 1]) for i, s in enumerate(sections, start=1)]
+        write_json_document(spark, sections, path, generated_at, n)
     finally:
         for df in held:
             df.unpersist()
@@ -86,9 +92,10 @@ def _deliver(spark: SparkSession, sections: list[Section], path: str,
 
 def sales_sections(t: Tables, as_of) -> list[Section]:
     return [
-        Section("summary", sales.sales_summary(t, as_of), [], as_object=True),
+        Section("summary", sales.sales_summary(t, as_of), [], as_object=True, bounded=True),
+        # One row per class code: bounded by the class table.
         Section("by_division", sales.sales_by_class(t, as_of),
-                [_desc("revenue_ytd"), F.col("class_code")]),
+                [_desc("revenue_ytd"), F.col("class_code")], bounded=True),
     ]
 
 

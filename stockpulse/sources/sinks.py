@@ -25,7 +25,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators.ranking import global_rank
@@ -56,7 +56,9 @@ class Section:
     ``order`` is the report's sort (it must end with a unique key so that the
     positions are total); ``as_object`` writes a one-row section as an
     object instead of an array; ``columns`` limits the written fields (by
-    default all columns of ``rows``).
+    default all columns of ``rows``).  ``bounded`` marks a section whose row
+    count has a fixed bound (a top-k list, one row per division): its
+    positions come from one small window instead of the distributed rank.
     """
 
     name: str
@@ -64,31 +66,61 @@ class Section:
     order: Sequence[Column] = field(default_factory=list)
     as_object: bool = False
     columns: Sequence[str] | None = None
+    bounded: bool = False
 
 
 def _row_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_OPTIONS)
 
 
+def section_counts(sections: Sequence[Section]) -> list[int]:
+    """Row counts of all sections, computed in one Spark action."""
+    parts = [s.rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+             for i, s in enumerate(sections)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    got = {r.i: r.n for r in out.collect()}
+    return [got[i] for i in range(len(sections))]
+
+
 def document_lines(spark: SparkSession, sections: Sequence[Section],
-                   generated_at: dt.datetime) -> DataFrame:
-    """Lines ``(sec, pos, line)`` whose concatenation in order is the document."""
+                   generated_at: dt.datetime, counts: Sequence[int] | None = None) -> DataFrame:
+    """Lines ``(sec, pos, line)`` whose concatenation in order is the document.
+
+    ``counts`` are the sections' row counts when already known; otherwise
+    they are computed per row alongside the positions.
+    """
     head = [(0, 0, "{" + json.dumps("timestamp") + ":" + json.dumps(iso_utc(generated_at)))]
     parts = []
     for i, s in enumerate(sections, start=1):
+        known = None if counts is None else counts[i - 1]
         opener = "," + json.dumps(s.name) + ":" + ("" if s.as_object else "[")
         closer = "" if s.as_object else "]"
         order = list(s.order) or [F.col(c) for c in s.rows.columns]
-        ranked = global_rank(s.rows.withColumn("_one", F.lit(1).cast("bigint")), order, "_one",
-                             "_pos", "_running", "_count")
+        total = (F.lit(known).cast("bigint") if known is not None
+                 else F.count(F.lit(1)).over(Window.partitionBy()))
+        if s.bounded:
+            ranked = s.rows.withColumns({
+                "_pos": F.row_number().over(Window.orderBy(*order)).cast("bigint"),
+                "_count": total,
+            })
+        elif known is not None:
+            ranked = global_rank(s.rows.withColumn("_one", F.lit(1).cast("bigint")), order,
+                                 "_one", "_pos", "_running").withColumn("_count", total)
+        else:
+            ranked = global_rank(s.rows.withColumn("_one", F.lit(1).cast("bigint")), order,
+                                 "_one", "_pos", "_running", "_count")
         body = ranked.select(
             F.lit(i).alias("sec"), F.col("_pos").alias("pos"),
             F.concat(_row_json(s.columns or s.rows.columns),
                      F.when(F.col("_pos") < F.col("_count"), F.lit(",")).otherwise(F.lit("")))
              .alias("line"))
         parts.append(body)
-        if s.as_object:
+        if s.as_object and known is not None:
             # An object section with no row is written as null.
+            head.append((i, 0, opener + ("null" if known == 0 else "")))
+        elif s.as_object:
             n = s.rows.agg(F.count(F.lit(1)).alias("_n"))
             parts.append(n.select(F.lit(i).alias("sec"), F.lit(0).cast("bigint").alias("pos"),
                                   F.when(F.col("_n") == 0, F.lit(opener + "null"))
@@ -97,17 +129,16 @@ def document_lines(spark: SparkSession, sections: Sequence[Section],
             head.append((i, 0, opener))
         head.append((i, 1 << 62, closer))
     head.append((len(sections) + 1, 0, "}"))
-    fixed = spark.createDataFrame(head, "sec int, pos bigint, line string")
-    out = fixed
+    out = spark.createDataFrame(head, "sec int, pos bigint, line string")
     for p in parts:
         out = out.unionByName(p)
     return out
 
 
 def write_json_document(spark: SparkSession, sections: Sequence[Section], path: str,
-                        generated_at: dt.datetime) -> None:
+                        generated_at: dt.datetime, counts: Sequence[int] | None = None) -> None:
     """Write the sections and a generation time as one JSON document."""
-    lines = document_lines(spark, sections, generated_at)
+    lines = document_lines(spark, sections, generated_at, counts)
     lines.orderBy("sec", "pos").select("line").write.mode("errorifexists").text(path)
 
 
