@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.divisions import division_rank
 from stockpulse.functions.periods import parse_as_of
-from stockpulse.plans import inventory, planning, sales
+from stockpulse.plans import customers, inventory, planning, sales
 from stockpulse.sources.sinks import Section, section_counts, write_json_document
 
 Tables = Mapping[str, DataFrame]
@@ -51,7 +51,7 @@ def inventory_sections(t: Tables, as_of, stock: DataFrame) -> list[Section]:
     ]
 
 
-def _recommendations_section(t: Tables, as_of, stock: DataFrame) -> Section:
+def _recommendations_section(t: Tables, as_of, stock: DataFrame | None) -> Section:
     # The recommendations are ranked on an unrounded gap that is not an
     # output column.  The top-k result is a single ordered partition of at
     # most ``limit`` rows, so numbering it keeps that order.
@@ -104,3 +104,45 @@ def sales_bundle(spark: SparkSession, t: Tables, as_of, path: str,
     """Write the sales summary and sales by class as one document."""
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
     return _deliver(spark, sales_sections(t, as_of), path, generated_at, [])
+
+
+# Single reports as documents --------------------------------------------------
+
+def report_section(t: Tables, name: str, as_of) -> Section:
+    """One service report as a ``data`` section, with its own order."""
+    as_of = parse_as_of(as_of)
+    reports = {
+        "inventory_summary": (lambda: inventory.inventory_summary(t, as_of),
+                              [division_rank("division_name")], True),
+        "stockouts": (lambda: inventory.stockouts(t),
+                      [_desc("reorder_point"), F.col("item_id")], True),
+        "overstock": (lambda: inventory.overstock(t),
+                      [_desc("excess_value"), F.col("item_id")], True),
+        "slow_movers": (lambda: inventory.slow_movers(t, as_of),
+                        [_desc("inventory_value"), F.col("item_id")], True),
+        "demand_clarity": (lambda: planning.demand_clarity(t, as_of),
+                           [_desc("inventory_value"), F.col("item_id")], False),
+        "sales_by_class": (lambda: sales.sales_by_class(t, as_of),
+                           [_desc("revenue_ytd"), F.col("class_code")], True),
+        "top_customers": (lambda: customers.top_customers(t, as_of),
+                          [_desc("revenue_ytd"), F.col("customer_id")], True),
+        "inactive_customers": (lambda: customers.inactive_customers(t, as_of),
+                               [_desc("revenue_last_year"), F.col("customer_id")], True),
+    }
+    if name == "reorder_recommendations":
+        s = _recommendations_section(t, as_of, None)
+        return Section("data", s.rows, s.order, columns=s.columns, bounded=True)
+    if name == "sales_summary":
+        return Section("data", sales.sales_summary(t, as_of), [], bounded=True)
+    build, order, bounded = reports[name]
+    return Section("data", build(), order, bounded=bounded)
+
+
+def deliver_report(spark: SparkSession, t: Tables, name: str, as_of, path: str,
+                   generated_at: dt.datetime | None = None) -> DataFrame:
+    """Write one service report as ``{"timestamp": ..., "data": [rows]}``.
+
+    Returns one row: the section and its row count.
+    """
+    generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
+    return _deliver(spark, [report_section(t, name, as_of)], path, generated_at, [])

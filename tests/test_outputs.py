@@ -137,3 +137,19 @@ def test_movement_filters_reach_the_scan(spark, sf001):
                                                                 "formatted")
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(quantity", plan)
     assert "GreaterThanOrEqual(transaction_date" in plan
+
+
+@pytest.mark.parametrize("name", ["stockouts", "inventory_summary", "reorder_recommendations",
+                                  "demand_clarity", "inactive_customers"])
+def test_single_report_document(spark, sf001, name):
+    t = SourceTables(spark, sf001)
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), name)
+    (count,) = bundles.deliver_report(spark, t, name, reports.REPORT_AS_OF, folder).collect()
+    doc = json.loads(_read_parts(folder))
+    assert list(doc) == ["timestamp", "data"]
+    rows = getattr(reports, name)(spark, sf001).collect()
+    assert count.row_count == len(rows) == len(doc["data"])
+    assert list(doc["data"][0]) == list(rows[0].asDict())
+    key = "division_name" if name == "inventory_summary" else (
+        "customer_id" if name == "inactive_customers" else "item_id")
+    assert [r[key] for r in doc["data"]] == [r[key] for r in rows]
