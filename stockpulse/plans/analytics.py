@@ -63,10 +63,8 @@ def approx_top_consumed_items(t: Tables, min_share: float = 0.01) -> DataFrame:
     """
     moves = outbound_movements(t)
     per_item = moves.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = moves.agg(F.count(F.lit(1)).alias("_total"))
-    # A one-row total: broadcasting it is bounded by construction.
-    shares = per_item.crossJoin(F.broadcast(total)).select(
-        "item_id", (F.col("_n") / F.col("_total")).alias("estimated_share"))
+    total = moves.agg(F.count(F.lit(1)).alias("_total")).scalar()
+    shares = per_item.select("item_id", (F.col("_n") / total).alias("estimated_share"))
     return shares.where(F.col("estimated_share") >= min_share)
 
 
@@ -90,13 +88,11 @@ def smoothed_weekly_demand(t: Tables, alpha: float = 0.3) -> DataFrame:
     of up to about 1,900 weeks at alpha = 0.3.
     """
     weekly = weekly_outbound(t)
-    last = weekly.agg(F.max("week_start").alias("_last"))
+    last = weekly.agg(F.max("week_start")).scalar()
     firsts = weekly.groupBy("item_id").agg(F.min("week_start").alias("_first"))
-    # The global last week is one row.
-    grid = (firsts.crossJoin(F.broadcast(last))
-            .select("item_id", "_first",
-                    F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS")))
-                     .alias("week_start")))
+    grid = firsts.select("item_id", "_first",
+                         F.explode(F.sequence("_first", last, F.expr("INTERVAL 7 DAYS")))
+                          .alias("week_start"))
     rows = (grid.join(weekly, ["item_id", "week_start"], "left")
             .withColumn("units", F.coalesce("units", F.lit(0).cast(QTY_SUM_TYPE)))
             .withColumn("_k", (F.datediff("week_start", "_first") / 7).cast("int")))

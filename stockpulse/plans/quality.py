@@ -50,25 +50,27 @@ def link_integrity(child: DataFrame, child_table: str, column: str, parent: Data
     """One row: NULL and dangling references from ``child.column`` to the
     parent's key.
 
-    Child references are counted per value before the anti-join, so the join
-    carries one row per distinct value however often a value repeats.
+    Child references are counted per value before they are matched with the
+    parent keys, so the join carries one row per distinct value however
+    often a value repeats; one aggregate then sums the matched counts.
     """
     pkey = key_column(parent_table)
     per_value = child.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    known = parent.select(F.col(pkey).alias(column)).where(F.col(column).isNotNull()).distinct()
-    missing = per_value.where(F.col(column).isNotNull()).join(known, column, "left_anti")
-    totals = per_value.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
-         .alias("null_count"))
-    dangling = missing.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("missing_count"),
-        F.count(F.lit(1)).alias("missing_distinct"))
-    # Both sides are single-row aggregates.
-    return totals.crossJoin(dangling).select(
-        F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
-        F.lit(parent_table).alias("parent_table"),
-        "child_rows", "null_count", "missing_count", "missing_distinct")
+    known = (parent.select(F.col(pkey).alias(column)).where(F.col(column).isNotNull())
+             .distinct().withColumn("_found", F.lit(True)))
+    matched = per_value.join(known, column, "left")
+    dangling = F.col(column).isNotNull() & F.col("_found").isNull()
+    zero = F.lit(0).cast("bigint")
+    return matched.agg(
+        F.coalesce(F.sum("_n"), zero).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), zero).cast("bigint")
+         .alias("null_count"),
+        F.coalesce(F.sum(F.when(dangling, F.col("_n"))), zero).cast("bigint")
+         .alias("missing_count"),
+        F.count_if(dangling).alias("missing_distinct"),
+    ).select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
+             F.lit(parent_table).alias("parent_table"),
+             "child_rows", "null_count", "missing_count", "missing_distinct")
 
 
 def referential_integrity_report(t: Tables) -> DataFrame:

@@ -106,10 +106,11 @@ def sales_summary(t: Tables, as_of) -> DataFrame:
         rev("mtd"), rev("ytd"), rev("last_year"), rev("same_period_ly"),
         F.sum(F.when(ytd, 1).otherwise(0)).cast("bigint").alias("invoice_count_ytd"),
         F.count_distinct(F.when(ytd, F.col("customer_id"))).alias("unique_customers_ytd"))
-    # Both sides are single-row global aggregates.
-    return head.crossJoin(open_order_value(t)).select(
+    # The open order value is an uncorrelated scalar subquery.
+    return head.select(
         "revenue_mtd", "revenue_ytd", "revenue_last_year", "revenue_same_period_ly",
-        "open_order_value", "invoice_count_ytd", "unique_customers_ytd")
+        open_order_value(t).scalar().alias("open_order_value"),
+        "invoice_count_ytd", "unique_customers_ytd")
 
 
 def open_order_value_by_customer(t: Tables) -> DataFrame:
