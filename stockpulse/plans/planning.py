@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.divisions import division_name, with_division
@@ -432,3 +432,49 @@ def late_transactions(t: Tables, max_delay_hours: float = 72.0) -> DataFrame:
         "transaction_id", "item_id", "transaction_date", "entered_at",
         delay.alias("delay_hours"),
         F.when(delay < 0, "ahead").otherwise("late").alias("kind"))
+
+
+def stock_value_history(t: Tables, as_of) -> DataFrame:
+    """Month-end stock units and value per division, rebuilt from current
+    stock and the movements since.
+
+    For every month from the first month with a movement up to the month
+    before ``as_of``, each stock-position item's on hand at the end of the
+    month is its current on hand less the net of its movements dated from
+    the start of the next month on (movements counted once).  Stock is valued
+    at the item's current average cost; a zero or NULL cost adds no value.
+    Movements are first summed per item and month, so the window over each
+    item's months holds one row per month, however many movements it has.
+    """
+    as_of = parse_as_of(as_of)
+    this_month = dt.date(as_of.year, as_of.month, 1)
+    last_month = (this_month - dt.timedelta(days=1)).replace(day=1)
+    stock = (stock_position(t).where(F.col("quantity_on_hand").isNotNull())
+             .select("item_id", "class_code", "quantity_on_hand", "average_cost"))
+    monthly = (movements_once(t, F.col("item_id").isNotNull()
+                              & F.col("transaction_date").isNotNull())
+               .groupBy("item_id", F.trunc(F.to_date("transaction_date"), "month").alias("month"))
+               .agg(F.sum("quantity").alias("net")))
+    first = monthly.agg(F.min("month")).scalar()
+    after = (monthly.where(F.col("month") > F.lit(last_month))
+             .groupBy("item_id").agg(F.sum("net").alias("_after")))
+    grid = stock.select("item_id", F.explode(
+        F.sequence(first, F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    rows = (grid.join(monthly, ["item_id", "month"], "left")
+            .join(after, "item_id", "left")
+            .join(stock, "item_id"))
+    later = Window.partitionBy("item_id").orderBy(F.col("month").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    on_hand = (F.col("quantity_on_hand")
+               - F.coalesce(F.sum(F.coalesce("net", F.lit(0))).over(later), F.lit(0))
+               - F.coalesce("_after", F.lit(0))).cast("decimal(19,4)")
+    cost = F.col("average_cost")
+    valued = rows.select(
+        F.last_day("month").alias("month_end"),
+        division_name("class_code").alias("division_name"),
+        on_hand.alias("on_hand"), cost)
+    return valued.groupBy("month_end", "division_name").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.sum("on_hand").cast(QTY_SUM_TYPE).alias("on_hand_units"),
+        F.coalesce(F.sum(F.when(cost.isNotNull() & (cost != 0), F.col("on_hand") * cost)),
+                   F.lit(0)).cast(VALUE_TYPE).alias("stock_value"))

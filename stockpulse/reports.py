@@ -138,6 +138,10 @@ def inventory_turnover(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> Da
     return planning.inventory_turnover(_t(spark, base), as_of)
 
 
+def stock_value_history(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return planning.stock_value_history(_t(spark, base), as_of)
+
+
 def last_movement_check(spark: SparkSession, base: str) -> DataFrame:
     return planning.last_movement_check(_t(spark, base))
 
