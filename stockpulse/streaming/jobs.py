@@ -95,16 +95,31 @@ def weekly_outbound(tx: DataFrame) -> DataFrame:
                     "movement_count"))
 
 
-def daily_revenue(inv: DataFrame) -> DataFrame:
-    """Revenue, invoices and distinct customers per day of invoice creation."""
+def daily_customer_revenue(inv: DataFrame) -> DataFrame:
+    """Revenue and invoices per day of invoice creation and customer."""
     rev = inv.where(F.col("status").isin(2, 5) & (F.col("is_credit") == F.lit(False))
                     & F.col("create_date").isNotNull())
-    # Distinct counts are not available on streams; the set of a day's
-    # customers is bounded by the customers invoiced that day.
-    return (rev.groupBy(F.to_date("create_date").alias("day"))
+    return (rev.groupBy(F.to_date("create_date").alias("day"), "customer_id")
                .agg(F.sum("total_amount").cast(QTY_SUM_TYPE).alias("revenue"),
-                    F.count(F.lit(1)).alias("invoice_count"),
-                    F.size(F.collect_set("customer_id")).cast("bigint").alias("customer_count")))
+                    F.count(F.lit(1)).alias("invoice_count")))
+
+
+def daily_revenue_totals(per_customer: DataFrame) -> DataFrame:
+    """Per day: revenue, invoices and distinct (non-NULL) customers.
+
+    Distinct counts are not available on streams, so the stream keeps one
+    state entry per (day, customer) and the day totals are summed from the
+    published rows; no set of customers is ever held in one place.
+    """
+    return (per_customer.groupBy("day")
+            .agg(F.sum("revenue").cast(QTY_SUM_TYPE).alias("revenue"),
+                 F.sum("invoice_count").cast("bigint").alias("invoice_count"),
+                 F.count("customer_id").alias("customer_count")))
+
+
+def daily_revenue(inv: DataFrame) -> DataFrame:
+    """Revenue, invoices and distinct customers per day of invoice creation."""
+    return daily_revenue_totals(daily_customer_revenue(inv))
 
 
 WORK_ORDER_COLUMNS = tuple(SCHEMAS["work_order"].fieldNames())
@@ -142,6 +157,7 @@ class Job:
     table: str
     transform: object
     keys: tuple[str, ...]
+    finish: object = None
 
     def schema(self, spark: SparkSession):
         empty = spark.createDataFrame([], SCHEMAS[self.table])
@@ -154,14 +170,22 @@ class Job:
         return run_changelog(stream, "update", sink, paths.checkpoint, available_now)
 
     def read(self, spark: SparkSession, paths: JobPaths) -> DataFrame:
-        """The current result: per key, the newest published row."""
-        return ChangelogSink(paths.output, self.schema(spark)).read_latest(spark, self.keys)
+        """The current result: per key, the newest published row, passed
+        through ``finish`` when the job has one."""
+        rows = ChangelogSink(paths.output, self.schema(spark)).read_latest(spark, self.keys)
+        return self.finish(rows) if self.finish is not None else rows
+
+    def batch(self, df: DataFrame) -> DataFrame:
+        """The same result computed in batch from the whole table."""
+        out = self.transform(df)
+        return self.finish(out) if self.finish is not None else out
 
 
 DAILY_ITEM_MOVEMENTS = Job("inventory_transaction", daily_item_movements, ("item_id", "day"))
 STOCK_BALANCE = Job("inventory_transaction", stock_balance, ("item_id",))
 WEEKLY_OUTBOUND = Job("inventory_transaction", weekly_outbound, ("item_id", "window_start"))
-DAILY_REVENUE = Job("invoice", daily_revenue, ("day",))
+DAILY_REVENUE = Job("invoice", daily_customer_revenue, ("day", "customer_id"),
+                    daily_revenue_totals)
 WORK_ORDER_STATE = Job("work_order", work_order_state, ("work_order_id",))
 
 

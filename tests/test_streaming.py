@@ -74,7 +74,7 @@ def test_movement_stream_with_restart_equals_batch(spark, odd, arrivals, job):
     _land(spark, arrivals, landing, [2, 3, 4])
     run_to_end(job.start(spark, source, paths, max_files=1))
     streamed = job.read(spark, paths)
-    batch = job.transform(load_table(spark, odd, "inventory_transaction"))
+    batch = job.batch(load_table(spark, odd, "inventory_transaction"))
     problems = compare(_rows(streamed), streamed.columns,
                        _FakeRel(batch.select(*streamed.columns)), ordered=False)
     assert not problems, problems[:3]
@@ -112,3 +112,14 @@ class _FakeRel:
 
     def fetchall(self):
         return self._rows
+
+
+def test_daily_revenue_stream_equals_batch(spark, odd):
+    run = tempfile.mkdtemp(prefix="run-")
+    inv = load_table(spark, odd, "invoice")
+    landing = os.path.join(run, "landing")
+    inv.repartition(3).write.parquet(landing)
+    paths = jobs.JobPaths(os.path.join(run, "job"))
+    run_to_end(jobs.DAILY_REVENUE.start(spark, landing, paths, max_files=1))
+    streamed = jobs.DAILY_REVENUE.read(spark, paths)
+    assert _rows(streamed) == _rows(jobs.DAILY_REVENUE.batch(inv).select(*streamed.columns))
