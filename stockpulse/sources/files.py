@@ -15,3 +15,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     if statuses is None:
         return []
     return sorted(str(s.getPath().toString()) for s in statuses)
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """Modification time of ``path`` in milliseconds (0 when it is missing)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else 0

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockpulse.sources.files import modified
 from stockpulse.sources.schemas import SCHEMAS
 
 
@@ -79,8 +80,9 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-# Stored schemas already checked in this process, by path and table name.
-_CHECKED: dict[tuple[str, str], bool] = {}
+# Files already checked in this process, by path, modification time and
+# table name: a replaced file is checked again.
+_CHECKED: dict[tuple[str, int, str], bool] = {}
 
 
 def _stores_declared_schema(stored: T.StructType, declared: T.StructType) -> bool:
@@ -91,13 +93,13 @@ def _stores_declared_schema(stored: T.StructType, declared: T.StructType) -> boo
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``{base}/{name}.parquet`` checked against the declared schema.
 
-    The file's own schema is read and checked once per process.  When it
+    The file's own schema is read and checked once per version of the file.  When it
     already stores every declared column with the declared type, the table is
     read with the declared schema directly (no footer inference, and only
     the declared columns); otherwise it is read as stored and cast.
     """
     path = table_path(base, name)
-    key = (path, name)
+    key = (path, modified(spark, path), name)
     if key not in _CHECKED:
         stored = spark.read.parquet(path).schema
         check_schema(name, stored)
