@@ -82,28 +82,38 @@ def smoothed_weekly_demand(t: Tables, alpha: float = 0.3) -> DataFrame:
     Each item's weeks run from its first outbound week to the last outbound
     week of the whole table, zero-filled.  With week index k from the item's
     first week, s_k = alpha * u_k + (1 - alpha) * s_(k-1) and s_0 = u_0,
-    which unrolls to s_k = (1 - alpha)^k * sum_(j<=k) w_j with
-    w_0 = u_0 and w_j = alpha * u_j / (1 - alpha)^j: one running sum over a
-    window per item.  In doubles this stays exact to rounding for histories
-    of up to about 1,900 weeks at alpha = 0.3.
+    which unrolls to s_k = (1 - alpha)^k * C_k with C_k the running sum of
+    w_0 = u_0 and w_j = alpha * u_j / (1 - alpha)^j.  A week without movement
+    adds nothing to C, so each week that has movements emits itself and the
+    empty weeks up to the item's next such week, all from one running sum
+    over a window per item: one shuffle of the weekly totals, no grid join.
+    In doubles this stays exact to rounding for histories of up to about
+    1,900 weeks at alpha = 0.3.
     """
     weekly = weekly_outbound(t)
     last = weekly.agg(F.max("week_start")).scalar()
-    firsts = weekly.groupBy("item_id").agg(F.min("week_start").alias("_first"))
-    grid = firsts.select("item_id", "_first",
-                         F.explode(F.sequence("_first", last, F.expr("INTERVAL 7 DAYS")))
-                          .alias("week_start"))
-    rows = (grid.join(weekly, ["item_id", "week_start"], "left")
-            .withColumn("units", F.coalesce("units", F.lit(0).cast(QTY_SUM_TYPE)))
-            .withColumn("_k", (F.datediff("week_start", "_first") / 7).cast("int")))
     decay = 1.0 - alpha
+    by_item = Window.partitionBy("item_id")
+    in_order = by_item.orderBy("week_start")
     u = F.col("units").cast("double")
-    w = F.when(F.col("_k") == 0, u).otherwise(F.lit(alpha) * u / F.pow(F.lit(decay), F.col("_k")))
-    running = Window.partitionBy("item_id").orderBy("week_start").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return rows.select(
-        "item_id", "week_start", "units",
-        (F.pow(F.lit(decay), F.col("_k")) * F.sum(w).over(running)).alias("smoothed"))
+    k = (F.datediff("week_start", "_first") / 7).cast("int")
+    runs = (weekly
+            .withColumn("_first", F.min("week_start").over(by_item))
+            .withColumn("_w", F.when(k == 0, u)
+                        .otherwise(F.lit(alpha) * u / F.pow(F.lit(decay), k)))
+            .withColumns({
+                "_c": F.sum("_w").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+                "_end": F.coalesce(F.date_sub(F.lead("week_start").over(in_order), 7), last)}))
+    weeks = runs.select(
+        "item_id", "_first", "_c", F.col("week_start").alias("_moved"), "units",
+        F.explode(F.sequence("week_start", "_end", F.expr("INTERVAL 7 DAYS")))
+         .alias("week_start"))
+    k_out = (F.datediff("week_start", "_first") / 7).cast("int")
+    return weeks.select(
+        "item_id", "week_start",
+        F.when(F.col("week_start") == F.col("_moved"), F.col("units"))
+         .otherwise(F.lit(0).cast(QTY_SUM_TYPE)).alias("units"),
+        (F.pow(F.lit(decay), k_out) * F.col("_c")).alias("smoothed"))
 
 
 def demand_forecast(t: Tables, as_of, history_weeks: int = 52, horizon_weeks: int = 4,
