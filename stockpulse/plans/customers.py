@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockpulse.functions.periods import (
-    Periods, days_since, parse_as_of, shift_days, shift_years, ts_lit)
+from stockpulse.functions.periods import Periods, days_since, parse_as_of, ts_lit
+from stockpulse.functions.predicates import is_lapsed
 from stockpulse.operators.ranking import top_k
 from stockpulse.plans.sales import MONEY_SUM, revenue_invoices
 
@@ -63,14 +63,11 @@ def inactive_customers(t: Tables, as_of, inactive_days: int = 60, max_years: int
     """
     as_of = parse_as_of(as_of)
     p = Periods(as_of)
-    newest = ts_lit(shift_days(as_of, -inactive_days))
-    oldest = ts_lit(shift_years(as_of, -max_years))
     per_customer = revenue_invoices(t).groupBy("customer_id").agg(
         F.max("create_date").alias("last_invoice_date"),
         _sum_when(p.contains("last_year")).alias("revenue_last_year"),
         F.count(F.lit(1)).alias("total_invoices_ly"))
-    lapsed = per_customer.where((F.col("last_invoice_date") >= oldest)
-                                & (F.col("last_invoice_date") < newest))
+    lapsed = per_customer.where(is_lapsed("last_invoice_date", as_of, inactive_days, max_years))
     named = lapsed.join(t["party"], "customer_id")
     best = top_k(named, ["revenue_last_year"], ["customer_id"], limit)
     return best.select(

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.divisions import division_name, with_division
 from stockpulse.functions.periods import parse_as_of, shift_days, ts_lit, week_start
+from stockpulse.functions.predicates import (
+    has_demand, is_open, is_recent_consumption, needs_reorder_review)
 from stockpulse.functions.stock import QTY_SUM_TYPE, VALUE_TYPE
 from stockpulse.operators.dedup import distinct_copies, latest_versions
 from stockpulse.operators.ranking import global_rank, ordered, top_k
@@ -52,9 +54,7 @@ def consumption(t: Tables, as_of: dt.datetime, lookback_days: int = 90) -> DataF
     Every negative movement dated at or after ``as_of - lookback_days`` (same
     time of day) is consumption, including movements dated after ``as_of``.
     """
-    cutoff = shift_days(as_of, -lookback_days)
-    out = movements_once(t, (F.col("quantity") < 0)
-                         & (F.col("transaction_date") >= ts_lit(cutoff))
+    out = movements_once(t, is_recent_consumption(as_of, lookback_days)
                          & F.col("item_id").isNotNull())
     return (out.groupBy("item_id")
                .agg(F.sum(-F.col("quantity")).cast(QTY_SUM_TYPE).alias("units_consumed"),
@@ -78,7 +78,7 @@ def current_work_orders(t: Tables) -> DataFrame:
 
 
 def open_work_orders(t: Tables) -> DataFrame:
-    return current_work_orders(t).where(F.col("status") == OPEN_STATUS)
+    return current_work_orders(t).where(is_open("status", OPEN_STATUS))
 
 
 def horizon_bounds(as_of: dt.datetime, near_days: int, far_days: int):
@@ -127,7 +127,7 @@ def demand_clarity(t: Tables, as_of, near_days: int = 30, far_days: int = 90,
     """Items with recorded demand: stock net of near-term work orders and
     open orders by due horizon, by stock value.  No row limit."""
     h = work_order_horizons(t, as_of, near_days, far_days)
-    rows = (_stock(t, stock).where(F.col("quantity_demand") > 0)
+    rows = (_stock(t, stock).where(has_demand())
             .join(h, "item_id", "left")
             .withColumns({
                 "true_qoh": F.col("quantity_on_hand"),
@@ -306,7 +306,7 @@ def reorder_recommendations(t: Tables, as_of, lookback_days: int = 90,
     """Items whose reorder point disagrees with consumption, largest
     unrounded gap first."""
     rows = _reorder_points(t, as_of, lookback_days, default_lead_time, safety_factor,
-                           tolerance, stock).where(F.col("rop_status") != "OK")
+                           tolerance, stock).where(needs_reorder_review())
     ranked = top_k(rows, ["_abs_gap_scaled"], ["item_id"], limit)
     return with_division(ranked).select(*REORDER_RECOMMENDATION_COLUMNS)
 

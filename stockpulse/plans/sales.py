@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions.divisions import (
     division_label, division_label_of, division_name, in_division_order, is_reportable_class)
 from stockpulse.functions.periods import Periods, days_since, month_start, parse_as_of
+from stockpulse.functions.predicates import is_open
 from stockpulse.functions.stock import QTY_SUM_TYPE
 from stockpulse.operators.ranking import ordered, top_k
 
@@ -65,8 +66,8 @@ def invoice_periods(t: Tables, as_of) -> DataFrame:
 
 
 def open_order_lines_with_order(t: Tables) -> DataFrame:
-    lines = t["sales_order_line"].where(F.col("line_status") == OPEN_STATUS)
-    orders = (t["sales_order"].where(F.col("status") == OPEN_STATUS)
+    lines = t["sales_order_line"].where(is_open("line_status", OPEN_STATUS))
+    orders = (t["sales_order"].where(is_open("status", OPEN_STATUS))
               .select("sales_order_id", "customer_id", "order_date"))
     return lines.join(orders, "sales_order_id").withColumn(
         "unshipped_amount", F.col("extended_amount") - F.col("shipped_amount"))
