@@ -11,6 +11,9 @@ The changelog sink writes each micro-batch to a folder of its own,
 ``(batch_id, attempt)`` to ``_commits``.  A batch that is re-executed after a
 failure writes a new attempt; readers use exactly one committed attempt per
 batch, so no batch is lost or counted twice and nothing is ever deleted.
+``compact`` writes the latest row per key as a snapshot covering every batch
+committed so far; readers then start from the newest snapshot and add only
+later batches, so reading does not grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stockpulse.sources.files import glob
 from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import conform
 
@@ -34,6 +38,12 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("snapshot", T.StringType()),
+    T.StructField("through_batch", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 
 def table_source_path(base: str, name: str) -> str:
     """Stream path of table ``name`` stored as ``{base}/{name}.parquet``.
@@ -102,29 +112,76 @@ class ChangelogSink:
             [(int(batch_id), attempt, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self.commits_path)
 
+    @property
+    def snapshots_path(self) -> str:
+        return os.path.join(self.root, "snapshots")
+
     def _committed(self, spark: SparkSession) -> DataFrame:
         commits = spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
         # One attempt per batch: the latest committed one.
         return (commits.groupBy("batch_id")
                 .agg(F.max_by("attempt", "committed_at").alias("attempt")))
 
+    def _row_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+    def _latest_snapshot(self, spark: SparkSession):
+        """``(snapshot id, last batch it covers)`` or None."""
+        log = os.path.join(self.root, "_snapshots")
+        if not glob(spark, log):
+            return None
+        row = (spark.read.schema(SNAPSHOT_SCHEMA).json(log)
+               .agg(F.max_by(F.struct("snapshot", "through_batch"), "committed_at").alias("s"))
+               .first())
+        return None if row is None or row["s"] is None else (row["s"][0], row["s"][1])
+
     def read_appended(self, spark: SparkSession) -> DataFrame:
-        """All committed rows, with their ``batch_id``."""
+        """All committed rows with their ``batch_id``; batches covered by a
+        snapshot appear as the snapshot's rows (the latest per key)."""
         schema = T.StructType(list(self.schema.fields) + [
             T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
         rows = spark.read.schema(schema).parquet(self.data_path)
         # The commit log has one row per micro-batch.
-        return rows.join(F.broadcast(self._committed(spark)), ["batch_id", "attempt"]).drop(
+        fresh = rows.join(F.broadcast(self._committed(spark)), ["batch_id", "attempt"]).drop(
             "attempt")
+        snap = self._latest_snapshot(spark)
+        if snap is None:
+            return fresh
+        snapshot_id, through = snap
+        base = spark.read.schema(self._row_schema()).parquet(
+            os.path.join(self.snapshots_path, f"snapshot={snapshot_id}"))
+        return base.unionByName(fresh.where(F.col("batch_id") > through))
 
     def read_latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         """Per key, the row written by the newest committed batch."""
+        latest = self._latest_rows(spark, keys)
+        return latest.select(*self.schema.fieldNames())
+
+    def _latest_rows(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         rows = self.read_appended(spark)
-        values = [c for c in self.schema.fieldNames() if c not in keys]
+        values = [c for c in self.schema.fieldNames() if c not in keys] + ["batch_id"]
         packed = F.max_by(F.struct(*[F.col(c) for c in values]), "batch_id").alias("_v")
         latest = rows.groupBy(*keys).agg(packed)
-        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
-            *self.schema.fieldNames())
+        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession, keys: Sequence[str]) -> str | None:
+        """Snapshot the latest row per key over all committed batches.
+
+        The snapshot is written to a new folder and published by appending a
+        record naming it and the last batch it covers; nothing is removed.
+        Returns the snapshot id, or None when no batch was committed yet.
+        """
+        through = self._committed(spark).agg(F.max("batch_id")).first()[0]
+        if through is None:
+            return None
+        snapshot_id = uuid.uuid4().hex
+        latest = self._latest_rows(spark, keys).where(F.col("batch_id") <= through)
+        latest.select(*self._row_schema().fieldNames()).write.mode("errorifexists").parquet(
+            os.path.join(self.snapshots_path, f"snapshot={snapshot_id}"))
+        spark.createDataFrame([(snapshot_id, int(through), dt.datetime.now(dt.timezone.utc))],
+                              SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").json(
+            os.path.join(self.root, "_snapshots"))
+        return snapshot_id
 
 
 def run_changelog(result: DataFrame, output_mode: str, sink: ChangelogSink, checkpoint: str,

@@ -175,6 +175,10 @@ class Job:
         rows = ChangelogSink(paths.output, self.schema(spark)).read_latest(spark, self.keys)
         return self.finish(rows) if self.finish is not None else rows
 
+    def compact(self, spark: SparkSession, paths: JobPaths) -> str | None:
+        """Snapshot the published rows so later reads skip older batches."""
+        return ChangelogSink(paths.output, self.schema(spark)).compact(spark, self.keys)
+
     def batch(self, df: DataFrame) -> DataFrame:
         """The same result computed in batch from the whole table."""
         out = self.transform(df)

@@ -123,3 +123,22 @@ def test_daily_revenue_stream_equals_batch(spark, odd):
     run_to_end(jobs.DAILY_REVENUE.start(spark, landing, paths, max_files=1))
     streamed = jobs.DAILY_REVENUE.read(spark, paths)
     assert _rows(streamed) == _rows(jobs.DAILY_REVENUE.batch(inv).select(*streamed.columns))
+
+
+def test_compaction_keeps_the_result(spark, odd, arrivals):
+    job = jobs.DAILY_ITEM_MOVEMENTS
+    run = tempfile.mkdtemp(prefix="run-")
+    paths = jobs.JobPaths(os.path.join(run, "job"))
+    landing = os.path.join(run, "landing")
+    source = os.path.join(landing, "a*")
+    _land(spark, arrivals, landing, [0, 1])
+    run_to_end(job.start(spark, source, paths, max_files=1))
+    assert job.compact(spark, paths) is not None
+    _land(spark, arrivals, landing, [2, 3, 4])
+    run_to_end(job.start(spark, source, paths, max_files=1))
+    streamed = job.read(spark, paths)
+    batch = job.batch(load_table(spark, odd, "inventory_transaction"))
+    assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+    # Compacting again changes nothing either.
+    job.compact(spark, paths)
+    assert _rows(job.read(spark, paths)) == _rows(streamed)
