@@ -131,11 +131,12 @@ def division_label_of(name: str | Column = "division_name",
     return F.try_element_at(_map_literal(labels or DIVISION_LABELS), _col(name))
 
 
-def in_division_order(df: DataFrame, name: str = "division_name") -> DataFrame:
-    """Sort rows that have one row per division into the display order.
+def in_division_order(df: DataFrame, name: str = "division_name",
+                      order: Sequence[str] = DIVISION_ORDER) -> DataFrame:
+    """Sort a result with one row per division into the display order.
 
-    Such a result has at most one row per division, so the sort is planned
-    as a single top-k step (no range-partitioning pass); the limit equals the
-    number of divisions and never removes a row.
+    Such a result is bounded by the number of divisions, so it is sorted in
+    a single partition instead of by a sampled range partitioning; no row is
+    dropped, and divisions missing from ``order`` come first.
     """
-    return df.orderBy(division_rank(name)).limit(len(DIVISION_ORDER))
+    return df.coalesce(1).sortWithinPartitions(division_rank(name, order))
