@@ -45,15 +45,21 @@ def build_session(master: str | None = None, app_name: str = "stockpulse",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a fresh local folder if unset."""
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` when the cluster names one, else the folder set
+    on the Spark context.  Only when neither is set (a laptop or a test) is a
+    fresh local folder registered with ``SparkContext.setCheckpointDir``; the
+    setting itself is a core configuration and cannot change at run time.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="stockpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockpulse-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
