@@ -25,6 +25,10 @@ DEFAULT_CONF = {
     # through RocksDB rather than in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # The streaming aggregates have no event-time watermark to advance, and
+    # remembered ids are evicted on the next batch with data, so batches
+    # without new rows would only add state commits.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
