@@ -1,5 +1,5 @@
 """Building blocks of the streaming jobs: sources, replay de-duplication,
-an exactly-once changelog sink and a run-to-completion driver.
+an exactly-once changelog sink and a helper that runs a query to its end.
 
 Sources are Parquet folders (or a glob) read with the table's declared
 schema; every new file is a new arrival.  Progress (which files were read)
