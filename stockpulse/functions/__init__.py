@@ -1,0 +1 @@
+"""Column expressions: divisions, report periods, stock flags and shared predicates."""

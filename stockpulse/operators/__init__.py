@@ -1,0 +1 @@
+"""Reusable DataFrame operators: de-duplication, current versions, top-k and global ranks."""

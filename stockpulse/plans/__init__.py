@@ -1,0 +1 @@
+"""The reports, grouped by subject, and their reference SQL."""

@@ -1,0 +1 @@
+"""Sources and sinks: declared schemas, checked loading, JDBC snapshots, JSON outputs."""
