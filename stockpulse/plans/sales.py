@@ -310,11 +310,13 @@ def sales_order_backlog_aging(t: Tables, as_of) -> DataFrame:
 # Sketches
 
 
-def approx_customers_by_class(t: Tables, lg_config_k: int = 12) -> DataFrame:
+def approx_customers_by_class(t: Tables, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct customers and invoices per class code.
 
     HyperLogLog sketches (mergeable, fixed size per group) replace the exact
     distinct counts; small counts are held exactly by the sketch's list mode.
+    With ``lg_config_k`` 14 the relative standard error is about 0.8%, so a
+    5% error is about six standard errors away.
     """
     lines = counted_lines(t)
     return lines.groupBy("class_code").agg(
@@ -324,7 +326,7 @@ def approx_customers_by_class(t: Tables, lg_config_k: int = 12) -> DataFrame:
          .cast("double").alias("approx_invoices"))
 
 
-def approx_distinct_items_sold(t: Tables, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_items_sold(t: Tables, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct items on revenue invoice lines per calendar month."""
     heads = (revenue_invoices(t).where(F.col("create_date").isNotNull())
              .select("invoice_id", month_start("create_date").alias("month_start")))
