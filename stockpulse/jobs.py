@@ -24,6 +24,7 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,23 +59,35 @@ def completed_attempt(spark: SparkSession, report_dir: str) -> str | None:
     return done[0].rsplit("/", 1)[0] if done else None
 
 
+def _refresh_one(spark: SparkSession, t: SourceTables, as_of: dt.datetime, root: str,
+                 name: str, build) -> tuple[str, int]:
+    report_dir = os.path.join(root, name)
+    done = completed_attempt(spark, report_dir)
+    if done is None:
+        target = os.path.join(report_dir, f"attempt={uuid.uuid4().hex}")
+        write_json_records(build(t, as_of), target)
+        done = target
+    return name, spark.read.text(done).count()
+
+
 def daily_report_refresh(spark: SparkSession, base: str, out: str, as_of=None,
-                         reports: dict | None = None) -> DataFrame:
+                         reports: dict | None = None, parallel: int = 4) -> DataFrame:
     """Write every service report for one as-of time; return one row per
-    report with the number of rows written."""
+    report with the number of rows written.
+
+    The reports are independent, so up to ``parallel`` of them run as
+    concurrent Spark jobs.  A failed report fails the run after the others
+    finish; completed reports stay complete and are skipped on restart.
+    """
     as_of = parse_as_of(as_of)
     reports = reports or SERVICE_REPORTS
     t = SourceTables(spark, base)
     root = run_folder(out, as_of)
-    counts = []
-    for name, build in reports.items():
-        report_dir = os.path.join(root, name)
-        done = completed_attempt(spark, report_dir)
-        if done is None:
-            target = os.path.join(report_dir, f"attempt={uuid.uuid4().hex}")
-            write_json_records(build(t, as_of), target)
-            done = target
-        counts.append((name, spark.read.text(done).count()))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_refresh_one, spark, t, as_of, root, name, build)
+                   for name, build in reports.items()]
+        wait(futures)
+    counts = [f.result() for f in futures]
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -349,11 +350,14 @@ def report_json_export(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> Da
     out = work_dir(spark, "report_json_export")
     t = _t(spark, base)
     at = parse_as_of(as_of)
-    counts = []
-    for name, build in scheduled.SERVICE_REPORTS.items():
+
+    def export(name: str, build) -> tuple[str, int]:
         path = os.path.join(out, name)
         sinks.write_json_records(build(t, at), path)
-        counts.append((name, spark.read.text(path).count()))
+        return name, spark.read.text(path).count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda kv: export(*kv), scheduled.SERVICE_REPORTS.items()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
