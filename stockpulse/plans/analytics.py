@@ -164,17 +164,29 @@ def demand_forecast(t: Tables, as_of, history_weeks: int = 52, horizon_weeks: in
 # Customer lapse risk
 
 
-def customer_features(t: Tables, at: dt.datetime, active_days: int = 365) -> DataFrame:
-    """Recency, frequency and value features of each customer as of ``at``.
+def _cutoffs(cutoffs: list[dt.datetime]) -> Column:
+    return F.explode(F.array(*[ts_lit(c) for c in cutoffs]))
+
 
-    Only revenue invoices dated before ``at`` are used; customers with an
-    invoice in the last ``active_days`` days count as active.
+def customer_features_at(t: Tables, cutoffs: list[dt.datetime],
+                         active_days: int = 365) -> DataFrame:
+    """Recency, frequency and value features of each customer at each
+    cut-off ``_at``, from one scan of the invoices.
+
+    Each revenue invoice is tagged with the cut-offs it precedes, then one
+    aggregation per (customer, cut-off) builds all snapshots at once.  Only
+    invoices dated before a cut-off count for it; customers with an invoice
+    in the last ``active_days`` days before it count as active.
     """
-    inv = revenue_invoices(t).where(F.col("customer_id").isNotNull()
-                                    & (F.col("create_date") < ts_lit(at)))
-    year_ago = ts_lit(shift_days(at, -365))
-    quarter_ago = ts_lit(shift_days(at, -90))
-    feats = inv.groupBy("customer_id").agg(
+    inv = (revenue_invoices(t)
+           .where(F.col("customer_id").isNotNull()
+                  & (F.col("create_date") < ts_lit(max(cutoffs))))
+           .select("customer_id", "create_date", "total_amount", _cutoffs(cutoffs).alias("_at"))
+           .where(F.col("create_date") < F.col("_at")))
+    at = F.col("_at")
+    year_ago = at - F.expr("INTERVAL 365 DAYS")
+    quarter_ago = at - F.expr("INTERVAL 90 DAYS")
+    feats = inv.groupBy("customer_id", "_at").agg(
         F.max("create_date").alias("last_invoice"),
         F.min("create_date").alias("first_invoice"),
         F.count(F.lit(1)).alias("invoices_all"),
@@ -182,10 +194,11 @@ def customer_features(t: Tables, at: dt.datetime, active_days: int = 365) -> Dat
         F.count_if(F.col("create_date") >= quarter_ago).alias("invoices_90d"),
         F.coalesce(F.sum(F.when(F.col("create_date") >= year_ago, F.col("total_amount"))),
                    F.lit(0)).cast("double").alias("revenue_365d"))
-    at_date = F.lit(at.date())
+    at_date = F.to_date("_at")
     tenure = F.greatest(F.datediff(at_date, F.to_date("first_invoice")), F.lit(1))
-    return (feats.where(F.col("last_invoice") >= ts_lit(shift_days(at, -active_days)))
-            .select("customer_id",
+    active = F.col("last_invoice") >= at - F.expr(f"INTERVAL {int(active_days)} DAYS")
+    return (feats.where(active)
+            .select("customer_id", "_at",
                     F.datediff(at_date, F.to_date("last_invoice")).cast("double")
                      .alias("days_since_last"),
                     tenure.cast("double").alias("tenure_days"),
@@ -195,18 +208,32 @@ def customer_features(t: Tables, at: dt.datetime, active_days: int = 365) -> Dat
                     (tenure / F.col("invoices_all")).cast("double").alias("mean_gap_days")))
 
 
+def customer_features(t: Tables, at: dt.datetime, active_days: int = 365) -> DataFrame:
+    """Features of each customer active at ``at`` (see ``customer_features_at``)."""
+    return customer_features_at(t, [at], active_days).drop("_at")
+
+
 FEATURES = ("days_since_last", "tenure_days", "invoices_365d", "invoices_90d",
             "log_revenue_365d", "mean_gap_days")
 
 
+def lapse_labels_at(t: Tables, cutoffs: list[dt.datetime], horizon_days: int) -> DataFrame:
+    """``(customer_id, _at)`` of customers with a revenue invoice in
+    [cut-off, cut-off + horizon), for every cut-off, from one scan."""
+    horizon = F.expr(f"INTERVAL {int(horizon_days)} DAYS")
+    return (revenue_invoices(t)
+            .where(F.col("customer_id").isNotNull()
+                   & (F.col("create_date") >= ts_lit(min(cutoffs)))
+                   & (F.col("create_date") < ts_lit(shift_days(max(cutoffs), horizon_days))))
+            .select("customer_id", "create_date", _cutoffs(cutoffs).alias("_at"))
+            .where((F.col("create_date") >= F.col("_at"))
+                   & (F.col("create_date") < F.col("_at") + horizon))
+            .select("customer_id", "_at").distinct().withColumn("_bought", F.lit(1)))
+
+
 def lapse_labels(t: Tables, at: dt.datetime, horizon_days: int) -> DataFrame:
-    """1.0 for customers with no revenue invoice in (at, at + horizon]."""
-    later = (revenue_invoices(t)
-             .where(F.col("customer_id").isNotNull()
-                    & (F.col("create_date") >= ts_lit(at))
-                    & (F.col("create_date") < ts_lit(shift_days(at, horizon_days))))
-             .select("customer_id").distinct().withColumn("_bought", F.lit(1)))
-    return later
+    """Customers with a revenue invoice in [at, at + horizon), marked ``_bought``."""
+    return lapse_labels_at(t, [at], horizon_days).drop("_at")
 
 
 def lapse_training_set(t: Tables, as_of: dt.datetime, horizon_days: int = 60,
@@ -214,19 +241,15 @@ def lapse_training_set(t: Tables, as_of: dt.datetime, horizon_days: int = 60,
     """Labelled examples from past cut-offs whose outcome is already known.
 
     Cut-offs step back ``horizon_days`` at a time from ``as_of -
-    horizon_days``, so every label window closes before ``as_of``.
+    horizon_days``, so every label window closes before ``as_of``.  All
+    snapshots and labels come from one scan of the invoices each.
     """
-    parts = []
-    for i in range(1, windows + 1):
-        at = shift_days(as_of, -horizon_days * i)
-        f = customer_features(t, at)
-        lab = lapse_labels(t, at, horizon_days)
-        parts.append(f.join(lab, "customer_id", "left").withColumn(
-            "label", F.when(F.col("_bought").isNull(), 1.0).otherwise(0.0)).drop("_bought"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cutoffs = [shift_days(as_of, -horizon_days * i) for i in range(1, windows + 1)]
+    feats = customer_features_at(t, cutoffs)
+    labels = lapse_labels_at(t, cutoffs, horizon_days)
+    return (feats.join(labels, ["customer_id", "_at"], "left")
+            .withColumn("label", F.when(F.col("_bought").isNull(), 1.0).otherwise(0.0))
+            .drop("_bought", "_at"))
 
 
 def fit_lapse_model(train: DataFrame):
