@@ -185,15 +185,23 @@ class ChangelogSink:
 
 
 def run_changelog(result: DataFrame, output_mode: str, sink: ChangelogSink, checkpoint: str,
-                  available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start ``result`` into ``sink``; with ``available_now`` the query reads
-    everything present at start and stops."""
+                  available_now: bool = True, query_name: str | None = None,
+                  interval: str | None = None) -> StreamingQuery:
+    """Start ``result`` into ``sink``.
+
+    With ``available_now`` the query reads everything present at start and
+    stops; otherwise it runs until stopped, one micro-batch per ``interval``
+    (for example ``"1 minute"``) or back to back when no interval is given.
+    """
     writer = (result.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(sink.write))
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     return writer.start()
 
 

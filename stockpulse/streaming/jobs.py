@@ -164,10 +164,12 @@ class Job:
         return self.transform(empty).schema
 
     def start(self, spark: SparkSession, source: str, paths: JobPaths,
-              available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+              available_now: bool = True, max_files: int | None = None,
+              interval: str | None = None) -> StreamingQuery:
         stream = self.transform(table_stream(spark, source, self.table, max_files))
         sink = ChangelogSink(paths.output, stream.schema)
-        return run_changelog(stream, "update", sink, paths.checkpoint, available_now)
+        return run_changelog(stream, "update", sink, paths.checkpoint, available_now,
+                             interval=interval)
 
     def read(self, spark: SparkSession, paths: JobPaths) -> DataFrame:
         """The current result: per key, the newest published row, passed
@@ -220,3 +222,45 @@ def start_transaction_ingest(spark: SparkSession, source: str, paths: JobPaths,
 
 def read_clean_transactions(spark: SparkSession, paths: JobPaths) -> DataFrame:
     return spark.read.schema(SCHEMAS["inventory_transaction"]).parquet(paths.output)
+
+
+JOBS = {
+    "daily_item_movements": DAILY_ITEM_MOVEMENTS,
+    "stock_balance": STOCK_BALANCE,
+    "weekly_outbound": WEEKLY_OUTBOUND,
+    "daily_revenue": DAILY_REVENUE,
+    "work_order_state": WORK_ORDER_STATE,
+}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run one streaming job from the command line.
+
+    python -m stockpulse.streaming.jobs JOB --source FOLDER --root FOLDER
+           [--once] [--interval "1 minute"] [--max-files N]
+    """
+    import argparse
+
+    from stockpulse.session import build_session
+    from stockpulse.streaming.core import run_to_end
+
+    parser = argparse.ArgumentParser(description="Run a streaming job.")
+    parser.add_argument("job", choices=sorted(JOBS) + ["clean_transactions"])
+    parser.add_argument("--source", required=True, help="folder the feed's files land in")
+    parser.add_argument("--root", required=True, help="folder for checkpoint and output")
+    parser.add_argument("--once", action="store_true", help="process what is there and stop")
+    parser.add_argument("--interval", default=None, help="micro-batch interval")
+    parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    paths = JobPaths(args.root)
+    if args.job == "clean_transactions":
+        query = start_transaction_ingest(spark, args.source, paths, args.once, args.max_files)
+    else:
+        query = JOBS[args.job].start(spark, args.source, paths, args.once, args.max_files,
+                                     args.interval)
+    run_to_end(query)
+
+
+if __name__ == "__main__":
+    main()
