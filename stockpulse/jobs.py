@@ -26,6 +26,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.periods import parse_as_of
@@ -34,18 +35,20 @@ from stockpulse.sources.files import glob
 from stockpulse.sources.sinks import write_json_records
 from stockpulse.sources.tables import SourceTables
 
-# The reports of the reporting service, in delivery order.
-SERVICE_REPORTS: dict[str, Callable[[SourceTables, dt.datetime], DataFrame]] = {
-    "inventory_summary": lambda t, a: inventory.inventory_summary(t, a),
-    "stockouts": lambda t, a: inventory.stockouts(t),
-    "overstock": lambda t, a: inventory.overstock(t),
-    "slow_movers": lambda t, a: inventory.slow_movers(t, a),
-    "demand_clarity": lambda t, a: planning.demand_clarity(t, a),
-    "reorder_recommendations": lambda t, a: planning.reorder_recommendations(t, a),
-    "sales_summary": lambda t, a: sales.sales_summary(t, a),
-    "sales_by_class": lambda t, a: sales.sales_by_class(t, a),
-    "top_customers": lambda t, a: customers.top_customers(t, a),
-    "inactive_customers": lambda t, a: customers.inactive_customers(t, a),
+# The reports of the reporting service, in delivery order.  Each takes the
+# tables, the as-of time and, optionally, a shared stock position.
+SERVICE_REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "inventory_summary": lambda t, a, s=None: inventory.inventory_summary(t, a, stock=s),
+    "stockouts": lambda t, a, s=None: inventory.stockouts(t, stock=s),
+    "overstock": lambda t, a, s=None: inventory.overstock(t, stock=s),
+    "slow_movers": lambda t, a, s=None: inventory.slow_movers(t, a, stock=s),
+    "demand_clarity": lambda t, a, s=None: planning.demand_clarity(t, a, stock=s),
+    "reorder_recommendations":
+        lambda t, a, s=None: planning.reorder_recommendations(t, a, stock=s),
+    "sales_summary": lambda t, a, s=None: sales.sales_summary(t, a),
+    "sales_by_class": lambda t, a, s=None: sales.sales_by_class(t, a),
+    "top_customers": lambda t, a, s=None: customers.top_customers(t, a),
+    "inactive_customers": lambda t, a, s=None: customers.inactive_customers(t, a),
 }
 
 
@@ -60,12 +63,12 @@ def completed_attempt(spark: SparkSession, report_dir: str) -> str | None:
 
 
 def _refresh_one(spark: SparkSession, t: SourceTables, as_of: dt.datetime, root: str,
-                 name: str, build) -> tuple[str, int]:
+                 name: str, build, stock: DataFrame) -> tuple[str, int]:
     report_dir = os.path.join(root, name)
     done = completed_attempt(spark, report_dir)
     if done is None:
         target = os.path.join(report_dir, f"attempt={uuid.uuid4().hex}")
-        write_json_records(build(t, as_of), target)
+        write_json_records(build(t, as_of, stock), target)
         done = target
     return name, spark.read.text(done).count()
 
@@ -76,18 +79,24 @@ def daily_report_refresh(spark: SparkSession, base: str, out: str, as_of=None,
     report with the number of rows written.
 
     The reports are independent, so up to ``parallel`` of them run as
-    concurrent Spark jobs.  A failed report fails the run after the others
-    finish; completed reports stay complete and are skipped on restart.
+    concurrent Spark jobs; the stock position they share is computed once
+    and kept until the run ends.  A failed report fails the run after the
+    others finish; completed reports stay complete and are skipped on
+    restart.
     """
     as_of = parse_as_of(as_of)
     reports = reports or SERVICE_REPORTS
     t = SourceTables(spark, base)
     root = run_folder(out, as_of)
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(_refresh_one, spark, t, as_of, root, name, build)
-                   for name, build in reports.items()]
-        wait(futures)
-    counts = [f.result() for f in futures]
+    stock = inventory.stock_position(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(_refresh_one, spark, t, as_of, root, name, build, stock)
+                       for name, build in reports.items()]
+            wait(futures)
+        counts = [f.result() for f in futures]
+    finally:
+        stock.unpersist()
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 

@@ -36,7 +36,7 @@ def test_refresh_resumes_after_a_failed_report(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-")
     calls = []
 
-    def broken(t, a):
+    def broken(t, a, stock=None):
         calls.append("broken")
         return inventory.stockouts(t).withColumn("item_id", F.raise_error("stopped"))
 
