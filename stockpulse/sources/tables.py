@@ -61,8 +61,14 @@ def check_schema(name: str, stored: T.StructType,
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Check ``df`` against the declared schema and project to it."""
+def conform(df: DataFrame, name: str, column_map: Mapping[str, str] | None = None) -> DataFrame:
+    """Check ``df`` against the declared schema and project to it.
+
+    ``column_map`` renames source columns to declared names first, for
+    sources that name them differently (``{"ItemPK": "item_id", ...}``).
+    """
+    if column_map:
+        df = df.withColumnsRenamed(dict(column_map))
     check_schema(name, df.schema)
     declared = SCHEMAS[name]
     stored = {f.name.lower(): f for f in df.schema.fields}
@@ -113,16 +119,19 @@ class SourceTables(Mapping[str, DataFrame]):
     """Lazily loaded, schema-checked source tables under one folder.
 
     Extra DataFrames (for example from JDBC or built in a test) can be passed
-    in ``frames``; they are checked and projected the same way.
+    in ``frames``; they are checked and projected the same way, after
+    renaming their columns by ``column_maps[table]`` where one is given.
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None,
+                 column_maps: Mapping[str, Mapping[str, str]] | None = None):
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = {}
+        maps = column_maps or {}
         for k, v in (frames or {}).items():
-            self._frames[k] = conform(v, k)
+            self._frames[k] = conform(v, k, maps.get(k))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

@@ -153,3 +153,13 @@ def test_single_report_document(spark, sf001, name):
     key = "division_name" if name == "inventory_summary" else (
         "customer_id" if name == "inactive_customers" else "item_id")
     assert [r[key] for r in doc["data"]] == [r[key] for r in rows]
+
+
+def test_frames_with_other_column_names_are_renamed(spark, sf001):
+    src = load_table(spark, sf001, "item_class")
+    renamed = src.select(F.col("class_id").alias("ItemClassPK"), F.col("class_code").alias("Code"),
+                         F.col("class_name").alias("Name"))
+    t = SourceTables(spark, frames={"item_class": renamed}, column_maps={
+        "item_class": {"ItemClassPK": "class_id", "Code": "class_code", "Name": "class_name"}})
+    assert t["item_class"].schema == src.schema
+    assert sorted(t["item_class"].collect()) == sorted(src.collect())
