@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.divisions import (
     division_label, division_label_of, division_name, in_division_order, is_reportable_class)
-from stockpulse.functions.periods import Periods, days_since, month_start, parse_as_of
+from stockpulse.functions.periods import Periods, days_since, month_start, parse_as_of, ts_lit
 from stockpulse.functions.predicates import is_open
 from stockpulse.functions.stock import QTY_SUM_TYPE
 from stockpulse.operators.ranking import ordered, top_k
@@ -92,20 +92,31 @@ def sales_summary(t: Tables, as_of) -> DataFrame:
 
     Over posted invoices, credits (and NULL credit flags) are left out inside
     each measure rather than filtered, so credit-only input gives 0 while no
-    posted invoice at all gives NULL sums and counts.
+    posted invoice at all gives NULL sums and counts.  Every period lies in
+    last year or this year, so only that date range is aggregated (the range
+    reaches the Parquet scan); whether any posted invoice exists at all is an
+    EXISTS subquery that stops at the first match.
     """
     p = Periods(parse_as_of(as_of))
     posted = t["invoice"].where(F.col("status").isin(*REVENUE_STATUSES))
+    start, _ = p.bounds("last_year")
+    _, end = p.bounds("ytd")
+    recent = posted.where((F.col("create_date") >= ts_lit(start))
+                          & (F.col("create_date") < ts_lit(end)))
     not_credit = F.coalesce(F.col("is_credit") == F.lit(False), F.lit(False))
     ytd = not_credit & p.contains("ytd")
+    any_posted = posted.exists()
+
+    def when_posted(c: Column) -> Column:
+        return F.when(any_posted, F.coalesce(c, F.lit(0)))
 
     def rev(name: str) -> Column:
-        return (F.sum(F.when(not_credit & p.contains(name), F.col("total_amount"))
-                      .otherwise(F.lit(0))).cast(MONEY_SUM).alias(f"revenue_{name}"))
+        total = F.sum(F.when(not_credit & p.contains(name), F.col("total_amount")))
+        return when_posted(total).cast(MONEY_SUM).alias(f"revenue_{name}")
 
-    head = posted.agg(
+    head = recent.agg(
         rev("mtd"), rev("ytd"), rev("last_year"), rev("same_period_ly"),
-        F.sum(F.when(ytd, 1).otherwise(0)).cast("bigint").alias("invoice_count_ytd"),
+        when_posted(F.count_if(ytd)).cast("bigint").alias("invoice_count_ytd"),
         F.count_distinct(F.when(ytd, F.col("customer_id"))).alias("unique_customers_ytd"))
     # The open order value is an uncorrelated scalar subquery.
     return head.select(

@@ -302,3 +302,12 @@ def test_division_rollup_order_and_null_values(spark):
     rows = inventory.inventory_summary(t, AS_OF).collect()
     assert [(r.division_name, r.total_parts, r.total_inventory_value) for r in rows] == [
         ("TS", 10, Decimal("7")), ("BH", 4, Decimal("0")), ("Other", 1, Decimal("5"))]
+
+
+def test_sales_summary_with_only_old_or_credit_invoices_is_zero(spark):
+    old_and_credit = [(1, 1, 2, False, "1990-03-01 00:00:00", 5),
+                      (2, 2, 5, True, "2001-06-01 00:00:00", 7)]
+    (r,) = sales.sales_summary(_sales_tables(spark, invoices=old_and_credit), AS_OF).collect()
+    assert (r.revenue_mtd, r.revenue_ytd, r.revenue_last_year, r.revenue_same_period_ly) == (
+        0, 0, 0, 0)
+    assert (r.invoice_count_ytd, r.unique_customers_ytd) == (0, 0)
