@@ -95,3 +95,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     if name == "abc_classification":
         plain, shuffled = sorted(plain), sorted(shuffled)
     assert shuffled == plain
+
+
+def test_stock_value_history_matches_stock_level_rebuild(t):
+    import datetime as dt
+    as_of = dt.datetime.fromisoformat(AS_OF)
+    month_start = dt.datetime(as_of.year, as_of.month, 1)
+    hist = planning.stock_value_history(t, as_of)
+    last_end = (month_start - dt.timedelta(days=1)).date()
+    got = hist.where(F.col("month_end") == F.lit(last_end)).agg(
+        F.sum("on_hand_units"), F.sum("item_count")).first()
+    rebuilt = (planning.stock_level_as_of(t, month_start - dt.timedelta(microseconds=1))
+               .join(inventory.stock_position(t).select("item_id"), "item_id"))
+    want = rebuilt.agg(F.sum("on_hand_as_of"), F.count(F.lit(1))).first()
+    assert got[0] == want[0] and got[1] == want[1]
