@@ -40,6 +40,10 @@ def consumption_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     ``percentile_approx`` keeps a fixed-size quantile summary per group that
     merges across partitions, so a division with most of the movements costs
     no more memory than a small one.  Its rank error is 1 / ``accuracy``.
+    Movements meet the item-to-division lookup (one row per item) in a join
+    on ``item_id``: the planner broadcasts the lookup when its measured size
+    allows, and otherwise adaptive execution splits the partition of an item
+    that holds a large share of all movements into several tasks.
     """
     moves = (movements_once(t, F.col("quantity") < 0)
              .select("item_id", (-F.col("quantity")).alias("size")))
