@@ -458,8 +458,10 @@ def stock_value_history(t: Tables, as_of) -> DataFrame:
     first = monthly.agg(F.min("month")).scalar()
     after = (monthly.where(F.col("month") > F.lit(last_month))
              .groupBy("item_id").agg(F.sum("net").alias("_after")))
-    grid = stock.select("item_id", F.explode(
-        F.sequence(first, F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # No month end to report when every movement is in the as-of month or later.
+    months = F.when(first <= F.lit(last_month),
+                    F.sequence(first, F.lit(last_month), F.expr("INTERVAL 1 MONTH")))
+    grid = stock.select("item_id", F.explode(months).alias("month"))
     rows = (grid.join(monthly, ["item_id", "month"], "left")
             .join(after, "item_id", "left")
             .join(stock, "item_id"))

@@ -311,3 +311,15 @@ def test_sales_summary_with_only_old_or_credit_invoices_is_zero(spark):
     assert (r.revenue_mtd, r.revenue_ytd, r.revenue_last_year, r.revenue_same_period_ly) == (
         0, 0, 0, 0)
     assert (r.invoice_count_ytd, r.unique_customers_ytd) == (0, 0)
+
+
+def test_stock_value_history_without_earlier_months_is_empty(spark):
+    moves = [{"transaction_id": 1, "item_id": 1, "transaction_type": "ISSUE", "quantity": -2,
+              "transaction_date": "2001-06-10 00:00:00", "entered_at": "2001-06-10 00:00:00"}]
+    t = make_tables(spark, item=[item(1)], item_class=[TS_CLASS],
+                    item_inventory=[stock(1, quantity_on_hand=5, average_cost=1)],
+                    inventory_transaction=moves)
+    assert planning.stock_value_history(t, AS_OF).count() == 0
+    rows = planning.stock_value_history(t, dt.datetime(2001, 8, 2)).orderBy("month_end").collect()
+    assert [(str(r.month_end), r.on_hand_units) for r in rows] == [
+        ("2001-06-30", Decimal("5")), ("2001-07-31", Decimal("5"))]
