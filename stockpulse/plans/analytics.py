@@ -283,13 +283,19 @@ def customer_lapse_model(t: Tables, as_of, horizon_days: int = 60) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     as_of = parse_as_of(as_of)
-    model = fit_lapse_model(lapse_training_set(t, as_of, horizon_days))
+    train = lapse_training_set(t, as_of, horizon_days)
     current = customer_features(t, as_of)
-    scored = model.transform(current)
+    if train.select("label").distinct().count() < 2:
+        # Without both outcomes in the history there is nothing to learn;
+        # the active customers are listed with an unknown risk.
+        scored = current.withColumn("_risk", F.lit(None).cast("double"))
+    else:
+        scored = (fit_lapse_model(train).transform(current)
+                  .withColumn("_risk", vector_to_array("_prob")[1]))
     named = scored.join(t["party"].select("customer_id", "customer_name"), "customer_id", "left")
     return named.select(
         "customer_id", "customer_name",
-        vector_to_array("_prob")[1].alias("lapse_risk"),
+        F.col("_risk").alias("lapse_risk"),
         F.col("days_since_last").cast("int").alias("days_since_last_invoice"),
         F.col("invoices_365d").cast("bigint").alias("invoices_365d"),
         F.col("mean_gap_days").alias("mean_gap_days"))

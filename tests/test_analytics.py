@@ -153,3 +153,13 @@ def test_lapse_model_ranks_held_out_customers(spark, t):
                                         labelCol="label").evaluate(scored)
     assert scored.count() > 50
     assert auc > 0.65
+
+
+def test_lapse_model_without_history_lists_customers_with_unknown_risk(spark):
+    # Made-up invoices for the test: one customer, one invoice, no history.
+    t = make_tables(spark, invoice=[{"invoice_id": 1, "customer_id": 7, "status": 2,
+                                     "is_credit": False, "create_date": "2025-11-01 00:00:00",
+                                     "total_amount": 10}],
+                    party=[{"customer_id": 7, "customer_name": "Solo"}])
+    rows = analytics.customer_lapse_model(t, reports.REPORT_AS_OF).collect()
+    assert [(r.customer_id, r.lapse_risk) for r in rows] == [(7, None)]
