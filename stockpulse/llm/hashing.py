@@ -21,6 +21,8 @@ SLICE_BYTES = 1 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# White space and every other ASCII character that is no letter or digit.
+MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _rng = np.random.default_rng(20240229)
@@ -70,11 +72,16 @@ class WordSlice:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of any byte spans."""
+        return _span_hashes(self.sums, starts, ends)
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
@@ -90,19 +97,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), bounds
 
 
-def word_slices(texts: pa.Array, lower: bool) -> Iterator[WordSlice]:
-    """All texts of an Arrow column in slices of bounded size, whole texts only."""
+def word_slices(texts: pa.Array, lower: bool, breaks: np.ndarray = SPACES) -> Iterator[WordSlice]:
+    """All texts of an Arrow column in slices of bounded size, whole texts only.
+
+    ``breaks`` tells for each byte whether it separates words.
+    """
     data, bounds = text_bytes(texts)
     row, n = 0, len(bounds) - 1
     while row < n:
         stop = int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1
         stop = min(max(stop, row + 1), n)
-        yield _words(row, data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row], lower)
+        yield _words(row, data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row], lower, breaks)
         row = stop
 
 
-def _words(row: int, data: np.ndarray, bounds: np.ndarray, lower: bool) -> WordSlice:
-    inside = ~SPACES[data]
+def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    back = _power_table(pow(_BASE, -1, 2**64), len(sums))
+    return mix((sums[ends] - sums[starts]) * back[starts])
+
+
+def _words(row: int, data: np.ndarray, bounds: np.ndarray, lower: bool, breaks: np.ndarray) -> WordSlice:
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     begins, closes = inside.copy(), inside.copy()
@@ -112,9 +127,8 @@ def _words(row: int, data: np.ndarray, bounds: np.ndarray, lower: bool) -> WordS
     sums = np.zeros(len(data) + 1, np.uint64)
     values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
     np.cumsum(values * _power_table(_BASE, len(data))[:len(data)], out=sums[1:])
-    back = _power_table(pow(_BASE, -1, 2**64), len(data) + 1)
-    hashes = mix((sums[ends] - sums[starts]) * back[starts])
-    return WordSlice(row, data, bounds, starts, ends, hashes, np.searchsorted(starts, bounds))
+    return WordSlice(row, data, bounds, starts, ends, _span_hashes(sums, starts, ends),
+                     np.searchsorted(starts, bounds), sums)
 
 
 def windows(words: WordSlice, n: int) -> tuple[np.ndarray, np.ndarray]:

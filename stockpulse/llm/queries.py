@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import bpe, minhash, packing, sharding, tokenfiles
+from stockpulse.llm import bpe, minhash, packing, quality, sharding, tokenfiles, toxicity
 from stockpulse.llm.tables import documents
 from stockpulse.llm.tokens import UNITS_WITHOUT_BLANKS, encoded, tokenizer_file
 
@@ -34,6 +34,20 @@ def token_file_offsets(spark: SparkSession, folder: str, tokenizers: str | None
         F.crc32("ids").alias("ids_crc32"))
 
 
+def held_out(parts: int):
+    """Whether a document stays out of training: one in ``parts``, by the checksum of its doc_id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity by a model that has not seen one label in five."""
+    docs, labels = documents(spark, folder), documents(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~held_out(5)))
+    return toxicity.scored(docs, model).select(
+        "doc_id", held_out(5).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
     """Shards of near-equal bytes over all documents."""
     placed = sharding.shard_documents(documents(spark, folder), shards)
@@ -48,3 +62,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     pieces = packing.cut(ids).select("doc_id", "piece", "start", "length",
                                      F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics and the compression verdict of every document."""
+    return quality.quality_report(documents(spark, folder))

@@ -93,3 +93,14 @@ def number_within(df: DataFrame, group: Sequence[str], identity: Sequence[Column
     numbered = dealt.withColumn("_place", place).alias("d").join(starts.alias("s"), same)
     return numbered.select(*[F.col(f"d.`{c}`") for c in df.columns],
                            (F.col("_start") + F.col("_place")).cast("long").alias(name))
+
+
+def row_filter(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` for whose ``text`` ``keep`` is true, with all columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(keep(batch["text"])))
+
+    return docs.mapInArrow(run, docs.schema)
