@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import bpe, minhash, packing, quality, sharding, tokenfiles, toxicity
+from stockpulse.llm import (
+    bpe, embeddings, minhash, packing, pages, quality, sharding, tokenfiles, toxicity)
 from stockpulse.llm.tables import documents
 from stockpulse.llm.tokens import UNITS_WITHOUT_BLANKS, encoded, tokenizer_file
 
@@ -34,6 +35,17 @@ def token_file_offsets(spark: SparkSession, folder: str, tokenizers: str | None
         F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return embeddings.near_duplicates(documents(spark, folder, "embeddings"), cosine=0.98)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return pages.page_texts(documents(spark, folder, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
 def held_out(parts: int):
     """Whether a document stays out of training: one in ``parts``, by the checksum of its doc_id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0, F.lit(False))
