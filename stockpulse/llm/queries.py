@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import (
-    bpe, embeddings, minhash, packing, pages, quality, sharding, tokenfiles, toxicity)
+    bpe, classlm, embeddings, minhash, packing, pages, quality, sharding, tokenfiles, toxicity)
 from stockpulse.llm.tables import documents
 from stockpulse.llm.tokens import UNITS_WITHOUT_BLANKS, encoded, tokenizer_file
 
@@ -51,6 +51,11 @@ def held_out(parts: int):
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0, F.lit(False))
 
 
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's probability by a class model that has not seen one document in ten."""
+    return classlm.score_texts(documents(spark, folder), held_out(10))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity by a model that has not seen one label in five."""
     docs, labels = documents(spark, folder), documents(spark, folder, "labels")
