@@ -71,28 +71,25 @@ def by_group(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table | None
 
 
 def number_within(df: DataFrame, group: Sequence[str], identity: Sequence[Column], name: str,
-                  rows_per_bucket: int = 20_000) -> DataFrame:
+                  rows_per_bucket: int = 1000) -> DataFrame:
     """Add a gapless number from 0 within each ``group``, however large it is.
 
-    Rows of a group are dealt by a hash of ``identity`` into buckets, as many
-    as the largest group needs for buckets of about ``rows_per_bucket`` rows.
-    Buckets are numbered on their own and start where the buckets before them
-    end.  ``df`` is read twice and must be stable (a stored table).
+    Rows of a group are dealt by a hash of ``identity`` into buckets of about
+    ``rows_per_bucket`` rows.  Buckets are numbered on their own and start
+    where the buckets before them end.  ``df`` is read more than once and must
+    be stable (a stored table); columns of ``group`` are not NULL.
     """
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    buckets = max(1, -(-largest // rows_per_bucket))
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)))
+    sizes = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / rows_per_bucket).alias("_buckets"))
+    dealt = df.join(sizes, list(group)).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*identity), F.col("_buckets")))
     keys = [*group, "_bucket"]
     before = (Window.partitionBy(*group).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     starts = (dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
               .select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*identity)) - 1
-    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    numbered = dealt.withColumn("_place", place).alias("d").join(starts.alias("s"), same)
-    return numbered.select(*[F.col(f"d.`{c}`") for c in df.columns],
-                           (F.col("_start") + F.col("_place")).cast("long").alias(name))
+    return dealt.withColumn("_place", place).join(starts, keys).select(
+        *df.columns, (F.col("_start") + F.col("_place")).cast("long").alias(name))
 
 
 def row_filter(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
