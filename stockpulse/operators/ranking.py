@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.session import checkpoint_root
+
 
 def _key(c: str | Column, descending: bool) -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -45,9 +47,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], value: str,
     must be a total order (end it with a unique key) for ranks to be unique.
     With ``total_col`` the grand total of ``value`` is added to every row,
     taken from the same per-partition sums.
+
+    The sorted rows are checkpointed with their partition number, since the
+    numbering and the offsets must see the same ranges and two sorts of one
+    table need not draw them alike.
     """
     value_type = df.schema[value].dataType
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     in_part = Window.partitionBy("_pid").orderBy(*order)
     local = sorted_df.withColumns({
         "_local_rank": F.row_number().over(in_part),

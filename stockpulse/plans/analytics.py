@@ -63,19 +63,17 @@ def approx_top_consumed_items(t: Tables, min_share: float = 0.01) -> DataFrame:
     """Items with at least ``min_share`` of all outbound movements.
 
     Counting per item is a partially aggregated group-by, so the shares are
-    exact and cheap; the total comes from a one-row global aggregate.
+    exact and cheap; the total sums the same counts.
     """
-    moves = outbound_movements(t)
-    per_item = moves.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = moves.agg(F.count(F.lit(1)).alias("_total")).scalar()
+    per_item = outbound_movements(t).groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_item.agg(F.sum("_n").alias("_total")).scalar()
     shares = per_item.select("item_id", (F.col("_n") / total).alias("estimated_share"))
     return shares.where(F.col("estimated_share") >= min_share)
 
 
-def weekly_outbound(t: Tables, before: dt.datetime | None = None) -> DataFrame:
+def weekly_outbound(t: Tables) -> DataFrame:
     """Outbound units per item and Monday-started week."""
-    extra = F.col("transaction_date") < ts_lit(before) if before is not None else None
-    return (outbound_movements(t, extra)
+    return (outbound_movements(t)
             .groupBy("item_id", week_start("transaction_date").alias("week_start"))
             .agg(F.sum(-F.col("quantity")).cast(QTY_SUM_TYPE).alias("units")))
 
@@ -84,40 +82,44 @@ def smoothed_weekly_demand(t: Tables, alpha: float = 0.3) -> DataFrame:
     """Exponentially smoothed weekly outbound units per item.
 
     Each item's weeks run from its first outbound week to the last outbound
-    week of the whole table, zero-filled.  With week index k from the item's
-    first week, s_k = alpha * u_k + (1 - alpha) * s_(k-1) and s_0 = u_0,
-    which unrolls to s_k = (1 - alpha)^k * C_k with C_k the running sum of
-    w_0 = u_0 and w_j = alpha * u_j / (1 - alpha)^j.  A week without movement
-    adds nothing to C, so each week that has movements emits itself and the
-    empty weeks up to the item's next such week, all from one running sum
-    over a window per item: one shuffle of the weekly totals, no grid join.
-    In doubles this stays exact to rounding for histories of up to about
-    1,900 weeks at alpha = 0.3.
+    week of the whole table, zero-filled.  The first week's value is its
+    units; each later one is alpha * units + (1 - alpha) * the value before.
+
+    The value is carried along an item's sorted weekly totals, of which there
+    is at most one per calendar week, and decays by (1 - alpha) for every week
+    without movement.  Those weeks are added after it, so a history of any
+    length and any alpha from 0 to 1 give the plain recurrence.
     """
     weekly = weekly_outbound(t)
-    last = weekly.agg(F.max("week_start")).scalar()
-    decay = 1.0 - alpha
-    by_item = Window.partitionBy("item_id")
-    in_order = by_item.orderBy("week_start")
-    u = F.col("units").cast("double")
-    k = (F.datediff("week_start", "_first") / 7).cast("int")
-    runs = (weekly
-            .withColumn("_first", F.min("week_start").over(by_item))
-            .withColumn("_w", F.when(k == 0, u)
-                        .otherwise(F.lit(alpha) * u / F.pow(F.lit(decay), k)))
-            .withColumns({
-                "_c": F.sum("_w").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-                "_end": F.coalesce(F.date_sub(F.lead("week_start").over(in_order), 7), last)}))
-    weeks = runs.select(
-        "item_id", "_first", "_c", F.col("week_start").alias("_moved"), "units",
-        F.explode(F.sequence("week_start", "_end", F.expr("INTERVAL 7 DAYS")))
-         .alias("week_start"))
-    k_out = (F.datediff("week_start", "_first") / 7).cast("int")
+    # Copies of a movement do not change the last week.
+    last = (t["inventory_transaction"]
+            .where((F.col("quantity") < 0) & F.col("item_id").isNotNull())
+            .agg(F.max(week_start("transaction_date")).alias("_last")).scalar())
+    decay = F.lit(1.0 - alpha)
+    following = F.lead("week_start").over(Window.partitionBy("item_id").orderBy("week_start"))
+    totals = (weekly.withColumn("_end", F.coalesce(F.date_sub(following, 7), last))
+              .groupBy("item_id")
+              .agg(F.sort_array(F.collect_list(F.struct("week_start", "units", "_end"))).alias("_w")))
+
+    def carry(done: Column, week: Column) -> Column:
+        before = F.try_element_at(done, F.lit(-1))
+        gap = F.datediff(week["week_start"], before["week_start"]) / 7
+        units = week["units"].cast("double")
+        value = F.coalesce(F.lit(alpha) * units + before["smoothed"] * F.pow(decay, gap), units)
+        return F.array_append(done, F.struct(
+            week["week_start"].alias("week_start"), week["units"].alias("units"),
+            week["_end"].alias("_end"), value.alias("smoothed")))
+
+    none = F.array().cast(f"array<struct<week_start:date,units:{QTY_SUM_TYPE},_end:date,smoothed:double>>")
+    runs = totals.select("item_id", F.inline(F.aggregate("_w", none, carry)))
+    weeks = runs.withColumns({
+        "_moved": F.col("week_start"),
+        "week_start": F.explode(F.sequence("week_start", "_end", F.expr("INTERVAL 7 DAYS")))})
+    empty = F.datediff("week_start", "_moved") / 7
     return weeks.select(
         "item_id", "week_start",
-        F.when(F.col("week_start") == F.col("_moved"), F.col("units"))
-         .otherwise(F.lit(0).cast(QTY_SUM_TYPE)).alias("units"),
-        (F.pow(F.lit(decay), k_out) * F.col("_c")).alias("smoothed"))
+        F.when(empty == 0, F.col("units")).otherwise(F.lit(0).cast(QTY_SUM_TYPE)).alias("units"),
+        (F.col("smoothed") * F.pow(decay, empty)).alias("smoothed"))
 
 
 def demand_forecast(t: Tables, as_of, history_weeks: int = 52, horizon_weeks: int = 4,
@@ -136,12 +138,17 @@ def demand_forecast(t: Tables, as_of, history_weeks: int = 52, horizon_weeks: in
     this_monday = dt.datetime.combine(as_of.date() - dt.timedelta(days=as_of.weekday()),
                                       dt.time())
     first_week = this_monday - dt.timedelta(weeks=history_weeks)
-    weekly = (weekly_outbound(t, before=this_monday)
-              .where(F.col("week_start") >= F.lit(first_week.date())))
-    recent = (outbound_movements(t, (F.col("transaction_date") < ts_lit(as_of))
-                                 & (F.col("transaction_date")
-                                    >= ts_lit(shift_days(as_of, -7 * history_weeks))))
-              .select("item_id").distinct())
+    # One pass over the movements of the history gives the weekly totals and
+    # the items that moved within ``history_weeks`` of ``as_of``.
+    since = ts_lit(shift_days(as_of, -7 * history_weeks))
+    per_week = (outbound_movements(t, (F.col("transaction_date") >= ts_lit(first_week))
+                                   & (F.col("transaction_date") < ts_lit(as_of)))
+                .groupBy("item_id", week_start("transaction_date").alias("week_start"))
+                .agg(F.sum(-F.col("quantity")).cast(QTY_SUM_TYPE).alias("units"),
+                     F.max(F.col("transaction_date") >= since).alias("_recent")))
+    weekly = (per_week.where(F.col("week_start") < F.lit(this_monday.date()))
+              .select("item_id", "week_start", "units"))
+    recent = per_week.where("_recent").select("item_id").distinct()
     weeks = F.sequence(F.lit(first_week.date()),
                        F.lit((this_monday - dt.timedelta(weeks=1)).date()),
                        F.expr("INTERVAL 7 DAYS"))

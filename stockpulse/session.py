@@ -52,9 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     ``spark.checkpoint.dir`` when the cluster names one, else the folder set
-    on the Spark context.  Only when neither is set (a laptop or a test) is a
-    fresh local folder registered with ``SparkContext.setCheckpointDir``; the
-    setting itself is a core configuration and cannot change at run time.
+    on the Spark context.  When neither is set, a session on one machine gets
+    a fresh local folder through ``SparkContext.setCheckpointDir``; on a
+    cluster, whose machines would not see it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -62,6 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockpulse-"))
     return spark.sparkContext.getCheckpointDir()
 

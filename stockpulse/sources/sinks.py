@@ -31,6 +31,11 @@ from pyspark.sql import functions as F
 from stockpulse.operators.ranking import global_rank
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
+# Records keep times to the microsecond.
+RECORD_OPTIONS = JSON_OPTIONS | {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def iso_utc(ts: dt.datetime) -> str:
@@ -42,11 +47,20 @@ def iso_utc(ts: dt.datetime) -> str:
 
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON lines keeping NULL fields and row order."""
-    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
+    df.write.mode("errorifexists").options(**RECORD_OPTIONS).json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    """The written rows in the order they were written.
+
+    Spark reads large files first and may cut them, so the rows are sorted by
+    file name, place of the piece in its file, and place of the row in the piece.
+    """
+    rows = spark.read.schema(schema).options(**RECORD_OPTIONS).json(path)
+    return (rows.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_row"))
+            .orderBy("_file", "_block", "_row").drop("_file", "_block", "_row"))
 
 
 @dataclass
