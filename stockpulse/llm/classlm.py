@@ -158,7 +158,8 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.n
     """Move each unit, most frequent first, to the class that gives the highest likelihood.
 
     The likelihood of class bigrams is the sum of f(pairs) less the sums of f
-    over the totals of both sides, with f(n) = n log n.
+    over the totals of both sides, with f(n) = n log n.  Class 0 is kept for
+    the end of a text.
     """
     classes, count = classes.copy(), before.shape[1]
     pairs = np.zeros((count, count))
@@ -179,7 +180,7 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.n
         gain = (f(pairs + left[:, None]) - f(pairs)).sum(0) + (f(pairs + right) - f(pairs)).sum(1)
         column, row = pairs.sum(0), pairs.sum(1)
         gain -= f(column + left.sum()) - f(column) + f(row + right.sum()) - f(row)
-        best = int(gain.argmax())
+        best = 1 + int(gain[1:].argmax())
         classes[unit] = best
         pairs[:, best] += left
         pairs[best] += right
@@ -201,7 +202,6 @@ def _train(texts: DataFrame, endings: dict[int, tuple[int, int]]) -> ClassModel:
     ``endings`` has the tokens and distinct words of each ending unit.  A word
     gets its share of the unit from its own count, which scoring adds.
     """
-    # The end of a text keeps a class of its own.
     classes = np.append(0, 1 + np.arange(UNITS - 1) % (CLASSES - 1))
     for _ in range(ROUNDS):
         classes = exchange(classes, *_contexts(texts, classes))
