@@ -163,4 +163,6 @@ def read_corpus(manifest: DataFrame) -> DataFrame:
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     # One row a file, so the running sum is over a small table.
     placed = manifest.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"))
-    return placed.repartition("path").mapInArrow(run, "doc_id long, start long, ids binary")
+    # The manifest is tiny and its files are not: the stated number keeps a task for each.
+    files = max(1, manifest.count())
+    return placed.repartition(files, "path").mapInArrow(run, "doc_id long, start long, ids binary")
