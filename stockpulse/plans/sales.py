@@ -295,6 +295,29 @@ def top_items_by_revenue(t: Tables, as_of, k: int | None = 100) -> DataFrame:
         "item_id", "part_number", "revenue_ytd", "quantity_ytd", "line_count")
 
 
+def item_sales_margin(t: Tables, as_of) -> DataFrame:
+    """Margin per item on this year's sales at current average cost.
+
+    Shows parts sold below cost.  An average cost of 0 or NULL is unknown, and
+    so then are cost and margin.  Lines are summed per item before they meet
+    the item and stock tables.
+    """
+    heads = revenue_invoices(t).where(Periods(parse_as_of(as_of)).contains("ytd")).select("invoice_id")
+    sold = (t["invoice_line"].where(F.col("item_id").isNotNull() & F.col("extended_amount").isNotNull())
+            .select("invoice_id", "item_id", "quantity", "extended_amount").join(heads, "invoice_id")
+            .groupBy("item_id").agg(F.sum("quantity").cast(MONEY_SUM).alias("quantity_sold"),
+                                    F.sum("extended_amount").cast(MONEY_SUM).alias("revenue")))
+    costs = t["item"].select("item_id", "inventory_id").join(
+        t["item_inventory"].select("inventory_id", "average_cost"), "inventory_id")
+    # 19 + 18 digits leave room for all eight decimals of the product.
+    cost = F.col("quantity_sold").cast("decimal(19,4)") * F.expr("nullif(average_cost, 0)")
+    rate = F.when(F.col("revenue") > 0, F.col("margin").cast("double") / F.col("revenue").cast("double"))
+    return (sold.join(costs, "item_id").withColumn("cost", cost.cast("decimal(38,8)"))
+            .withColumn("margin", (F.col("revenue").cast("decimal(30,8)") - F.col("cost").cast("decimal(36,8)")).cast("decimal(38,8)"))
+            .select("item_id", "quantity_sold", "revenue", "cost", "margin", rate.alias("margin_rate"),
+                    (F.col("margin") < 0).alias("sold_below_cost")))
+
+
 def order_age_band(days: Column) -> Column:
     return (F.when(days < 0, "future")
              .when(days <= 30, "0-30")

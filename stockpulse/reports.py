@@ -193,6 +193,10 @@ def monthly_revenue_by_division(spark: SparkSession, base: str) -> DataFrame:
     return sales.monthly_revenue_by_division(_t(spark, base))
 
 
+def item_sales_margin(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return sales.item_sales_margin(_t(spark, base), as_of)
+
+
 def top_items_by_revenue(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
     return sales.top_items_by_revenue(_t(spark, base), as_of)
 
