@@ -2,15 +2,16 @@
 
 ``daily_report_refresh`` computes the ten service reports for one as-of
 time, taken once for the whole run (the current time by default), and
-writes each as JSON records to its own folder under that time:
+writes each as one JSON document, whose part files in name order make up the
+text, to its own folder under that time:
 
-    {out}/as_of=YYYYMMDDTHHMMSS/{report}/attempt=<id>/part-*.json
+    {out}/as_of=YYYYMMDDTHHMMSS.ffffff/{report}/attempt=<id>/part-*.txt
 
 A report counts as complete when one of its attempts holds the ``_SUCCESS``
 marker, which Spark's commit protocol writes only after every part is in
-place.  A restarted run with the same as-of time skips complete reports and
-writes a fresh attempt for the others; incomplete attempts are left alone
-and never read.
+place.  A restarted run skips complete reports and writes a fresh attempt for
+the others; incomplete attempts are left alone and never read.  Without an
+as-of time, a start on the day of an unfinished run takes up that run's time.
 
 Run from the command line:
 
@@ -23,16 +24,16 @@ import argparse
 import datetime as dt
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.periods import parse_as_of
-from stockpulse.plans import customers, inventory, planning, sales
+from stockpulse.plans import bundles, customers, inventory, planning, sales
 from stockpulse.sources.files import glob
-from stockpulse.sources.sinks import write_json_records
+from stockpulse.sources.sinks import document_rows
 from stockpulse.sources.tables import SourceTables
 
 # The reports of the reporting service, in delivery order.  Each takes the
@@ -52,8 +53,11 @@ SERVICE_REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+RUN_FORMAT = "as_of=%Y%m%dT%H%M%S.%f"
+
+
 def run_folder(out: str, as_of: dt.datetime) -> str:
-    return os.path.join(out, "as_of=" + as_of.strftime("%Y%m%dT%H%M%S"))
+    return os.path.join(out, as_of.strftime(RUN_FORMAT))
 
 
 def completed_attempt(spark: SparkSession, report_dir: str) -> str | None:
@@ -62,15 +66,24 @@ def completed_attempt(spark: SparkSession, report_dir: str) -> str | None:
     return done[0].rsplit("/", 1)[0] if done else None
 
 
+def unfinished_run(spark: SparkSession, out: str, reports: Iterable[str],
+                   day: dt.date) -> dt.datetime | None:
+    """The as-of time of the latest run of ``day`` if some of its reports are incomplete."""
+    runs = glob(spark, os.path.join(out, day.strftime("as_of=%Y%m%dT*")))
+    if not runs or all(completed_attempt(spark, os.path.join(runs[-1], r)) for r in reports):
+        return None
+    return dt.datetime.strptime(os.path.basename(runs[-1]), RUN_FORMAT)
+
+
 def _refresh_one(spark: SparkSession, t: SourceTables, as_of: dt.datetime, root: str,
                  name: str, build, stock: DataFrame) -> tuple[str, int]:
     report_dir = os.path.join(root, name)
     done = completed_attempt(spark, report_dir)
-    if done is None:
-        target = os.path.join(report_dir, f"attempt={uuid.uuid4().hex}")
-        write_json_records(build(t, as_of, stock), target)
-        done = target
-    return name, spark.read.text(done).count()
+    if done is not None:
+        return name, document_rows(spark, done)
+    target = os.path.join(report_dir, f"attempt={uuid.uuid4().hex}")
+    written = bundles.deliver_report(spark, name, build(t, as_of, stock), target)
+    return name, written.first().row_count
 
 
 def daily_report_refresh(spark: SparkSession, base: str, out: str, as_of=None,
@@ -84,8 +97,8 @@ def daily_report_refresh(spark: SparkSession, base: str, out: str, as_of=None,
     others finish; completed reports stay complete and are skipped on
     restart.
     """
-    as_of = parse_as_of(as_of)
     reports = reports or SERVICE_REPORTS
+    as_of = parse_as_of(as_of or unfinished_run(spark, out, reports, dt.date.today()))
     t = SourceTables(spark, base)
     root = run_folder(out, as_of)
     stock = inventory.stock_position(t).persist(StorageLevel.MEMORY_AND_DISK)
@@ -104,7 +117,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Refresh every report for one as-of time.")
     parser.add_argument("--tables", required=True, help="folder of the source tables")
     parser.add_argument("--out", required=True, help="folder to write the reports under")
-    parser.add_argument("--as-of", default=None, help="report time; default now")
+    parser.add_argument("--as-of", default=None, help="report time; default: today's unfinished run, else now")
     args = parser.parse_args(argv)
     from stockpulse.session import build_session
     spark = build_session()

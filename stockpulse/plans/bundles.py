@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.divisions import division_rank
 from stockpulse.functions.periods import parse_as_of
-from stockpulse.plans import customers, inventory, planning, sales
+from stockpulse.plans import inventory, planning, sales
 from stockpulse.sources.sinks import Section, section_counts, write_json_document
 
 Tables = Mapping[str, DataFrame]
@@ -29,36 +29,30 @@ def _desc(c: str):
 
 
 def inventory_sections(t: Tables, as_of, stock: DataFrame) -> list[Section]:
-    """The six inventory sections with the order each report is sorted by.
-
-    All but demand clarity are capped lists or one row per division, so their
-    positions are numbered in one small window; demand clarity grows with
-    the items and is ranked across partitions.
-    """
+    """The six inventory sections with the order each report is sorted by."""
     as_of = parse_as_of(as_of)
     return [
         Section("summary", inventory.inventory_summary(t, as_of, stock=stock),
-                [division_rank("division_name")], bounded=True),
+                [division_rank("division_name")]),
         Section("stockouts", inventory.stockouts(t, stock=stock),
-                [_desc("reorder_point"), F.col("item_id")], bounded=True),
+                [_desc("reorder_point"), F.col("item_id")]),
         Section("overstock", inventory.overstock(t, stock=stock),
-                [_desc("excess_value"), F.col("item_id")], bounded=True),
+                [_desc("excess_value"), F.col("item_id")]),
         Section("slow_movers", inventory.slow_movers(t, as_of, stock=stock),
-                [_desc("inventory_value"), F.col("item_id")], bounded=True),
+                [_desc("inventory_value"), F.col("item_id")]),
         Section("demand_clarity", planning.demand_clarity(t, as_of, stock=stock),
                 [_desc("inventory_value"), F.col("item_id")]),
-        _recommendations_section(t, as_of, stock),
+        _recommendations_section("rop_recommendations",
+                                 planning.reorder_recommendations(t, as_of, stock=stock)),
     ]
 
 
-def _recommendations_section(t: Tables, as_of, stock: DataFrame | None) -> Section:
+def _recommendations_section(name: str, rows: DataFrame) -> Section:
     # The recommendations are ranked on an unrounded gap that is not an
-    # output column.  The top-k result is a single ordered partition of at
-    # most ``limit`` rows, so numbering it keeps that order.
-    rows = planning.reorder_recommendations(t, as_of, stock=stock)
+    # output column.  The top-k result is a single ordered partition, so
+    # numbering it keeps that order.
     numbered = rows.withColumn("_position", F.monotonically_increasing_id())
-    return Section("rop_recommendations", numbered, [F.col("_position")],
-                   columns=list(rows.columns), bounded=True)
+    return Section(name, numbered, [F.col("_position")], columns=list(rows.columns))
 
 
 def inventory_bundle(spark: SparkSession, t: Tables, as_of, path: str,
@@ -92,10 +86,10 @@ def _deliver(spark: SparkSession, sections: list[Section], path: str,
 
 def sales_sections(t: Tables, as_of) -> list[Section]:
     return [
-        Section("summary", sales.sales_summary(t, as_of), [], as_object=True, bounded=True),
+        Section("summary", sales.sales_summary(t, as_of), [], as_object=True),
         # One row per class code: bounded by the class table.
         Section("by_division", sales.sales_by_class(t, as_of),
-                [_desc("revenue_ytd"), F.col("class_code")], bounded=True),
+                [_desc("revenue_ytd"), F.col("class_code")]),
     ]
 
 
@@ -108,41 +102,29 @@ def sales_bundle(spark: SparkSession, t: Tables, as_of, path: str,
 
 # Single reports as documents --------------------------------------------------
 
-def report_section(t: Tables, name: str, as_of) -> Section:
-    """One service report as a ``data`` section, with its own order."""
-    as_of = parse_as_of(as_of)
-    reports = {
-        "inventory_summary": (lambda: inventory.inventory_summary(t, as_of),
-                              [division_rank("division_name")], True),
-        "stockouts": (lambda: inventory.stockouts(t),
-                      [_desc("reorder_point"), F.col("item_id")], True),
-        "overstock": (lambda: inventory.overstock(t),
-                      [_desc("excess_value"), F.col("item_id")], True),
-        "slow_movers": (lambda: inventory.slow_movers(t, as_of),
-                        [_desc("inventory_value"), F.col("item_id")], True),
-        "demand_clarity": (lambda: planning.demand_clarity(t, as_of),
-                           [_desc("inventory_value"), F.col("item_id")], False),
-        "sales_by_class": (lambda: sales.sales_by_class(t, as_of),
-                           [_desc("revenue_ytd"), F.col("class_code")], True),
-        "top_customers": (lambda: customers.top_customers(t, as_of),
-                          [_desc("revenue_ytd"), F.col("customer_id")], True),
-        "inactive_customers": (lambda: customers.inactive_customers(t, as_of),
-                               [_desc("revenue_last_year"), F.col("customer_id")], True),
-    }
+def report_section(name: str, rows: DataFrame) -> Section:
+    """The rows of one service report as a ``data`` section in the report's order."""
     if name == "reorder_recommendations":
-        s = _recommendations_section(t, as_of, None)
-        return Section("data", s.rows, s.order, columns=s.columns, bounded=True)
-    if name == "sales_summary":
-        return Section("data", sales.sales_summary(t, as_of), [], bounded=True)
-    build, order, bounded = reports[name]
-    return Section("data", build(), order, bounded=bounded)
+        return _recommendations_section("data", rows)
+    orders = {
+        "inventory_summary": [division_rank("division_name")],
+        "stockouts": [_desc("reorder_point"), F.col("item_id")],
+        "overstock": [_desc("excess_value"), F.col("item_id")],
+        "slow_movers": [_desc("inventory_value"), F.col("item_id")],
+        "demand_clarity": [_desc("inventory_value"), F.col("item_id")],
+        "sales_summary": [],
+        "sales_by_class": [_desc("revenue_ytd"), F.col("class_code")],
+        "top_customers": [_desc("revenue_ytd"), F.col("customer_id")],
+        "inactive_customers": [_desc("revenue_last_year"), F.col("customer_id")],
+    }
+    return Section("data", rows, orders[name])
 
 
-def deliver_report(spark: SparkSession, t: Tables, name: str, as_of, path: str,
+def deliver_report(spark: SparkSession, name: str, rows: DataFrame, path: str,
                    generated_at: dt.datetime | None = None) -> DataFrame:
     """Write one service report as ``{"timestamp": ..., "data": [rows]}``.
 
     Returns one row: the section and its row count.
     """
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
-    return _deliver(spark, [report_section(t, name, as_of)], path, generated_at, [])
+    return _deliver(spark, [report_section(name, rows)], path, generated_at, [])

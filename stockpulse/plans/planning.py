@@ -447,34 +447,29 @@ def stock_value_history(t: Tables, as_of) -> DataFrame:
     item's months holds one row per month, however many movements it has.
     """
     as_of = parse_as_of(as_of)
-    this_month = dt.date(as_of.year, as_of.month, 1)
-    last_month = (this_month - dt.timedelta(days=1)).replace(day=1)
+    this_month = F.lit(dt.date(as_of.year, as_of.month, 1))
     stock = (stock_position(t).where(F.col("quantity_on_hand").isNotNull())
              .select("item_id", "class_code", "quantity_on_hand", "average_cost"))
-    monthly = (movements_once(t, F.col("item_id").isNotNull()
-                              & F.col("transaction_date").isNotNull())
-               .groupBy("item_id", F.trunc(F.to_date("transaction_date"), "month").alias("month"))
+    # All that moved since the start of the as-of month counts as one month.
+    known = F.col("item_id").isNotNull() & F.col("transaction_date").isNotNull()
+    month = F.least(F.trunc(F.to_date("transaction_date"), "month"), this_month)
+    monthly = (movements_once(t, known).groupBy("item_id", month.alias("month"))
                .agg(F.sum("quantity").alias("net")))
-    first = monthly.agg(F.min("month")).scalar()
-    after = (monthly.where(F.col("month") > F.lit(last_month))
-             .groupBy("item_id").agg(F.sum("net").alias("_after")))
-    # No month end to report when every movement is in the as-of month or later.
-    months = F.when(first <= F.lit(last_month),
-                    F.sequence(first, F.lit(last_month), F.expr("INTERVAL 1 MONTH")))
-    grid = stock.select("item_id", F.explode(months).alias("month"))
-    rows = (grid.join(monthly, ["item_id", "month"], "left")
-            .join(after, "item_id", "left")
-            .join(stock, "item_id"))
+    # Copies do not change the first month, so it needs no de-duplication.
+    first = t["inventory_transaction"].where(known).agg(F.min(month)).scalar()
+    months = F.sequence(first, this_month, F.expr("INTERVAL 1 MONTH"))
+    rows = (stock.select("*", F.explode(months).alias("month"))
+            .join(monthly, ["item_id", "month"], "left"))
     later = Window.partitionBy("item_id").orderBy(F.col("month").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     on_hand = (F.col("quantity_on_hand")
                - F.coalesce(F.sum(F.coalesce("net", F.lit(0))).over(later), F.lit(0))
-               - F.coalesce("_after", F.lit(0))).cast("decimal(19,4)")
+               ).cast("decimal(19,4)")
     cost = F.col("average_cost")
     valued = rows.select(
         F.last_day("month").alias("month_end"),
         division_name("class_code").alias("division_name"),
-        on_hand.alias("on_hand"), cost)
+        on_hand.alias("on_hand"), cost).where(F.col("month_end") < this_month)
     return valued.groupBy("month_end", "division_name").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.sum("on_hand").cast(QTY_SUM_TYPE).alias("on_hand_units"),

@@ -303,6 +303,7 @@ def streaming_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
 def work_order_merge(spark: SparkSession, base: str) -> DataFrame:
     paths = jobs.JobPaths(work_dir(spark, "work_order_merge"))
     run_to_end(jobs.WORK_ORDER_STATE.start(spark, table_source_path(base, "work_order"), paths))
+    jobs.WORK_ORDER_STATE.compact(spark, paths)
     return jobs.read_work_order_state(spark, paths)
 
 

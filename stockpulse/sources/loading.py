@@ -9,7 +9,6 @@ only after every table was written, so readers never see half a load.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 from collections.abc import Sequence
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.plans.quality import load_statistics
+from stockpulse.sources.commits import append_commit
 from stockpulse.sources.schemas import SCHEMAS, TABLE_NAMES
 from stockpulse.sources.tables import SourceTables, check_schema, table_path
 
@@ -45,8 +45,7 @@ def publish_tables(spark: SparkSession, base: str, target: str,
     run_dir = os.path.join(target, "runs", run)
     for name in names:
         t[name].write.mode("errorifexists").parquet(os.path.join(run_dir, name))
-    spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc))], RUN_SCHEMA) \
-        .coalesce(1).write.mode("append").json(os.path.join(target, "_runs"))
+    append_commit(spark, os.path.join(target, "_runs"), RUN_SCHEMA, run)
     return run_dir
 
 

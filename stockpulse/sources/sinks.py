@@ -63,6 +63,11 @@ def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
             .orderBy("_file", "_block", "_row").drop("_file", "_block", "_row"))
 
 
+# Sections of up to this many rows are numbered in one task.  Both ways give
+# the same positions.
+ONE_TASK_ROWS = 10_000
+
+
 @dataclass
 class Section:
     """One named part of a document.
@@ -70,9 +75,7 @@ class Section:
     ``order`` is the report's sort (it must end with a unique key so that the
     positions are total); ``as_object`` writes a one-row section as an
     object instead of an array; ``columns`` limits the written fields (by
-    default all columns of ``rows``).  ``bounded`` marks a section whose row
-    count has a fixed bound (a top-k list, one row per division): its
-    positions come from one small window instead of the distributed rank.
+    default all columns of ``rows``).
     """
 
     name: str
@@ -80,7 +83,6 @@ class Section:
     order: Sequence[Column] = field(default_factory=list)
     as_object: bool = False
     columns: Sequence[str] | None = None
-    bounded: bool = False
 
 
 def _row_json(columns: Sequence[str]) -> Column:
@@ -99,49 +101,32 @@ def section_counts(sections: Sequence[Section]) -> list[int]:
 
 
 def document_lines(spark: SparkSession, sections: Sequence[Section],
-                   generated_at: dt.datetime, counts: Sequence[int] | None = None) -> DataFrame:
+                   generated_at: dt.datetime, counts: Sequence[int]) -> DataFrame:
     """Lines ``(sec, pos, line)`` whose concatenation in order is the document.
 
-    ``counts`` are the sections' row counts when already known; otherwise
-    they are computed per row alongside the positions.
+    ``counts`` are the sections' row counts.  Sections of up to
+    ``ONE_TASK_ROWS`` rows are numbered in one small window, longer ones by
+    the distributed rank.
     """
     head = [(0, 0, "{" + json.dumps("timestamp") + ":" + json.dumps(iso_utc(generated_at)))]
     parts = []
-    for i, s in enumerate(sections, start=1):
-        known = None if counts is None else counts[i - 1]
-        opener = "," + json.dumps(s.name) + ":" + ("" if s.as_object else "[")
-        closer = "" if s.as_object else "]"
+    for i, (s, count) in enumerate(zip(sections, counts), start=1):
+        opener = "," + json.dumps(s.name) + ":"
         order = list(s.order) or [F.col(c) for c in s.rows.columns]
-        total = (F.lit(known).cast("bigint") if known is not None
-                 else F.count(F.lit(1)).over(Window.partitionBy()))
-        if s.bounded:
-            ranked = s.rows.withColumns({
-                "_pos": F.row_number().over(Window.orderBy(*order)).cast("bigint"),
-                "_count": total,
-            })
-        elif known is not None:
-            ranked = global_rank(s.rows.withColumn("_one", F.lit(1).cast("bigint")), order,
-                                 "_one", "_pos", "_running").withColumn("_count", total)
+        if count <= ONE_TASK_ROWS:
+            ranked = s.rows.withColumn("_pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         else:
             ranked = global_rank(s.rows.withColumn("_one", F.lit(1).cast("bigint")), order,
-                                 "_one", "_pos", "_running", "_count")
-        body = ranked.select(
+                                 "_one", "_pos", "_running")
+        parts.append(ranked.select(
             F.lit(i).alias("sec"), F.col("_pos").alias("pos"),
             F.concat(_row_json(s.columns or s.rows.columns),
-                     F.when(F.col("_pos") < F.col("_count"), F.lit(",")).otherwise(F.lit("")))
-             .alias("line"))
-        parts.append(body)
-        if s.as_object and known is not None:
+                     F.when(F.col("_pos") < count, F.lit(",")).otherwise(F.lit(""))).alias("line")))
+        if s.as_object:
             # An object section with no row is written as null.
-            head.append((i, 0, opener + ("null" if known == 0 else "")))
-        elif s.as_object:
-            n = s.rows.agg(F.count(F.lit(1)).alias("_n"))
-            parts.append(n.select(F.lit(i).alias("sec"), F.lit(0).cast("bigint").alias("pos"),
-                                  F.when(F.col("_n") == 0, F.lit(opener + "null"))
-                                   .otherwise(F.lit(opener)).alias("line")))
+            head.append((i, 0, opener + ("" if count else "null")))
         else:
-            head.append((i, 0, opener))
-        head.append((i, 1 << 62, closer))
+            head += [(i, 0, opener + "["), (i, 1 << 62, "]")]
     head.append((len(sections) + 1, 0, "}"))
     out = spark.createDataFrame(head, "sec int, pos bigint, line string")
     for p in parts:
@@ -151,15 +136,24 @@ def document_lines(spark: SparkSession, sections: Sequence[Section],
 
 def write_json_document(spark: SparkSession, sections: Sequence[Section], path: str,
                         generated_at: dt.datetime, counts: Sequence[int] | None = None) -> None:
-    """Write the sections and a generation time as one JSON document."""
-    lines = document_lines(spark, sections, generated_at, counts)
+    """Write the sections and a generation time as one JSON document.
+
+    ``counts`` are the sections' row counts when already known.
+    """
+    lines = document_lines(spark, sections, generated_at, counts or section_counts(sections))
     lines.orderBy("sec", "pos").select("line").write.mode("errorifexists").text(path)
 
 
+def document_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a written document whose sections are arrays: every row is a
+    line that opens an object, and so is the document's first line."""
+    return spark.read.text(path).where(F.col("value").startswith("{")).count() - 1
+
+
 def json_envelope(spark: SparkSession, sections: Sequence[Section],
                   generated_at: dt.datetime) -> DataFrame:
     """One row ``(document, section_count)`` for bounded sections."""
-    lines = document_lines(spark, sections, generated_at)
+    lines = document_lines(spark, sections, generated_at, section_counts(sections))
     doc = lines.agg(F.array_sort(F.collect_list(F.struct("sec", "pos", "line"))).alias("_l"))
     return doc.select(F.array_join(F.col("_l.line"), "").alias("document"),
                       F.lit(len(sections)).alias("section_count"))

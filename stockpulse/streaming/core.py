@@ -11,14 +11,14 @@ The changelog sink writes each micro-batch to a folder of its own,
 ``(batch_id, attempt)`` to ``_commits``.  A batch that is re-executed after a
 failure writes a new attempt; readers use exactly one committed attempt per
 batch, so no batch is lost or counted twice and nothing is ever deleted.
-``compact`` writes the latest row per key as a snapshot covering every batch
-committed so far; readers then start from the newest snapshot and add only
-later batches, so reading does not grow with the age of the stream.
+After every ``COMPACT_EVERY`` batches the sink writes the latest row per key
+as a snapshot covering every batch committed so far; readers start from the
+newest snapshot and open only later batches, so reading does not grow with the
+age of the stream.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 from collections.abc import Sequence
@@ -28,10 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stockpulse.sources.commits import append_commit
 from stockpulse.sources.files import glob
 from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import conform
 
+# Every so many batches the sink writes a snapshot of the latest rows.
+COMPACT_EVERY = 100
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
@@ -70,118 +74,109 @@ def drop_replays(df: DataFrame, keys: Sequence[str], replay_delay: str = "8 days
     """Drop rows whose ``keys`` were already seen, remembering each key for
     at least ``replay_delay`` after it arrived.
 
-    The watermark is on arrival time, not on any date in the data, so a row
-    is never discarded for being old: only true repeats are dropped, however
-    the rows are ordered.  State per key is evicted once the arrival-time
-    watermark passes it.  On a batch DataFrame this is a plain
-    ``dropDuplicates``, so a job's transform runs unchanged in batch.
+    A row arrives when its file is written, whenever the stream gets to read
+    it: after a long stop, the backlog ages the remembered keys by its own
+    dates.  No date in the data matters, so only true repeats are dropped,
+    however the rows are ordered.  Files are read oldest first, and the source
+    takes new files up to its ``maxFileAge`` (7 days) older than the newest
+    one read; keep ``replay_delay`` above that, and no row is ever too late.
+    On a batch DataFrame this is a plain ``dropDuplicates``, so a job's
+    transform runs unchanged in batch.
     """
     if not df.isStreaming:
         return df.dropDuplicates(list(keys))
-    return (df.withColumn("_arrived_at", F.current_timestamp())
+    return (df.withColumn("_arrived_at", F.col("_metadata.file_modification_time"))
               .withWatermark("_arrived_at", replay_delay)
               .dropDuplicatesWithinWatermark(list(keys))
               .drop("_arrived_at"))
 
 
 class ChangelogSink:
-    """Exactly-once micro-batch sink keeping every batch's rows.
+    """Exactly-once micro-batch sink of keyed rows.
 
-    Use ``write`` as the ``foreachBatch`` function.  ``read_appended`` returns
-    all committed rows (for append-mode streams); ``read_latest`` returns, per
-    key, the row of the newest batch (for update-mode aggregates).
+    Use ``write`` as the ``foreachBatch`` function.  ``read`` returns, per
+    key, the row of the newest batch.
     """
 
-    def __init__(self, root: str, schema: T.StructType):
+    def __init__(self, root: str, schema: T.StructType, keys: Sequence[str]):
         self.root = root
         self.schema = schema
+        self.keys = list(keys)
+        self.row_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
-    @property
-    def data_path(self) -> str:
-        return os.path.join(self.root, "data")
-
-    @property
-    def commits_path(self) -> str:
-        return os.path.join(self.root, "_commits")
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.root, *parts)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        target = os.path.join(self.data_path, f"batch_id={batch_id}", f"attempt={attempt}")
-        batch.write.mode("errorifexists").parquet(target)
-        commit = batch.sparkSession.createDataFrame(
-            [(int(batch_id), attempt, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(self.commits_path)
-
-    @property
-    def snapshots_path(self) -> str:
-        return os.path.join(self.root, "snapshots")
-
-    def _committed(self, spark: SparkSession) -> DataFrame:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
-        # One attempt per batch: the latest committed one.
-        return (commits.groupBy("batch_id")
-                .agg(F.max_by("attempt", "committed_at").alias("attempt")))
-
-    def _row_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
-
-    def _latest_snapshot(self, spark: SparkSession):
-        """``(snapshot id, last batch it covers)`` or None."""
-        log = os.path.join(self.root, "_snapshots")
-        if not glob(spark, log):
-            return None
-        row = (spark.read.schema(SNAPSHOT_SCHEMA).json(log)
-               .agg(F.max_by(F.struct("snapshot", "through_batch"), "committed_at").alias("s"))
-               .first())
-        return None if row is None or row["s"] is None else (row["s"][0], row["s"][1])
-
-    def read_appended(self, spark: SparkSession) -> DataFrame:
-        """All committed rows with their ``batch_id``; batches covered by a
-        snapshot appear as the snapshot's rows (the latest per key)."""
-        schema = T.StructType(list(self.schema.fields) + [
-            T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-        rows = spark.read.schema(schema).parquet(self.data_path)
-        # The commit log has one row per micro-batch.
-        fresh = rows.join(F.broadcast(self._committed(spark)), ["batch_id", "attempt"]).drop(
-            "attempt")
-        snap = self._latest_snapshot(spark)
-        if snap is None:
-            return fresh
-        snapshot_id, through = snap
-        base = spark.read.schema(self._row_schema()).parquet(
-            os.path.join(self.snapshots_path, f"snapshot={snapshot_id}"))
-        return base.unionByName(fresh.where(F.col("batch_id") > through))
-
-    def read_latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        batch.write.mode("errorifexists").parquet(
+            self._path("data", f"batch_id={batch_id}", f"attempt={attempt}"))
+        append_commit(batch.sparkSession, self._path("_commits", f"group={batch_id // COMPACT_EVERY}"),
+                      COMMIT_SCHEMA, int(batch_id), attempt)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.compact(batch.sparkSession)
+
+    def _snapshot(self, spark: SparkSession) -> tuple[str | None, int]:
+        """The newest snapshot and the last batch it covers; (None, -1) without one."""
+        if not glob(spark, self._path("_snapshots")):
+            return None, -1
+        row = (spark.read.schema(SNAPSHOT_SCHEMA).json(self._path("_snapshots"))
+               .agg(F.max_by(F.struct("snapshot", "through_batch"), "committed_at").alias("s")).first())
+        return (row.s.snapshot, row.s.through_batch) if row.s else (None, -1)
+
+    def _committed(self, spark: SparkSession, after: int) -> list[tuple[int, str]]:
+        """The latest committed attempt of each batch later than ``after``.
+
+        Snapshots keep these to about ``COMPACT_EVERY`` batches.
+        """
+        groups = [g for g in glob(spark, self._path("_commits", "group=*"))
+                  if int(g.rsplit("=", 1)[1]) >= (after + 1) // COMPACT_EVERY]
+        if not groups:
+            return []
+        return [tuple(r) for r in spark.read.schema(COMMIT_SCHEMA).json(groups)
+                .where(F.col("batch_id") > after).groupBy("batch_id")
+                .agg(F.max_by("attempt", "committed_at")).collect()]
+
+    def _latest(self, spark: SparkSession) -> tuple[DataFrame, int]:
+        """Per key the newest row with its ``batch_id``, and the last batch read.
+
+        Opens the newest snapshot and the batches after it, nothing older.
+        """
+        snapshot, through = self._snapshot(spark)
+        batches = self._committed(spark, through)
+        rows = spark.createDataFrame([], self.row_schema)
+        if snapshot:
+            rows = spark.read.schema(self.row_schema).parquet(
+                self._path("snapshots", f"snapshot={snapshot}"))
+        if batches:
+            stored = T.StructType([*self.row_schema.fields, T.StructField("attempt", T.StringType())])
+            fresh = (spark.read.schema(stored)
+                     .option("basePath", self._path("data"))
+                     .parquet(*[self._path("data", f"batch_id={b}", f"attempt={a}") for b, a in batches]))
+            rows = rows.unionByName(fresh.drop("attempt"))
+        values = [c for c in self.row_schema.fieldNames() if c not in self.keys]
+        packed = F.max_by(F.struct(*values), "batch_id").alias("_v")
+        latest = rows.groupBy(*self.keys).agg(packed).select(*self.keys, "_v.*")
+        return latest.select(*self.row_schema.fieldNames()), max([through, *[b for b, _ in batches]])
+
+    def read(self, spark: SparkSession) -> DataFrame:
         """Per key, the row written by the newest committed batch."""
-        latest = self._latest_rows(spark, keys)
-        return latest.select(*self.schema.fieldNames())
-
-    def _latest_rows(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        rows = self.read_appended(spark)
-        values = [c for c in self.schema.fieldNames() if c not in keys] + ["batch_id"]
-        packed = F.max_by(F.struct(*[F.col(c) for c in values]), "batch_id").alias("_v")
-        latest = rows.groupBy(*keys).agg(packed)
-        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-    def compact(self, spark: SparkSession, keys: Sequence[str]) -> str | None:
-        """Snapshot the latest row per key over all committed batches.
-
-        The snapshot is written to a new folder and published by appending a
-        record naming it and the last batch it covers; nothing is removed.
-        Returns the snapshot id, or None when no batch was committed yet.
+        return self._latest(spark)[0].drop("batch_id")
+
+    def compact(self, spark: SparkSession) -> str | None:
+        """Write the latest row per key as a new snapshot.
+
+        The snapshot is published by a record naming it and the last batch it
+        covers; nothing is removed.  Returns the snapshot id, or None when no
+        batch was committed yet.
         """
-        through = self._committed(spark).agg(F.max("batch_id")).first()[0]
-        if through is None:
+        latest, through = self._latest(spark)
+        if through < 0:
             return None
-        snapshot_id = uuid.uuid4().hex
-        latest = self._latest_rows(spark, keys).where(F.col("batch_id") <= through)
-        latest.select(*self._row_schema().fieldNames()).write.mode("errorifexists").parquet(
-            os.path.join(self.snapshots_path, f"snapshot={snapshot_id}"))
-        spark.createDataFrame([(snapshot_id, int(through), dt.datetime.now(dt.timezone.utc))],
-                              SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").json(
-            os.path.join(self.root, "_snapshots"))
-        return snapshot_id
+        snapshot = uuid.uuid4().hex
+        latest.write.mode("errorifexists").parquet(self._path("snapshots", f"snapshot={snapshot}"))
+        append_commit(spark, self._path("_snapshots"), SNAPSHOT_SCHEMA, snapshot, int(through))
+        return snapshot
 
 
 def run_changelog(result: DataFrame, output_mode: str, sink: ChangelogSink, checkpoint: str,

@@ -8,7 +8,7 @@ never depends on arrival order or batching, and a restart from the same
 checkpoint neither loses nor repeats rows.
 
 * Movements are de-duplicated by ``transaction_id`` with ``drop_replays``:
-  ids are remembered for the replay delay counted in arrival time, so late
+  ids are remembered for the replay delay counted from their file's arrival, so late
   movements (recorded long after they happened) and rows dated ahead are
   always counted.
 * Aggregates run in update mode without an event-time watermark: a movement
@@ -167,19 +167,19 @@ class Job:
               available_now: bool = True, max_files: int | None = None,
               interval: str | None = None) -> StreamingQuery:
         stream = self.transform(table_stream(spark, source, self.table, max_files))
-        sink = ChangelogSink(paths.output, stream.schema)
+        sink = ChangelogSink(paths.output, stream.schema, self.keys)
         return run_changelog(stream, "update", sink, paths.checkpoint, available_now,
                              interval=interval)
 
     def read(self, spark: SparkSession, paths: JobPaths) -> DataFrame:
         """The current result: per key, the newest published row, passed
         through ``finish`` when the job has one."""
-        rows = ChangelogSink(paths.output, self.schema(spark)).read_latest(spark, self.keys)
+        rows = ChangelogSink(paths.output, self.schema(spark), self.keys).read(spark)
         return self.finish(rows) if self.finish is not None else rows
 
     def compact(self, spark: SparkSession, paths: JobPaths) -> str | None:
-        """Snapshot the published rows so later reads skip older batches."""
-        return ChangelogSink(paths.output, self.schema(spark)).compact(spark, self.keys)
+        """Store the current rows, one per key, as the table that later reads start from."""
+        return ChangelogSink(paths.output, self.schema(spark), self.keys).compact(spark)
 
     def batch(self, df: DataFrame) -> DataFrame:
         """The same result computed in batch from the whole table."""
@@ -196,14 +196,8 @@ WORK_ORDER_STATE = Job("work_order", work_order_state, ("work_order_id",))
 
 
 def read_work_order_state(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    """Current state table: the latest version per work order.
-
-    Versions only grow, so the newest published row per id is the maximum
-    version over all published rows; taking the maximum again makes reading
-    idempotent even if a batch were published twice.
-    """
-    sink = ChangelogSink(paths.output, WORK_ORDER_STATE.schema(spark))
-    return _latest_version(sink.read_appended(spark).drop("batch_id"))
+    """Current state table: the latest version per work order."""
+    return WORK_ORDER_STATE.read(spark, paths)
 
 
 # Clean movement table ---------------------------------------------------------

@@ -49,6 +49,7 @@ def test_refresh_resumes_after_a_failed_report(spark, sf001):
     assert done_first is not None
     assert jobs.completed_attempt(spark, os.path.join(root, "stockouts")) is None
 
+    assert jobs.unfinished_run(spark, out, first, AS_OF.date()) == AS_OF
     second = {"inventory_summary": jobs.SERVICE_REPORTS["inventory_summary"],
               "stockouts": jobs.SERVICE_REPORTS["stockouts"]}
     counts = {r.report_name: r.row_count
@@ -56,6 +57,9 @@ def test_refresh_resumes_after_a_failed_report(spark, sf001):
     # The completed report was skipped, not written again.
     assert glob.glob(os.path.join(root, "inventory_summary", "attempt=*")) == [
         done_first.replace("file:", "")]
+    assert jobs.unfinished_run(spark, out, second, AS_OF.date()) is None
+    again = jobs.daily_report_refresh(spark, sf001, out, AS_OF, second).collect()
+    assert {r.report_name: r.row_count for r in again} == counts
     t = SourceTables(spark, sf001)
     assert counts == {"inventory_summary": inventory.inventory_summary(t, AS_OF).count(),
                       "stockouts": inventory.stockouts(t).count()}

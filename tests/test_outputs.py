@@ -141,10 +141,11 @@ def test_movement_filters_reach_the_scan(spark, sf001):
 
 @pytest.mark.parametrize("name", ["stockouts", "inventory_summary", "reorder_recommendations",
                                   "demand_clarity", "inactive_customers"])
-def test_single_report_document(spark, sf001, name):
-    t = SourceTables(spark, sf001)
+@pytest.mark.parametrize("one_task_rows", [0, sinks.ONE_TASK_ROWS])
+def test_single_report_document(spark, sf001, name, one_task_rows, monkeypatch):
+    monkeypatch.setattr(sinks, "ONE_TASK_ROWS", one_task_rows)
     folder = os.path.join(tempfile.mkdtemp(prefix="run-"), name)
-    (count,) = bundles.deliver_report(spark, t, name, reports.REPORT_AS_OF, folder).collect()
+    (count,) = bundles.deliver_report(spark, name, getattr(reports, name)(spark, sf001), folder).collect()
     doc = json.loads(_read_parts(folder))
     assert list(doc) == ["timestamp", "data"]
     rows = getattr(reports, name)(spark, sf001).collect()

@@ -4,14 +4,18 @@ loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import load_table
-from stockpulse.streaming import jobs
+from stockpulse.streaming import core, jobs
 from stockpulse.streaming.core import run_to_end
 from tests.oracle import compare
 
@@ -142,3 +146,42 @@ def test_compaction_keeps_the_result(spark, odd, arrivals):
     # Compacting again changes nothing either.
     job.compact(spark, paths)
     assert _rows(job.read(spark, paths)) == _rows(streamed)
+
+
+def test_repeats_after_a_long_stop_count_once(spark):
+    """Twenty days without the stream, then a backlog read file by file in
+    which every file repeats movements of the one a week before."""
+    run = tempfile.mkdtemp(prefix="run-")
+    landing, paths = os.path.join(run, "landing"), jobs.JobPaths(os.path.join(run, "job"))
+    now = time.time()
+
+    def land(day, ids):
+        target = os.path.join(landing, f"d{day:02d}")
+        rows = [(i, 1, "ISSUE", Decimal(-1), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)) for i in ids]
+        spark.createDataFrame(rows, SCHEMAS["inventory_transaction"]).coalesce(1).write.parquet(target)
+        for name in os.listdir(target):
+            os.utime(os.path.join(target, name), (now + day * 86400,) * 2)
+
+    def totals():
+        source = os.path.join(landing, "d*")
+        run_to_end(jobs.STOCK_BALANCE.start(spark, source, paths, max_files=1))
+        return [(r.movement_count, r.net_quantity) for r in jobs.STOCK_BALANCE.read(spark, paths).collect()]
+
+    land(-27, range(10))
+    assert totals() == [(10, -10)]
+    for week, day in enumerate([-20, -13, -6], start=1):
+        land(day, range(week * 10 - 10, week * 10 + 10))
+    assert totals() == [(40, -40)]
+
+
+def test_sink_compacts_by_itself_and_reads_only_later_batches(spark, monkeypatch):
+    monkeypatch.setattr(core, "COMPACT_EVERY", 3)
+    root = tempfile.mkdtemp(prefix="run-")
+    sink = core.ChangelogSink(root, spark.createDataFrame([], "k int, v int").schema, ["k"])
+    for batch in range(8):
+        sink.write(spark.createDataFrame([(batch % 2, batch), (9, batch)], "k int, v int"), batch)
+    sink.write(spark.createDataFrame([(1, 7), (9, 7)], "k int, v int"), 7)  # the batch runs again
+    state = sink.read(spark)
+    assert sorted(map(tuple, state.collect())) == [(0, 6), (1, 7), (9, 7)]
+    opened = {part for f in state.inputFiles() for part in f.split("/") if part.startswith("batch_id")}
+    assert opened == {"batch_id=6", "batch_id=7"}
