@@ -85,7 +85,9 @@ def drop_replays(df: DataFrame, keys: Sequence[str], replay_delay: str = "8 days
     """
     if not df.isStreaming:
         return df.dropDuplicates(list(keys))
-    return (df.withColumn("_arrived_at", F.col("_metadata.file_modification_time"))
+    # Watermarks start at 1970-01-01, the date of files whose time was not kept.
+    arrived = F.greatest("_metadata.file_modification_time", F.lit("1970-01-02").cast("timestamp"))
+    return (df.withColumn("_arrived_at", arrived)
               .withWatermark("_arrived_at", replay_delay)
               .dropDuplicatesWithinWatermark(list(keys))
               .drop("_arrived_at"))

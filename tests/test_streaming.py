@@ -174,6 +174,18 @@ def test_repeats_after_a_long_stop_count_once(spark):
     assert totals() == [(40, -40)]
 
 
+def test_files_without_a_date_are_read(spark, odd):
+    run = tempfile.mkdtemp(prefix="run-")
+    landing, paths = os.path.join(run, "landing"), jobs.JobPaths(os.path.join(run, "job"))
+    tx = load_table(spark, odd, "inventory_transaction")
+    tx.repartition(3).write.parquet(landing)
+    for name in os.listdir(landing):
+        os.utime(os.path.join(landing, name), (0, 0))
+    run_to_end(jobs.start_transaction_ingest(spark, landing, paths, max_files=1))
+    want = tx.select("transaction_id").distinct().count()
+    assert jobs.read_clean_transactions(spark, paths).count() == want
+
+
 def test_sink_compacts_by_itself_and_reads_only_later_batches(spark, monkeypatch):
     monkeypatch.setattr(core, "COMPACT_EVERY", 3)
     root = tempfile.mkdtemp(prefix="run-")
