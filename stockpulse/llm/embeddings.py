@@ -19,11 +19,11 @@ from stockpulse.llm.tables import by_group, group_bounds, stored
 # Centres are fitted on about so many vectors, chosen by a hash.
 FIT_ROWS = 20_000
 FIT_ROUNDS = 10
-# Vectors a cell should hold, and the most centres that are sent to tasks.
-# Larger cells only mean more blocks.
-CELL_ROWS = 2000
+# Vectors of one label that a cell should hold, and the most centres that are
+# sent to tasks.  Larger cells only mean more blocks.
+CELL_ROWS = 4096
 MAX_CELLS = 2048
-BLOCK = 256
+BLOCK = 1024
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -75,26 +75,32 @@ def _linked(cosine: float):
     def run(table: pa.Table) -> pa.Table | None:
         bounds, found = group_bounds(table["pair"].to_numpy()), []
         nodes, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        home, block = table["home"].to_numpy(), table["block"].to_numpy()
+        first, mixed = table["first"].to_numpy(), table["mixed"].to_numpy()
         for lo, hi in zip(bounds[:-1], bounds[1:]):
+            left = np.flatnonzero(first[lo:hi])
+            right = np.flatnonzero(~first[lo:hi]) if mixed[lo] else left
+            if not len(left) or not len(right):
+                continue
             rows = _vectors(table["embedding"].slice(lo, hi - lo).combine_chunks())
-            own, at = home[lo:hi], block[lo:hi]
-            linked = rows @ rows.T >= cosine
-            linked &= own[:, None] | own[None]
-            if at.min() != at.max() or table["mixed"][lo].as_py():
-                linked &= at[:, None] != at[None]
-            np.fill_diagonal(linked, False)
-            some = np.flatnonzero(linked.any(1))
+            a, b = np.nonzero(rows[left] @ rows[right].T >= cosine)
+            a, b = left[a], right[b]
+            if mixed[lo]:
+                a, b = np.concatenate([a, b]), np.concatenate([b, a])
+            a, b = a[a != b], b[a != b]
+            some = np.unique(a)
             if not len(some):
                 continue
-            label = np.arange(hi - lo)
+            linked = np.zeros((len(some), len(some)), bool)
+            linked[np.searchsorted(some, a), np.searchsorted(some, b)] = True
+            label = np.arange(len(some))
             while True:
-                lower = np.minimum(label, np.where(linked, label[None], hi - lo).min(1))
+                lower = np.minimum(label, np.where(linked, label[None], len(some)).min(1))
                 lower = lower[lower]
                 if (lower == label).all():
                     break
                 label = lower
-            found.append(np.stack([nodes[lo + some], linked[some] @ copies[lo:hi], nodes[lo + label[some]]]))
+            member = nodes[lo + some]
+            found.append(np.stack([member, linked @ copies[lo + some], member[label]]))
         if not found:
             return None
         node, links, root = np.concatenate(found, 1)
@@ -129,21 +135,28 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
                       .groupBy("node", "label", "embedding")
                       .agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("vec_id")), "distinct")
 
-    total = distinct.count()
+    of_label = distinct.groupBy("label").count()
+    total, largest = of_label.agg(F.sum("count"), F.max("count")).first()
     share = int(min(1.0, FIT_ROWS / total) * (1 << 20))
     sample = distinct.where(F.pmod("node", F.lit(1 << 20)) < share).select("node", "embedding").toArrow()
     sample = (sample if sample.num_rows else distinct.limit(1).select("node", "embedding").toArrow()).sort_by("node")
     centres = spherical_kmeans(_vectors(sample["embedding"].combine_chunks()),
-                               min(MAX_CELLS, -(-total // CELL_ROWS)))
+                               min(MAX_CELLS, -(-largest // CELL_ROWS)))
     reach = float(np.sqrt(2 - 2 * cosine))
 
     placed = stored(distinct.select("node", "label", "embedding").mapInArrow(
         _cells(centres, reach), "node long, label int, cell long, home boolean"), "cells")
-    sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    # A cell's own vectors meet each other and its visitors; visitors never meet each other.
+    sizes = placed.groupBy("label", "cell").agg(
+        F.ceil(F.count_if("home") / BLOCK).alias("own"),
+        F.ceil(F.count_if(~F.col("home")) / BLOCK).alias("visiting")).where("own > 0")
+    block = F.when(F.col("home"), F.pmod(F.xxhash64("node"), F.col("own"))).otherwise(
+        F.col("own") + F.pmod(F.xxhash64("node"), F.col("visiting")))
+    partners = F.col("own") + F.when(F.col("home"), F.col("visiting")).otherwise(0)
     pairs = (placed.join(sizes, ["label", "cell"]).withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "home", "block", (F.col("block") != F.col("other")).alias("mixed"),
+             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+             .select("node", (F.col("block") <= F.col("other")).alias("first"),
+                     (F.col("block") != F.col("other")).alias("mixed"),
                      F.xxhash64("label", "cell", F.least("block", "other"), F.greatest("block", "other"))
                      .alias("pair")))
     compared = pairs.join(distinct.select("node", "embedding", "copies"), "node")
