@@ -11,6 +11,7 @@ all movements.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,7 @@ from stockpulse.plans.planning import movements_once
 from stockpulse.plans.sales import revenue_invoices
 
 Tables = Mapping[str, DataFrame]
+log = logging.getLogger(__name__)
 
 
 def outbound_movements(t: Tables, extra: Column | None = None) -> DataFrame:
@@ -248,7 +250,7 @@ def lapse_labels(t: Tables, at: dt.datetime, horizon_days: int) -> DataFrame:
 
 
 def lapse_training_set(t: Tables, as_of: dt.datetime, horizon_days: int = 60,
-                       windows: int = 4) -> DataFrame:
+                       windows: int = 4, active_days: int = 365) -> DataFrame:
     """Labelled examples from past cut-offs whose outcome is already known.
 
     Cut-offs step back ``horizon_days`` at a time from ``as_of -
@@ -256,7 +258,7 @@ def lapse_training_set(t: Tables, as_of: dt.datetime, horizon_days: int = 60,
     snapshots and labels come from one scan of the invoices each.
     """
     cutoffs = [shift_days(as_of, -horizon_days * i) for i in range(1, windows + 1)]
-    feats = customer_features_at(t, cutoffs)
+    feats = customer_features_at(t, cutoffs, active_days)
     labels = lapse_labels_at(t, cutoffs, horizon_days)
     return (feats.join(labels, ["customer_id", "_at"], "left")
             .withColumn("label", F.when(F.col("_bought").isNull(), 1.0).otherwise(0.0))
@@ -306,3 +308,32 @@ def customer_lapse_model(t: Tables, as_of, horizon_days: int = 60) -> DataFrame:
         F.col("days_since_last").cast("int").alias("days_since_last_invoice"),
         F.col("invoices_365d").cast("bigint").alias("invoices_365d"),
         F.col("mean_gap_days").alias("mean_gap_days"))
+
+
+def customer_lapse_model_evaluation(t: Tables, as_of, horizon_days: int = 60) -> DataFrame:
+    """Lapse scores of recently active customers beside what they then did.
+
+    The last ``horizon_days`` before ``as_of`` are held out: the model learns
+    from earlier invoices only, scores the customers who bought in as many
+    days before that window, and ``lapsed`` tells whether they bought in it.
+    The window and the area under the ROC curve go to the log.  Without both
+    outcomes in the history every score is 0.5.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
+
+    as_of = parse_as_of(as_of)
+    start = shift_days(as_of, -horizon_days)
+    train = lapse_training_set(t, start, horizon_days, active_days=horizon_days).persist()
+    active = customer_features(t, start, active_days=horizon_days)
+    if train.select("label").distinct().count() < 2:
+        scored = active.withColumn("lapse_score", F.lit(0.5))
+    else:
+        scored = fit_lapse_model(train).transform(active).withColumn("lapse_score", vector_to_array("_prob")[1])
+    train.unpersist()
+    result = (scored.join(lapse_labels(t, start, horizon_days), "customer_id", "left")
+              .select("customer_id", "lapse_score", F.col("_bought").isNull().alias("lapsed")))
+    judged = result.select("lapse_score", F.col("lapsed").cast("double").alias("label"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="lapse_score", numBins=0).evaluate(judged)
+    log.info("lapse scores from %s to %s: area under the ROC curve %.3f", start, as_of, area)
+    return result

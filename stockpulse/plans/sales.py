@@ -318,6 +318,31 @@ def item_sales_margin(t: Tables, as_of) -> DataFrame:
                     (F.col("margin") < 0).alias("sold_below_cost")))
 
 
+def items_bought_together(t: Tables, min_invoices: int = 3) -> DataFrame:
+    """Pairs of items that meet on at least ``min_invoices`` revenue invoices.
+
+    ``lift`` above 1 means they meet more often than by chance.  An item on
+    fewer invoices than that cannot be part of a pair, so such items leave
+    before lines of one invoice are paired.
+    """
+    heads = revenue_invoices(t).select("invoice_id")
+    bought = (t["invoice_line"].where(F.col("item_id").isNotNull()).select("invoice_id", "item_id")
+              .join(heads, "invoice_id", "left_semi").distinct())
+    sold = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("invoices")).where(
+        F.col("invoices") >= min_invoices)
+    frequent = bought.join(sold.select("item_id"), "item_id", "left_semi")
+    pairs = (frequent.withColumnRenamed("item_id", "item_a")
+             .join(frequent.withColumnRenamed("item_id", "item_b"), "invoice_id")
+             .where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b")
+             .agg(F.count(F.lit(1)).alias("invoice_count")).where(F.col("invoice_count") >= min_invoices))
+    invoices = bought.agg(F.count_distinct("invoice_id")).scalar()
+    chance = F.col("invoices_a").cast("double") * F.col("invoices_b")
+    return (pairs.join(sold.toDF("item_a", "invoices_a"), "item_a")
+            .join(sold.toDF("item_b", "invoices_b"), "item_b")
+            .select("item_a", "item_b", "invoice_count", "invoices_a", "invoices_b",
+                    (F.col("invoice_count").cast("double") * invoices / chance).alias("lift")))
+
+
 def order_age_band(days: Column) -> Column:
     return (F.when(days < 0, "future")
              .when(days <= 30, "0-30")

@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.periods import parse_as_of
-from stockpulse.plans import analytics, customers, inventory, planning, quality, sales
+from stockpulse.plans import analytics, customers, inventory, planning, quality, sales, supply
 from stockpulse import jobs as scheduled
 from stockpulse.plans import bundles
 from stockpulse.sources import loading, sinks
@@ -197,6 +197,10 @@ def item_sales_margin(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> Dat
     return sales.item_sales_margin(_t(spark, base), as_of)
 
 
+def items_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return sales.items_bought_together(_t(spark, base))
+
+
 def top_items_by_revenue(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
     return sales.top_items_by_revenue(_t(spark, base), as_of)
 
@@ -273,6 +277,28 @@ def customer_lapse_model(spark: SparkSession, base: str, as_of=REPORT_AS_OF) ->
     return analytics.customer_lapse_model(_t(spark, base), as_of)
 
 
+def customer_lapse_model_evaluation(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return analytics.customer_lapse_model_evaluation(_t(spark, base), as_of)
+
+
+# Supply ---------------------------------------------------------------------
+
+def purchase_proposals(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return supply.purchase_proposals(_t(spark, base), as_of)
+
+
+def work_order_allocation(spark: SparkSession, base: str) -> DataFrame:
+    return supply.work_order_allocation(_t(spark, base))
+
+
+def stock_age_layers(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return supply.stock_age_layers(_t(spark, base), as_of)
+
+
+def supplier_lead_time_check(spark: SparkSession, base: str) -> DataFrame:
+    return supply.supplier_lead_time_check(_t(spark, base))
+
+
 # Streaming ------------------------------------------------------------------
 # Each runs its stream over the table as it stands (available-now trigger),
 # with checkpoint and output in a fresh folder under the checkpoint root, and

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten ERP extracts, their keys and their links."""
+"""Declared schemas of the ERP extracts, their keys and their links."""
 
 from __future__ import annotations
 
@@ -50,9 +50,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "party": _schema(
         ("customer_id", T.LongType()), ("customer_name", T.StringType()),
         ("short_name", T.StringType())),
+    "purchase_order": _schema(
+        ("purchase_order_id", T.LongType()), ("item_id", T.LongType()), ("status", T.IntegerType()),
+        ("order_date", TS), ("quantity_ordered", MONEY)),
+    "purchase_receipt": _schema(
+        ("receipt_id", T.LongType()), ("purchase_order_id", T.LongType()), ("received_at", TS),
+        ("quantity_received", MONEY)),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Purchasing is extracted apart from the ten tables of the daily load.
+PURCHASE_TABLES = ("purchase_order", "purchase_receipt")
+TABLE_NAMES: tuple[str, ...] = tuple(n for n in SCHEMAS if n not in PURCHASE_TABLES)
 
 # Tables whose first column is a unique key.  The movement and work-order
 # extracts repeat rows: equal transaction_id, or equal (work_order_id,
@@ -64,6 +72,7 @@ KEYED_TABLES: frozenset[str] = frozenset(
 COPY_KEYS: dict[str, tuple[str, ...]] = {
     "inventory_transaction": ("transaction_id",),
     "work_order": ("work_order_id", "modified_at"),
+    "purchase_receipt": ("receipt_id",),
 }
 
 # Foreign-key links: (child table, child column, parent table).  The parent

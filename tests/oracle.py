@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from stockpulse.sources.schemas import TABLE_NAMES
+from stockpulse.sources.schemas import SCHEMAS
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from stockpulse.sources.schemas import SCHEMAS, TABLE_NAMES
+from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import SourceTables
 
 AS_OF = dt.datetime(2001, 6, 15, 12, 0, 0)
@@ -36,8 +36,7 @@ def make_tables(spark: SparkSession, **rows: list[dict]) -> SourceTables:
     """Tables from lists of dicts; columns not given are NULL, tables not
     given are empty."""
     frames = {}
-    for name in TABLE_NAMES:
-        schema = SCHEMAS[name]
+    for name, schema in SCHEMAS.items():
         data = [tuple(_coerce(f, r.get(f.name)) for f in schema.fields)
                 for r in rows.get(name, [])]
         frames[name] = spark.createDataFrame(data, schema)
