@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
+import logging
 import os
 import uuid
 from collections.abc import Callable, Iterable
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpulse.functions.periods import parse_as_of
 from stockpulse.plans import bundles, customers, inventory, planning, sales
 from stockpulse.sources.files import glob
-from stockpulse.sources.sinks import document_rows
+from stockpulse.sources.sinks import Section, document_rows, iso_utc, section_rows
 from stockpulse.sources.tables import SourceTables
 
 # The reports of the reporting service, in delivery order.  Each takes the
@@ -53,6 +55,20 @@ SERVICE_REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _one_section(name: str) -> Callable[..., list[Section]]:
+    return lambda t, a, s: [bundles.report_section(name, SERVICE_REPORTS[name](t, a, s))]
+
+
+# The documents that clients of the reporting service read, as their sections.
+SERVICE_DOCUMENTS: dict[str, Callable[..., list[Section]]] = {
+    name: _one_section(name) for name in SERVICE_REPORTS if not name.startswith("sales_")
+} | {
+    "inventory_bundle": bundles.inventory_sections,
+    "sales_bundle": lambda t, a, s: bundles.sales_sections(t, a),
+}
+
+log = logging.getLogger(__name__)
+
 RUN_FORMAT = "as_of=%Y%m%dT%H%M%S.%f"
 
 
@@ -113,6 +129,44 @@ def daily_report_refresh(spark: SparkSession, base: str, out: str, as_of=None,
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
+def _publish_one(spark: SparkSession, t: SourceTables, as_of: dt.datetime, root: str, name: str,
+                 build: Callable[..., list[Section]], stock: DataFrame) -> list[tuple[str, str, int]]:
+    generated_at = dt.datetime.now(dt.timezone.utc)
+    folder = os.path.join(root, name)
+    try:
+        target = os.path.join(folder, f"attempt={uuid.uuid4().hex}")
+        bundles.deliver(spark, build(t, as_of, stock), target, generated_at, [])
+        return [(name, section, rows) for section, rows in section_rows(spark, target)]
+    except Exception as error:
+        log.exception("document %s failed", name)
+        text = json.dumps({"timestamp": iso_utc(generated_at), "error": str(error).split("\n")[0]})
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(
+            os.path.join(folder, f"error={uuid.uuid4().hex}"))
+        return [(name, "error", 0)]
+
+
+def publish_report_documents(spark: SparkSession, base: str, out: str, as_of=None,
+                             documents: dict | None = None, parallel: int = 4) -> DataFrame:
+    """Write every document of the reporting service for one as-of time.
+
+    Returns (document_name, section, row_count), counted in the documents as
+    written.  A document that fails does not stop the others: an error
+    document ``{"timestamp": ..., "error": ...}`` is written beside its
+    attempts, and its only row has the section ``error``.
+    """
+    as_of = parse_as_of(as_of)
+    t = SourceTables(spark, base)
+    stock = inventory.stock_position(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(_publish_one, spark, t, as_of, run_folder(out, as_of), name, build, stock)
+                       for name, build in (documents or SERVICE_DOCUMENTS).items()]
+            rows = [row for f in futures for row in f.result()]
+    finally:
+        stock.unpersist()
+    return spark.createDataFrame(rows, "document_name string, section string, row_count bigint")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Refresh every report for one as-of time.")
     parser.add_argument("--tables", required=True, help="folder of the source tables")

@@ -64,10 +64,10 @@ def inventory_bundle(spark: SparkSession, t: Tables, as_of, path: str,
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
     stock = inventory.stock_position(t).persist(StorageLevel.MEMORY_AND_DISK)
     sections = inventory_sections(t, as_of, stock)
-    return _deliver(spark, sections, path, generated_at, [stock])
+    return deliver(spark, sections, path, generated_at, [stock])
 
 
-def _deliver(spark: SparkSession, sections: list[Section], path: str,
+def deliver(spark: SparkSession, sections: list[Section], path: str,
              generated_at: dt.datetime, held: list[DataFrame]) -> DataFrame:
     """Materialise each section once (each is at most one row per item),
     count it, write the document from the stored rows, then release them."""
@@ -97,7 +97,7 @@ def sales_bundle(spark: SparkSession, t: Tables, as_of, path: str,
                  generated_at: dt.datetime | None = None) -> DataFrame:
     """Write the sales summary and sales by class as one document."""
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
-    return _deliver(spark, sales_sections(t, as_of), path, generated_at, [])
+    return deliver(spark, sales_sections(t, as_of), path, generated_at, [])
 
 
 # Single reports as documents --------------------------------------------------
@@ -127,4 +127,4 @@ def deliver_report(spark: SparkSession, name: str, rows: DataFrame, path: str,
     Returns one row: the section and its row count.
     """
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
-    return _deliver(spark, [report_section(name, rows)], path, generated_at, [])
+    return deliver(spark, [report_section(name, rows)], path, generated_at, [])

@@ -392,6 +392,11 @@ def report_json_export(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> Da
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
+def publish_report_documents(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Write every document of the reporting service; return rows per section."""
+    return scheduled.publish_report_documents(spark, base, work_dir(spark, "publish_report_documents"), as_of)
+
+
 def daily_report_refresh(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
     return scheduled.daily_report_refresh(spark, base, work_dir(spark, "daily_report_refresh"),
                                           as_of)

@@ -150,6 +150,26 @@ def document_rows(spark: SparkSession, path: str) -> int:
     return spark.read.text(path).where(F.col("value").startswith("{")).count() - 1
 
 
+def section_rows(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Every section of a written document with the row objects found in it.
+
+    Only the lines that open a section, one each, come to the driver.
+    """
+    lines = spark.read.text(path).select("value", F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line")).alias("at"))
+    openers = lines.where(F.col("value").startswith(',"')).orderBy("at").collect()
+    section = F.lit(0)
+    for o in openers:
+        starts = F.struct(F.lit(o["at"].file).alias("file"), F.lit(o["at"].block).cast("long").alias("block"),
+                          F.lit(o["at"].line).cast("long").alias("line"))
+        section = section + (F.col("at") >= starts).cast("int")
+    rows = lines.where(F.col("value").startswith("{")).groupBy(section.alias("section")).count()
+    found = {r.section: r["count"] for r in rows.collect()}
+    return [(json.JSONDecoder().raw_decode(o["value"], 1)[0], found.get(i, 0))
+            for i, o in enumerate(openers, start=1)]
+
+
 def json_envelope(spark: SparkSession, sections: Sequence[Section],
                   generated_at: dt.datetime) -> DataFrame:
     """One row ``(document, section_count)`` for bounded sections."""

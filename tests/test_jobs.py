@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 import tempfile
 
@@ -63,3 +64,30 @@ def test_refresh_resumes_after_a_failed_report(spark, sf001):
     t = SourceTables(spark, sf001)
     assert counts == {"inventory_summary": inventory.inventory_summary(t, AS_OF).count(),
                       "stockouts": inventory.stockouts(t).count()}
+
+
+def test_one_failing_document_does_not_stop_the_others(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-")
+
+    def broken(t, a, stock):
+        raise ValueError("no such table")
+
+    rows = jobs.publish_report_documents(spark, sf001, out, AS_OF, jobs.SERVICE_DOCUMENTS | {"overstock": broken})
+    found = {(r.document_name, r.section): r.row_count for r in rows.collect()}
+    t = SourceTables(spark, sf001)
+    want = {(n, "data"): jobs.SERVICE_REPORTS[n](t, AS_OF).count()
+            for n in jobs.SERVICE_DOCUMENTS if n in jobs.SERVICE_REPORTS and n != "overstock"}
+    want[("overstock", "error")] = 0
+    for name, build in jobs.SERVICE_DOCUMENTS.items():
+        if name.endswith("_bundle"):
+            want |= {(name, s.name): s.rows.count() for s in build(t, AS_OF, inventory.stock_position(t))}
+    assert found == want
+    root = jobs.run_folder(out, AS_OF)
+    assert jobs.completed_attempt(spark, os.path.join(root, "overstock")) is None
+    error = spark.read.json(os.path.join(root, "overstock", "error=*")).first()
+    assert error.error == "no such table" and error.timestamp.endswith("Z")
+    for name in ("stockouts", "sales_bundle"):
+        path = jobs.completed_attempt(spark, os.path.join(root, name)).replace("file:", "")
+        text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(path, "part-*"))))
+        document = json.loads(text)
+        assert set(document) == {"timestamp"} | {s for n, s in want if n == name}
