@@ -27,7 +27,7 @@ from stockpulse.llm.tokens import UnitEncoder, per_worker, text_groups
 # digits or other signs with the blank before them, then white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # When so many transitions or pairs are known, the transducer starts anew.
-KEPT = 1_000_000
+KEPT = 250_000
 DECODED_TOKENS = 1 << 16
 
 
