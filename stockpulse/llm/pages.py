@@ -38,6 +38,8 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins k
                     "span strong sub sup time tt u var wbr".split())
 # Elements, and words in a class, id or role, of what is not the article.
 _ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
+# A class on these tells of the page's layout, not of what they hold.
+_FRAME = frozenset("html body main article".split())
 _ASIDE_WORDS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|"
     r"header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
@@ -64,6 +66,8 @@ def elements(page: str) -> Iterator[tuple[str, str, str]]:
 
 def _is_aside(name: str, inside_article: bool) -> bool:
     tag, _, names = name.partition(" ")
+    if tag in _FRAME:
+        return False
     if tag == "header":
         return not inside_article
     return tag in _ASIDE or bool(names and _ASIDE_WORDS.search(names))

@@ -24,6 +24,13 @@ def test_main_text_leaves_out_everything_else(spark):
     assert (texts[6], texts[7], texts[8]) == ("", "", "Alone <here>")
 
 
+def test_classes_of_the_frame_do_not_drop_the_article():
+    page = ('<html class="has-menu"><body class="no-sidebar"><main class="has-header">'
+            '<article class="post category-social"><p>Text</p></article></main></body></html>')
+    names = frozenset(name for kind, name, _ in pages.elements(page) if kind == "open")
+    assert pages.main_text(page, names) == pages.main_text(page, frozenset()) == "Text"
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 40)
     monkeypatch.setattr(embeddings, "BLOCK", 8)
