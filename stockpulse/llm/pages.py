@@ -36,6 +36,11 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Elements that do not end the block of text they stand in.
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small "
                     "span strong sub sup time tt u var wbr".split())
+# Elements that end an open one of the named kinds when they start, as its end tag may be left out.
+_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"},
+         "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}}
+_TABLE = frozenset("table caption thead tbody tfoot tr td th".split())
+
 # Elements, and words in a class, id or role, of what is not the article.
 _ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
 # A class on these tells of the page's layout, not of what they hold.
@@ -73,6 +78,33 @@ def _is_aside(name: str, inside_article: bool) -> bool:
     return tag in _ASIDE or bool(names and _ASIDE_WORDS.search(names))
 
 
+def _tag(name: str) -> str:
+    return name.partition(" ")[0]
+
+
+def _open(stack: list[str], name: str) -> None:
+    """Put an element on the stack of open ones, after those that end where it starts."""
+    tag = _tag(name)
+    ended = _ENDS.get(tag, frozenset()) | {"p"}
+    while tag not in _INLINE:
+        last = next((i for i in reversed(range(len(stack))) if _tag(stack[i]) not in _INLINE), None)
+        if last is None or _tag(stack[last]) not in ended:
+            break
+        del stack[last:]
+    stack.append(name)
+
+
+def _close(stack: list[str], tag: str) -> None:
+    """End the innermost open element of this tag; an end tag without a start changes nothing."""
+    for i in reversed(range(len(stack))):
+        other = _tag(stack[i])
+        if other == tag:
+            del stack[i:]
+            return
+        if tag in _INLINE and other not in _INLINE or other in ("td", "th", "table") and tag not in _TABLE:
+            return
+
+
 def slots(page: str, template: frozenset[str]) -> list[tuple[tuple[str, ...], str]]:
     """The text of each stretch between template elements, with the template elements around it."""
     stack: list[str] = []
@@ -84,14 +116,13 @@ def slots(page: str, template: frozenset[str]) -> list[tuple[tuple[str, ...], st
             continue
         if tag not in _INLINE:
             out[-1][1].append(" ")
-        if kind == "open" and tag not in _VOID and (name in template or _is_aside(name, False)):
-            stack.append(name)
-        elif kind == "close" and any(s.partition(" ")[0] == tag for s in stack):
-            while stack.pop().partition(" ")[0] != tag:
-                pass
-        else:
-            continue
-        out.append((tuple(stack), []))
+        if kind == "open" and tag not in _VOID:
+            _open(stack, name)
+        elif kind == "close":
+            _close(stack, tag)
+        around = tuple(name for name in stack if name in template or _is_aside(name, False))
+        if around != out[-1][0]:
+            out.append((around, []))
     return [(around, "".join(parts)) for around, parts in out]
 
 

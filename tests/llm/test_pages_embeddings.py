@@ -31,6 +31,12 @@ def test_classes_of_the_frame_do_not_drop_the_article():
     assert pages.main_text(page, names) == pages.main_text(page, frozenset()) == "Text"
 
 
+def test_an_advert_ends_with_its_own_end_tag():
+    page = ('<p>Text<div class="ad"><div>x</div>Buy now<table><tr><td>a</div>b<td>c</table><span>d</span></div>'
+            '<ul class="share"><li>e<ul><li>f</ul>g</ul><p class="notice">h<p>More</b> text')
+    assert pages.main_text(page, frozenset()) == "Text More text"
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 40)
     monkeypatch.setattr(embeddings, "BLOCK", 8)
