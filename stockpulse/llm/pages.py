@@ -1,11 +1,13 @@
 """Main text of web pages by deducing the template that a host's pages share.
 
-Elements are named by tag, class and id.  Names with the same number of
-occurrences on every page of a host belong together: they come from one piece
-of its template.  Occurrence vectors are compared by a random weight for each
-page, summed per name, so no host is gathered in one place.  Large classes
-found on most pages nest into the template; its elements divide a page into
-slots, and the text of slots that hold no menu, advert or the like is kept.
+A token is the text of a block together with the elements around it, or those
+elements themselves.  Tokens with the same number of occurrences
+on every page belong together: they come from one piece of a template.
+Occurrence vectors are compared by a random weight for each page, summed per
+token, so no host is gathered in one place.  Text of large classes that most
+pages with the same elements around it have is the template's and is left out,
+whatever its elements are called.  So are menus, adverts and the like that
+vary between pages, by the names of their elements.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,15 +26,21 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm.tables import stored
 
-# A class of the template has so many names and is on this share of the pages.
-LEAST_NAMES = 3
+# A class of the template has so many words and elements and is on so many pages.
+LEAST_TOKENS = 3
+LEAST_PAGES = 3
+# Its texts are on this share of the pages that have text in the same elements.
 LEAST_SHARE = 0.5
+# Shorter texts, such as subheadings, are repeated by the articles themselves.
+LEAST_WORDS = 3
 
 # Comments, elements whose content is no markup, declarations and tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# What numbers a page in an id or class.
+_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -45,6 +56,7 @@ _TABLE = frozenset("table caption thead tbody tfoot tr td th".split())
 _ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
 # A class on these tells of the page's layout, not of what they hold.
 _FRAME = frozenset("html body main article".split())
+_ARTICLE = frozenset(("article", "main"))
 _ASIDE_WORDS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|"
     r"header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
@@ -69,13 +81,14 @@ def elements(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", page[at:]
 
 
-def _is_aside(name: str, inside_article: bool) -> bool:
+@lru_cache(1 << 16)
+def _is_aside(name: str, inside_article: bool, by_words: bool = True) -> bool:
     tag, _, names = name.partition(" ")
     if tag in _FRAME:
         return False
     if tag == "header":
         return not inside_article
-    return tag in _ASIDE or bool(names and _ASIDE_WORDS.search(names))
+    return tag in _ASIDE or bool(by_words and names and _ASIDE_WORDS.search(names))
 
 
 def _tag(name: str) -> str:
@@ -105,39 +118,85 @@ def _close(stack: list[str], tag: str) -> None:
             return
 
 
-def slots(page: str, template: frozenset[str]) -> list[tuple[tuple[str, ...], str]]:
-    """The text of each stretch between template elements, with the template elements around it."""
+@lru_cache(1 << 16)
+def _shape(name: str) -> str:
+    """An element's name without what differs from page to page: numbers, and the classes of the frame."""
+    tag = _tag(name)
+    return "" if tag in _INLINE else f"/{tag}" if tag in _FRAME else "/" + _NUMBER.sub("", name)
+
+
+def _token(*parts: str) -> int:
+    digest = blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
+def pieces(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The text of each block, with the names of the blocks and asides around it.
+
+    Blocks start with a blank.  An aside within a line is a piece of its own.
+    An article or main element starts with an empty piece, so that it is seen
+    without text too.
+    """
     stack: list[str] = []
-    out: list[tuple[tuple[str, ...], list[str]]] = [((), [])]
+    around: tuple[str, ...] = ()
+    parts: list[str] = []
     for kind, name, text in elements(page):
-        tag = name.partition(" ")[0]
         if kind == "text":
-            out[-1][1].append(html.unescape(text))
+            parts.append(html.unescape(text))
             continue
-        if tag not in _INLINE:
-            out[-1][1].append(" ")
-        if kind == "open" and tag not in _VOID:
-            _open(stack, name)
-        elif kind == "close":
+        tag = _tag(name)
+        if tag == "br":
+            parts.append(" ")
+            continue
+        if kind == "close":
             _close(stack, tag)
-        around = tuple(name for name in stack if name in template or _is_aside(name, False))
-        if around != out[-1][0]:
-            out.append((around, []))
-    return [(around, "".join(parts)) for around, parts in out]
-
-
-def main_text(page: str, template: frozenset[str]) -> str:
-    """The article's text: white space made single, blocks joined by a blank."""
+        elif tag not in _VOID:
+            _open(stack, name)
+        now = tuple(name for name in stack if _tag(name) not in _INLINE or _is_aside(name, False))
+        if tag not in _INLINE or now != around:
+            text = "".join(parts)
+            blank = text.isspace()
+            if text and not blank:
+                yield around, text
+            if kind == "open" and tag in _ARTICLE:
+                yield now, ""
+            around, parts = now, [" "] if blank or tag not in _INLINE else []
+    text = "".join(parts)
+    if text.strip():
+        yield around, text
+
+
+def tokens(around: tuple[str, ...], text: str) -> tuple[int, int]:
+    """The tokens of a piece of text and of the elements around it."""
+    path = "".join(map(_shape, around))
+    return _token(path, " ".join(text.split())), _token(path)
+
+
+def main_text(page: str, template: frozenset[int]) -> str:
+    """The article's text: white space made single, blocks joined by a blank.
+
+    Class words make no aside of an element that holds all there is besides
+    the template.  If all of the article is in the template, the page is a
+    copy of others and keeps it.
+    """
+    found = list(pieces(page))
+    inside = [next((i for i, name in enumerate(around) if _tag(name) in _ARTICLE), len(around)) for around, _ in found]
+    fixed = [bool(template and text) and tokens(around, text)[0] in template and (
+        article == len(around) or len(text.split()) >= LEAST_WORDS) for article, (around, text) in zip(inside, found)]
+    holders = 0
+    if template:
+        holders = len(commonprefix([around for (around, _), known in zip(found, fixed) if not known and not any(
+            _is_aside(name, False, False) for name in around)]))
     kept, articles = [], []
-    for around, text in slots(page, template):
-        tags = [name.partition(" ")[0] for name in around]
-        article = next((i for i, tag in enumerate(tags) if tag in ("article", "main")), len(tags))
-        if not any(_is_aside(name, i > article) for i, name in enumerate(around)):
-            kept.append(text)
-            articles.append(article < len(tags))
+    for article, (around, _) in zip(inside, found):
+        kept.append(not any(_is_aside(name, i > article, i >= holders) for i, name in enumerate(around)))
+        articles.append(kept[-1] and article < len(around))
     if any(articles):
-        kept = [text for text, article in zip(kept, articles) if article]
-    return " ".join("".join(kept).split())
+        kept = articles
+    varying = [keep and not known for keep, known in zip(kept, fixed)]
+    if any(keep and text for keep, (_, text) in zip(varying, found)):
+        kept = varying
+    return " ".join("".join(text if keep else " " for keep, (_, text) in zip(kept, found) if text).split())
 
 
 def _host(url: str = "url"):
@@ -145,28 +204,36 @@ def _host(url: str = "url"):
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, names): the elements of each host's template."""
+    """(host, texts): the tokens of the texts in each host's template."""
 
     def count(batches):
         for batch in batches:
-            rows = [(host, page, name, n)
-                    for host, page, text in zip(*(c.to_pylist() for c in batch.columns))
-                    for name, n in Counter(
-                        name for kind, name, _ in elements(text or "") if kind == "open").items()]
-            yield pa.RecordBatch.from_pylist(
-                [{"host": h, "page": p, "name": n, "n": c} for h, p, n, c in rows],
-                pa.schema([("host", pa.string()), ("page", pa.int64()), ("name", pa.string()), ("n", pa.int64())]))
+            rows = []
+            for host, page, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found: Counter[tuple[int, int, int]] = Counter()
+                for around, piece in pieces(text or ""):
+                    if piece:
+                        token, path = tokens(around, piece)
+                        found[token, path, len(piece.split())] += 1
+                        found[path, path, 1] += 1
+                rows += [(host, page, *key, n) for key, n in found.items()]
+            columns = zip(*rows) if rows else [()] * 6
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)],
+                ["host", "page", "token", "path", "words", "n"])
 
     weight = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 40))
-    named = pages.select(_host().alias("host"), weight.alias("page"), "html").mapInArrow(
-        count, "host string, page long, name string, n long")
-    vectors = named.groupBy("host", "name").agg(
-        F.sum((F.col("n") * F.col("page")).cast("decimal(38,0)")).alias("vector"), F.count(F.lit(1)).alias("pages"))
-    total = pages.groupBy(_host().alias("host")).agg(F.count(F.lit(1)).alias("total"))
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.collect_set("name").alias("names"))
-    return (classes.where(F.size("names") >= LEAST_NAMES).join(total, "host")
-            .where(F.col("pages") >= LEAST_SHARE * F.col("total"))
-            .groupBy("host").agg(F.flatten(F.collect_list("names")).alias("names")))
+    counted = pages.select(_host().alias("host"), weight.alias("page"), "html").mapInArrow(
+        count, "host string, page long, token long, path long, words long, n long")
+    vectors = stored(counted.groupBy("host", "token", "path", "words").agg(
+        F.sum((F.col("n") * F.col("page")).cast("decimal(38,0)")).alias("vector"),
+        F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES), "tokens")
+    total = vectors.where("token = path").select("host", "path", F.col("pages").alias("total"))
+    fixed = (F.col("token") != F.col("path")) & (F.col("pages") >= LEAST_SHARE * F.col("total"))
+    return (vectors.join(total, ["host", "path"]).groupBy("host", "vector", "pages")
+            .agg(F.sum("words").alias("size"), F.collect_set(F.when(fixed, F.col("token"))).alias("texts"))
+            .where((F.col("size") >= LEAST_TOKENS) & (F.size("texts") > 0))
+            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts")))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -181,11 +248,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def read(batches):
         for batch in batches:
-            texts = [main_text(page or "", frozenset(names or ())) for page, names in zip(
-                batch["html"].to_pylist(), batch["names"].to_pylist())]
+            texts = [main_text(page or "", frozenset(fixed or ())) for page, fixed in zip(
+                batch["html"].to_pylist(), batch["texts"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     joined = pages.withColumn("host", _host()).join(found, "host", "left")
-    return joined.select("page_id", "url", "html", "names").mapInArrow(
+    return joined.select("page_id", "url", "html", "texts").mapInArrow(
         read, "page_id long, url string, text string")

@@ -27,8 +27,7 @@ def test_main_text_leaves_out_everything_else(spark):
 def test_classes_of_the_frame_do_not_drop_the_article():
     page = ('<html class="has-menu"><body class="no-sidebar"><main class="has-header">'
             '<article class="post category-social"><p>Text</p></article></main></body></html>')
-    names = frozenset(name for kind, name, _ in pages.elements(page) if kind == "open")
-    assert pages.main_text(page, names) == pages.main_text(page, frozenset()) == "Text"
+    assert pages.main_text(page, frozenset()) == "Text"
 
 
 def test_an_advert_ends_with_its_own_end_tag():
@@ -37,6 +36,21 @@ def test_an_advert_ends_with_its_own_end_tag():
     assert pages.main_text(page, frozenset()) == "Text More text"
 
 
+def test_text_that_pages_share_is_left_out_whatever_its_element(spark):
+    layouts = [
+        '<div class="c1">We like tea</div><div class="x has-sidebar"><p>Own {0}</p><p>More {0}</p></div>',
+        '<div class="c2">Open all day</div><article id="post-{0}"><p>Own {0}</p><p>More {0}</p>'
+        '<p>Join our <b>club</b></p></article>',
+        '<div class="c3">Closed today</div><main><p>Own {0}</p><p>More {0}</p></main><p>Aside {0}</p>',
+    ]
+    rows = [(i, f"https://site.example/{i}", f"<body>{layouts[i % 3].format(i)}</body>") for i in range(15)]
+    copy = "<article><p>The same text everywhere</p></article>"
+    rows += [(100 + i, "https://copies.example/", copy) for i in range(4)]
+    found = pages.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: f"Own {i} More {i}" if i < 100 else "The same text everywhere" for i, *_ in rows}
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 40)
     monkeypatch.setattr(embeddings, "BLOCK", 8)
