@@ -18,11 +18,15 @@ from stockpulse.llm.hashing import WordSlice, mix, windows, word_slices
 from stockpulse.llm.tables import row_filter
 
 LEVEL = 3
-# Up to so many bytes: lowest and highest ratio of raw to compressed size.
-BANDS = [(512, 0.0, 2.6), (2048, 1.2, 3.0), (8192, 1.35, 3.5), (32768, 1.5, 4.0), (float("inf"), 1.6, 5.0)]
+# Up to so many bytes: lowest and highest ratio of raw to compressed size.  The
+# lowest lies midway between random letters and digits, cut into words, and the
+# least compressible prose of that length.  Up to 192 bytes the two overlap.
+BANDS = [(192, 0.0, 2.6), (256, 1.14, 2.6), (384, 1.25, 2.6), (512, 1.3, 2.6),
+         (768, 1.34, 3.0), (1024, 1.42, 3.0), (1536, 1.49, 3.0), (2048, 1.56, 3.0), (4096, 1.6, 3.5),
+         (8192, 1.68, 3.5), (16384, 1.73, 4.0), (32768, 1.78, 4.0), (float("inf"), 1.78, 5.0)]
 CHUNK_BYTES = 2048
-CHUNK_BAND = (1.2, 3.5)
-# A document may have this share of chunks outside the band.
+CHUNK_BAND = (1.56, 3.5)
+# A document may have this share of its bytes in chunks outside the band.
 STRAY_CHUNKS = 1 / 3
 
 MIN_WORDS = 20
@@ -76,17 +80,24 @@ def _repeat_words(words: WordSlice) -> np.ndarray:
     return _sum_by(np.cumsum(cover[:-1]) > 0, words.first)
 
 
+def _band(size: int) -> tuple[float, float]:
+    return next((low, high) for most, low, high in BANDS if size <= most)
+
+
 def in_band(text: bytes, compress) -> tuple[float, bool]:
     """The compression ratio of a text, and whether it and its chunks are within limits."""
     if not text:
         return 0.0, False
     ratio = len(text) / len(compress(text))
-    low, high = next((low, high) for most, low, high in BANDS if len(text) <= most)
+    low, high = _band(len(text))
     if not low <= ratio <= high:
         return ratio, False
-    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    stray = sum(not CHUNK_BAND[0] <= len(c) / len(compress(c)) <= CHUNK_BAND[1] for c in chunks)
-    return ratio, stray <= STRAY_CHUNKS * len(chunks)
+    stray = 0
+    for chunk in (text[i:i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES) if len(text) > CHUNK_BYTES):
+        low, high = CHUNK_BAND if len(chunk) == CHUNK_BYTES else _band(len(chunk))
+        if not low <= len(chunk) / len(compress(chunk)) <= high:
+            stray += len(chunk)
+    return ratio, stray <= STRAY_CHUNKS * len(text)
 
 
 def judge(texts: pa.Array) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,21 @@ def test_quality_bands_reject_repeats_and_noise():
     assert not quality.in_band(noise, compress)[1]
 
 
+def test_quality_bands_reject_random_words_of_any_length():
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=quality.LEVEL).compress
+    # Random words made up for the test; they stand for encoded data in a text.
+    digits = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
+    noise = digits[np.random.default_rng(2).integers(0, 64, 20_000)]
+    noise[::9] = 0x20
+    noise, good = noise.tobytes(), prose(3, 4000).encode()
+    assert not any(quality.in_band(noise[:n], compress)[1] for n in (250, 400, 1000, 1500, 2000, 5000, 20_000))
+    assert not quality.in_band(good[:10_240] + noise[:10_240], compress)[1]
+    assert not quality.in_band(good[:2048] + noise[:1900], compress)[1]
+    assert all(quality.in_band(good[:n], compress)[1] for n in (150, 400, 1000, 2000, 2100, 5000, 20_000))
+
+
 def test_filters_keep_all_columns_and_accept_empty_tables(docs, no_docs):
     kept = quality.good_documents(docs)
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
