@@ -26,9 +26,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies; rows without a doc_id stay."""
-    kept = minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near copies; rows without a doc_id stay.
+
+    A doc_id can come with several texts, so rows are told apart by both.
+    """
+    named = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = minhash.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = named.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "_row")).alias("first")).select("first.*")
+    one_each = named.join(first, ["doc_id", "_row"], "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")
     return one_each.unionByName(docs.where(F.col("doc_id").isNull()))
 
 

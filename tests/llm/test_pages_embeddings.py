@@ -6,6 +6,7 @@ import numpy as np
 
 import corpus_pipeline
 from stockpulse.llm import embeddings, pages
+from tests.llm.conftest import prose
 
 PAGE = """<!DOCTYPE html><html><head><title>T {0}</title><script>var a="</p>";</script></head><body>
 <div class="cookie-notice">We use cookies</div><nav><ul><li><a href="/">Home</a></li></ul></nav>
@@ -83,3 +84,12 @@ def test_pipeline_stages_pass_on_documents(spark, sf001):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         assert 0.5 * before < docs.count() < before
         before = docs.count()
+
+
+def test_texts_that_share_a_doc_id_are_no_copies(spark):
+    texts = [(1, prose(21, 60)), (1, prose(22, 60)), (1, prose(21, 60)), (2, prose(22, 60)), (0, prose(23, 60)),
+             (3, prose(21, 60)), (None, prose(21, 60))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(
+        [texts[0], texts[1], texts[4], texts[6]], key=str)
