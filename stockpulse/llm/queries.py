@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import (
-    bpe, classlm, embeddings, minhash, packing, pages, quality, sharding, tokenfiles, toxicity)
+    bpe, classlm, collocations, embeddings, licenses, minhash, packing, pages, quality, sharding, tokenfiles,
+    toxicity)
 from stockpulse.llm.tables import documents
 from stockpulse.llm.tokens import UNITS_WITHOUT_BLANKS, encoded, tokenizer_file
 
@@ -84,3 +85,24 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics and the compression verdict of every document."""
     return quality.quality_report(documents(spark, folder))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence labels of every document, and where the three most common licences are named."""
+    def labels(notices):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    named = F.filter("notices", lambda n: n["phrase"].isin("mit license", "apache license", "general public license"))
+    found = licenses.scan_licenses(documents(spark, folder)).withColumn("named", named)
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.first_word").cast("long").alias("first_word"),
+        F.array_max("named.first_word").cast("long").alias("last_word"),
+        labels(F.col("named")).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)).alias("score"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur apart least."""
+    top = collocations.top_collocations(collocations.collocations(documents(spark, folder)), 2000)
+    return top.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
