@@ -14,11 +14,11 @@ import unicodedata
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockpulse.functions.periods import Periods, days_since, parse_as_of, ts_lit
+from stockpulse.functions.periods import Periods, days_since, parse_as_of, shift_days, ts_lit
 from stockpulse.functions.predicates import is_lapsed
 from stockpulse.operators.ranking import top_k
 from stockpulse.plans.sales import MONEY_SUM, revenue_invoices
@@ -178,3 +178,24 @@ def duplicate_customers(t: Tables) -> DataFrame:
               .where(F.col("group_size") >= 2))
     return named.join(groups, "normalized_name").select(
         "customer_id", "customer_name", "normalized_name", "group_id", "group_size")
+
+
+def customer_survival(t: Tables, as_of, lapse_days: int = 60) -> DataFrame:
+    """Share of customers still buying, by days since their first invoice and starting year.
+
+    The product-limit estimate: a customer without an invoice for
+    ``lapse_days`` lapsed on the day of its last one; the others may still buy
+    and count as at risk up to theirs.
+    """
+    as_of = parse_as_of(as_of)
+    lapsed = F.col("last") < ts_lit(shift_days(as_of, -lapse_days))
+    spans = (revenue_invoices(t).where(F.col("customer_id").isNotNull() & (F.col("create_date") <= ts_lit(as_of)))
+             .groupBy("customer_id").agg(F.min("create_date").alias("first"), F.max("create_date").alias("last")))
+    days = (spans.groupBy(F.year("first").alias("start_year"), F.datediff("last", "first").alias("days_active"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(lapsed).alias("lapsed_count")))
+    # One row per day of activity from here on, whatever the number of customers.
+    by_day = Window.partitionBy("start_year").orderBy("days_active")
+    at_risk = F.sum("n").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    staying = 1 - F.col("lapsed_count") / F.col("at_risk")
+    return days.withColumn("at_risk", at_risk).select(
+        "start_year", "days_active", "at_risk", "lapsed_count", F.product(staying).over(by_day).alias("survival_rate"))

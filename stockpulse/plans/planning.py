@@ -232,6 +232,19 @@ def _units_for_value() -> Column:
     return F.col("units_consumed").cast("decimal(19,4)")
 
 
+def _units_needed(units: Column, lead_time: Column, factor) -> Column:
+    """units x lead time x factor as an exact decimal; over the look-back days it is a quantity."""
+    base = (units.cast("decimal(24,4)") * lead_time.cast("decimal(10,0)")).cast("decimal(30,4)")
+    return (base * _dec(factor)).cast("decimal(30,6)")
+
+
+def recommended_reorder_point(units: str, lead_time: str, lookback_days: int = 90,
+                              safety_factor: float = 0.5) -> Column:
+    """Reorder point from the units consumed in the look-back window; halves round away from zero."""
+    needed = _units_needed(F.col(units), F.col(lead_time), 1 + Decimal(str(safety_factor)))
+    return F.round(needed / F.lit(lookback_days).cast("decimal(5,0)"), 0).cast("bigint")
+
+
 def with_reorder_point(stock: DataFrame, used: DataFrame, lookback_days: int = 90,
                        default_lead_time: int = 14, safety_factor: float = 0.5,
                        tolerance: float = 0.2) -> DataFrame:
@@ -246,9 +259,8 @@ def with_reorder_point(stock: DataFrame, used: DataFrame, lookback_days: int = 9
     lt = F.coalesce(F.col("lead_time"), F.lit(default_lead_time))
     current = F.coalesce(F.col("reorder_point"), F.lit(0)).cast("decimal(18,4)")
     lb = F.lit(lookback_days).cast("decimal(5,0)")
-    base = (units * lt.cast("decimal(10,0)")).cast("decimal(30,4)")
-    numer = (base * _dec(1 + Decimal(str(safety_factor)))).cast("decimal(30,6)")
-    safety = (base * _dec(safety_factor)).cast("decimal(30,6)")
+    numer = _units_needed(units, lt, 1 + Decimal(str(safety_factor)))
+    safety = _units_needed(units, lt, safety_factor)
     scaled_current = (current * lb).cast("decimal(30,6)")
     gap = (numer - scaled_current).cast("decimal(30,6)")
     status = (F.when((current == 0) & (units > 0), "NOT_SET")

@@ -25,6 +25,7 @@ from stockpulse.functions.divisions import (
 from stockpulse.functions.periods import Periods, days_since, month_start, parse_as_of, ts_lit
 from stockpulse.functions.predicates import is_open
 from stockpulse.functions.stock import QTY_SUM_TYPE
+from stockpulse.operators.asof import with_last_before
 from stockpulse.operators.ranking import ordered, top_k
 
 Tables = Mapping[str, DataFrame]
@@ -197,7 +198,7 @@ def counted_lines(t: Tables, invoice_filter: Column | None = None) -> DataFrame:
     if invoice_filter is not None:
         heads = heads.where(invoice_filter)
     heads = heads.select("invoice_id", "customer_id", "create_date")
-    lines = t["invoice_line"].select("invoice_line_id", "invoice_id", "item_id",
+    lines = t["invoice_line"].select("invoice_line_id", "invoice_id", "item_id", "quantity",
                                      "extended_amount")
     return (lines.join(item_classes(t, reportable_only=True), "item_id")
                  .join(heads, "invoice_id"))
@@ -260,11 +261,72 @@ def customer_class_revenue(t: Tables, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"))
 
 
+def _dated_lines(t: Tables) -> DataFrame:
+    """Counted lines of dated invoices with their division and month."""
+    return (counted_lines(t, F.col("create_date").isNotNull())
+            .withColumns({"division_name": division_name("class_code"),
+                          "month_start": month_start("create_date")}))
+
+
+def revenue_cube(t: Tables) -> DataFrame:
+    """Revenue, invoices and customers by month, division and customer, with all totals.
+
+    Flags tell the dimensions a row sums over; a NULL customer without its flag
+    stands for invoices that name none.  An invoice has one month and one
+    customer but lines in several divisions, so invoices are counted as rows,
+    once per division and once over all, before the levels are summed.
+    """
+    def levels(rows: DataFrame, keep_division: bool) -> DataFrame:
+        kept = ["division_name"] if keep_division else []
+        month, customer = F.col("month_start"), F.col("customer_id")
+        small = rows.groupBy(month, customer, *kept).agg(
+            F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("invoices"))
+        sets = [[*kept, *more] for more in ([month, customer], [month], [customer], [])]
+        return small.groupingSets(sets, month, customer, *kept).agg(
+            F.grouping(month).cast("boolean").alias("all_months"),
+            F.lit(not keep_division).alias("all_divisions"),
+            F.grouping(customer).cast("boolean").alias("all_customers"),
+            F.coalesce(F.sum("amount"), _zero()).cast(MONEY_SUM).alias("revenue"),
+            F.sum("invoices").cast("bigint").alias("invoice_count"),
+            F.count_distinct(customer).alias("customer_count"))
+
+    per_division = (_dated_lines(t).groupBy("month_start", "division_name", "customer_id", "invoice_id")
+                    .agg(F.sum("extended_amount").alias("amount")))
+    per_invoice = (per_division.groupBy("month_start", "customer_id", "invoice_id")
+                   .agg(F.sum("amount").alias("amount")))
+    return levels(per_division, True).unionByName(levels(per_invoice, False), allowMissingColumns=True).select(
+        "month_start", "division_name", "customer_id", "all_months", "all_divisions", "all_customers",
+        "revenue", "invoice_count", "customer_count")
+
+
+def monthly_gross_margin(t: Tables) -> DataFrame:
+    """Margin per month and division, each line at the cost its item had when it was invoiced.
+
+    Lines of items without a cost at that time, or with a cost of 0, count as
+    revenue but not in the margin.
+    """
+    lines = _dated_lines(t).where(F.col("extended_amount").isNotNull()).select(
+        "month_start", "division_name", "item_id", "create_date", "quantity", "extended_amount")
+    costed = with_last_before(lines, t["item_cost_history"], "item_id", "create_date", "valid_from",
+                              "cost_change_id", "cost")
+    unit = F.nullif(F.col("cost.average_cost"), F.lit(0).cast("decimal(18,4)"))
+    costed = costed.withColumn("unit_cost", unit)
+    known = F.col("unit_cost").isNotNull()
+    sums = costed.groupBy("month_start", "division_name").agg(
+        F.sum("extended_amount").cast(MONEY_SUM).alias("revenue"),
+        F.coalesce(F.sum(F.when(known, F.col("extended_amount"))), _zero()).cast(MONEY_SUM).alias("costed_revenue"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0).cast("decimal(38,8)")).alias("cost_of_sales"),
+        F.count_if(~known).alias("uncosted_lines"))
+    margin = (F.col("costed_revenue").cast("decimal(37,8)") - F.col("cost_of_sales")).cast("decimal(38,8)")
+    rate = F.when(F.col("costed_revenue") > 0, F.col("gross_margin").cast("double") / F.col("costed_revenue").cast("double"))
+    return sums.withColumn("gross_margin", margin).withColumn("margin_rate", rate).select(
+        "month_start", "division_name", "revenue", "costed_revenue", "cost_of_sales", "gross_margin",
+        "margin_rate", "uncosted_lines")
+
+
 def monthly_revenue_by_division(t: Tables) -> DataFrame:
     """Line revenue, invoices and lines per calendar month and division."""
-    lines = (counted_lines(t, F.col("create_date").isNotNull())
-             .withColumns({"division_name": division_name("class_code"),
-                           "month_start": month_start("create_date")}))
+    lines = _dated_lines(t)
     per_inv = (lines.groupBy("month_start", "division_name", "invoice_id")
                .agg(F.sum("extended_amount").alias("amount"),
                     F.count(F.lit(1)).alias("lines")))

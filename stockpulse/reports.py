@@ -18,13 +18,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.periods import parse_as_of
-from stockpulse.plans import analytics, customers, inventory, planning, quality, sales, supply
+from stockpulse.plans import activity, analytics, backtest, customers, inventory, planning, quality, sales, supply
 from stockpulse import jobs as scheduled
 from stockpulse.plans import bundles
 from stockpulse.sources import loading, sinks
 from stockpulse.session import work_dir
 from stockpulse.sources.tables import SourceTables
-from stockpulse.streaming import jobs
+from stockpulse.streaming import jobs, orders
 from stockpulse.streaming.core import run_to_end, table_source_path
 
 REPORT_AS_OF = "2025-11-14 12:00:00"
@@ -151,6 +151,10 @@ def late_transactions(spark: SparkSession, base: str) -> DataFrame:
     return planning.late_transactions(_t(spark, base))
 
 
+def reorder_point_backtest(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return backtest.reorder_point_backtest(_t(spark, base), as_of)
+
+
 # Sales ----------------------------------------------------------------------
 
 def revenue_invoices(spark: SparkSession, base: str) -> DataFrame:
@@ -225,6 +229,14 @@ def approx_distinct_items_sold(spark: SparkSession, base: str) -> DataFrame:
     return sales.approx_distinct_items_sold(_t(spark, base))
 
 
+def revenue_cube(spark: SparkSession, base: str) -> DataFrame:
+    return sales.revenue_cube(_t(spark, base))
+
+
+def monthly_gross_margin(spark: SparkSession, base: str) -> DataFrame:
+    return sales.monthly_gross_margin(_t(spark, base))
+
+
 # Customers ------------------------------------------------------------------
 
 def top_customers(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -255,6 +267,14 @@ def duplicate_customers(spark: SparkSession, base: str) -> DataFrame:
     return customers.duplicate_customers(_t(spark, base))
 
 
+def customer_survival(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return customers.customer_survival(_t(spark, base), as_of)
+
+
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return activity.user_sessions(_t(spark, base))
+
+
 # Analytics ------------------------------------------------------------------
 
 def consumption_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -329,7 +349,6 @@ def streaming_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
 def work_order_merge(spark: SparkSession, base: str) -> DataFrame:
     paths = jobs.JobPaths(work_dir(spark, "work_order_merge"))
     run_to_end(jobs.WORK_ORDER_STATE.start(spark, table_source_path(base, "work_order"), paths))
-    jobs.WORK_ORDER_STATE.compact(spark, paths)
     return jobs.read_work_order_state(spark, paths)
 
 
@@ -344,6 +363,19 @@ def transaction_ingest_dedup(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_clean_transactions(spark, paths)
 
 
+def purchase_receipt_stream(spark: SparkSession, base: str) -> DataFrame:
+    paths = jobs.JobPaths(work_dir(spark, "purchase_receipt_stream"))
+    sources = (table_source_path(base, name) for name in ("purchase_order", "purchase_receipt"))
+    run_to_end(orders.start_purchase_receipts(spark, *sources, paths))
+    return orders.purchase_progress(orders.read_purchase_state(spark, paths))
+
+
+def overdue_work_order_alerts(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    paths = jobs.JobPaths(work_dir(spark, "overdue_work_order_alerts"))
+    run_to_end(orders.WORK_ORDER_VERSIONS.start(spark, table_source_path(base, "work_order"), paths))
+    return orders.send_new_alerts(spark, paths, as_of)
+
+
 # Data quality ---------------------------------------------------------------
 
 def load_source_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -56,11 +56,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "purchase_receipt": _schema(
         ("receipt_id", T.LongType()), ("purchase_order_id", T.LongType()), ("received_at", TS),
         ("quantity_received", MONEY)),
+    "item_cost_history": _schema(
+        ("cost_change_id", T.LongType()), ("item_id", T.LongType()), ("valid_from", TS),
+        ("average_cost", MONEY)),
+    "events": _schema(
+        ("event_id", T.LongType()), ("ts", TS), ("user_id", T.LongType()), ("event_type", T.StringType()),
+        ("value", T.DoubleType()), ("props", T.StringType())),
 }
 
-# Purchasing is extracted apart from the ten tables of the daily load.
-PURCHASE_TABLES = ("purchase_order", "purchase_receipt")
-TABLE_NAMES: tuple[str, ...] = tuple(n for n in SCHEMAS if n not in PURCHASE_TABLES)
+# These are extracted apart from the ten tables of the daily load.
+EXTRA_TABLES = ("purchase_order", "purchase_receipt", "item_cost_history", "events")
+TABLE_NAMES: tuple[str, ...] = tuple(n for n in SCHEMAS if n not in EXTRA_TABLES)
 
 # Tables whose first column is a unique key.  The movement and work-order
 # extracts repeat rows: equal transaction_id, or equal (work_order_id,

@@ -1,26 +1,20 @@
 """Building blocks of the streaming jobs: sources, replay de-duplication,
-an exactly-once changelog sink and a helper that runs a query to its end.
+keyed results and a helper that runs a query to its end.
 
 Sources are Parquet folders (or a glob) read with the table's declared
 schema; every new file is a new arrival.  Progress (which files were read)
 and operator state (aggregates, remembered ids) live in the query's
 checkpoint folder, so a stopped job restarts where it left off.
 
-The changelog sink writes each micro-batch to a folder of its own,
-``data/batch_id=N/attempt=<uuid>``, and only then appends a commit record
-``(batch_id, attempt)`` to ``_commits``.  A batch that is re-executed after a
-failure writes a new attempt; readers use exactly one committed attempt per
-batch, so no batch is lost or counted twice and nothing is ever deleted.
-After every ``COMPACT_EVERY`` batches the sink writes the latest row per key
-as a snapshot covering every batch committed so far; readers start from the
-newest snapshot and open only later batches, so reading does not grow with the
-age of the stream.
+Results are keyed rows: each micro-batch is written to its own folder,
+``batch_id=N``.  A batch that runs again after a failure overwrites what it
+had written, so no batch counts twice.  The current result is the row of the
+newest batch for each key.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stockpulse.sources.commits import append_commit
 from stockpulse.sources.files import glob
 from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import conform
 
-# Every so many batches the sink writes a snapshot of the latest rows.
-COMPACT_EVERY = 100
-
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("snapshot", T.StringType()),
-    T.StructField("through_batch", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
+# Every file counts, whatever its date; the source remembers the names of all it has read.
+MAX_FILE_AGE = "36500d"
+ARRIVED = "_arrived_at"
 
 
 def table_source_path(base: str, name: str) -> str:
@@ -61,140 +43,72 @@ def table_source_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}[.]parquet")
 
 
+def watermark(spark: SparkSession, checkpoint: str | None) -> int:
+    """How far the event time of the query behind ``checkpoint`` has come, in milliseconds."""
+    logs = [log for log in ("offsets", "commits") if checkpoint and glob(spark, os.path.join(checkpoint, log, "[0-9]*"))]
+    if not logs:
+        return 0
+    lines = spark.read.text([os.path.join(checkpoint, log) for log in logs])
+    found = F.regexp_extract("value", r'atchWatermarkMs":(\d+)', 1)
+    return lines.agg(F.max(F.when(found != "", found).cast("long"))).first()[0] or 0
+
+
 def table_stream(spark: SparkSession, path: str, table: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``path`` as an unbounded stream of rows of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+                 max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Read ``path`` as an unbounded stream of rows of ``table``.
+
+    Rows carry the time they arrived: when their file was written, but no
+    earlier than what the query behind ``checkpoint`` already treats as past.
+    So a file that keeps an old date counts like any other.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(path), table)
+    # Watermarks start at 1970-01-01, the date of files whose time was not kept.
+    floor = F.timestamp_millis(F.lit(max(watermark(spark, checkpoint) + 1, 86_400_000)))
+    rows = reader.parquet(path)
+    arrived = F.greatest("_metadata.file_modification_time", floor)
+    return conform(rows, table).withColumn(ARRIVED, arrived)
 
 
 def drop_replays(df: DataFrame, keys: Sequence[str], replay_delay: str = "8 days") -> DataFrame:
     """Drop rows whose ``keys`` were already seen, remembering each key for
     at least ``replay_delay`` after it arrived.
 
-    A row arrives when its file is written, whenever the stream gets to read
-    it: after a long stop, the backlog ages the remembered keys by its own
-    dates.  No date in the data matters, so only true repeats are dropped,
-    however the rows are ordered.  Files are read oldest first, and the source
-    takes new files up to its ``maxFileAge`` (7 days) older than the newest
-    one read; keep ``replay_delay`` above that, and no row is ever too late.
+    Keys age with the files' times, not with the clock: after a long stop the
+    backlog is handled as if it had been read on time.  No date in the data
+    matters, so only true repeats are dropped, however the rows are ordered.
     On a batch DataFrame this is a plain ``dropDuplicates``, so a job's
     transform runs unchanged in batch.
     """
     if not df.isStreaming:
         return df.dropDuplicates(list(keys))
-    # Watermarks start at 1970-01-01, the date of files whose time was not kept.
-    arrived = F.greatest("_metadata.file_modification_time", F.lit("1970-01-02").cast("timestamp"))
-    return (df.withColumn("_arrived_at", arrived)
-              .withWatermark("_arrived_at", replay_delay)
-              .dropDuplicatesWithinWatermark(list(keys))
-              .drop("_arrived_at"))
+    return df.withWatermark(ARRIVED, replay_delay).dropDuplicatesWithinWatermark(list(keys)).drop(ARRIVED)
 
 
-class ChangelogSink:
-    """Exactly-once micro-batch sink of keyed rows.
+def latest_rows(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row written by the newest batch under ``folder``."""
+    if not glob(spark, os.path.join(folder, "batch_id=*")):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(folder)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, "_v.*").select(*schema.fieldNames())
 
-    Use ``write`` as the ``foreachBatch`` function.  ``read`` returns, per
-    key, the row of the newest batch.
-    """
 
-    def __init__(self, root: str, schema: T.StructType, keys: Sequence[str]):
-        self.root = root
-        self.schema = schema
-        self.keys = list(keys)
-        self.row_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(
-            self._path("data", f"batch_id={batch_id}", f"attempt={attempt}"))
-        append_commit(batch.sparkSession, self._path("_commits", f"group={batch_id // COMPACT_EVERY}"),
-                      COMMIT_SCHEMA, int(batch_id), attempt)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            self.compact(batch.sparkSession)
-
-    def _snapshot(self, spark: SparkSession) -> tuple[str | None, int]:
-        """The newest snapshot and the last batch it covers; (None, -1) without one."""
-        if not glob(spark, self._path("_snapshots")):
-            return None, -1
-        row = (spark.read.schema(SNAPSHOT_SCHEMA).json(self._path("_snapshots"))
-               .agg(F.max_by(F.struct("snapshot", "through_batch"), "committed_at").alias("s")).first())
-        return (row.s.snapshot, row.s.through_batch) if row.s else (None, -1)
-
-    def _committed(self, spark: SparkSession, after: int) -> list[tuple[int, str]]:
-        """The latest committed attempt of each batch later than ``after``.
-
-        Snapshots keep these to about ``COMPACT_EVERY`` batches.
-        """
-        groups = [g for g in glob(spark, self._path("_commits", "group=*"))
-                  if int(g.rsplit("=", 1)[1]) >= (after + 1) // COMPACT_EVERY]
-        if not groups:
-            return []
-        return [tuple(r) for r in spark.read.schema(COMMIT_SCHEMA).json(groups)
-                .where(F.col("batch_id") > after).groupBy("batch_id")
-                .agg(F.max_by("attempt", "committed_at")).collect()]
-
-    def _latest(self, spark: SparkSession) -> tuple[DataFrame, int]:
-        """Per key the newest row with its ``batch_id``, and the last batch read.
-
-        Opens the newest snapshot and the batches after it, nothing older.
-        """
-        snapshot, through = self._snapshot(spark)
-        batches = self._committed(spark, through)
-        rows = spark.createDataFrame([], self.row_schema)
-        if snapshot:
-            rows = spark.read.schema(self.row_schema).parquet(
-                self._path("snapshots", f"snapshot={snapshot}"))
-        if batches:
-            stored = T.StructType([*self.row_schema.fields, T.StructField("attempt", T.StringType())])
-            fresh = (spark.read.schema(stored)
-                     .option("basePath", self._path("data"))
-                     .parquet(*[self._path("data", f"batch_id={b}", f"attempt={a}") for b, a in batches]))
-            rows = rows.unionByName(fresh.drop("attempt"))
-        values = [c for c in self.row_schema.fieldNames() if c not in self.keys]
-        packed = F.max_by(F.struct(*values), "batch_id").alias("_v")
-        latest = rows.groupBy(*self.keys).agg(packed).select(*self.keys, "_v.*")
-        return latest.select(*self.row_schema.fieldNames()), max([through, *[b for b, _ in batches]])
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Per key, the row written by the newest committed batch."""
-        return self._latest(spark)[0].drop("batch_id")
-
-    def compact(self, spark: SparkSession) -> str | None:
-        """Write the latest row per key as a new snapshot.
-
-        The snapshot is published by a record naming it and the last batch it
-        covers; nothing is removed.  Returns the snapshot id, or None when no
-        batch was committed yet.
-        """
-        latest, through = self._latest(spark)
-        if through < 0:
-            return None
-        snapshot = uuid.uuid4().hex
-        latest.write.mode("errorifexists").parquet(self._path("snapshots", f"snapshot={snapshot}"))
-        append_commit(spark, self._path("_snapshots"), SNAPSHOT_SCHEMA, snapshot, int(through))
-        return snapshot
-
-
-def run_changelog(result: DataFrame, output_mode: str, sink: ChangelogSink, checkpoint: str,
-                  available_now: bool = True, query_name: str | None = None,
-                  interval: str | None = None) -> StreamingQuery:
-    """Start ``result`` into ``sink``.
+def start_keyed(result: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
+                interval: str | None = None) -> StreamingQuery:
+    """Start ``result``, writing the changed rows of each micro-batch under ``folder``.
 
     With ``available_now`` the query reads everything present at start and
     stops; otherwise it runs until stopped, one micro-batch per ``interval``
     (for example ``"1 minute"``) or back to back when no interval is given.
     """
-    writer = (result.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(sink.write))
-    if query_name:
-        writer = writer.queryName(query_name)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+
+    writer = (result.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif interval:
@@ -203,7 +117,19 @@ def run_changelog(result: DataFrame, output_mode: str, sink: ChangelogSink, chec
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now query and raise its error, if any."""
-    query.awaitTermination()
+    """Wait for ``query`` to end and raise its error, if any.
+
+    Rows that arrive with an older date than the query remembers, while it
+    runs, can't be told from repeats.  They stop it with an error instead of
+    being lost unseen.
+    """
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(30)
+        late = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+        if late:
+            query.stop()
+            raise RuntimeError(f"{late} rows came in files dated before what the stream remembers; "
+                               "copy these files in again and restart")
     if query.exception() is not None:
         raise query.exception()

@@ -30,8 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockpulse.functions.stock import QTY_SUM_TYPE
 from stockpulse.sources.schemas import SCHEMAS
-from stockpulse.streaming.core import (
-    ChangelogSink, drop_replays, run_changelog, table_stream)
+from stockpulse.streaming.core import drop_replays, latest_rows, start_keyed, table_stream
 
 REPLAY_DELAY = "8 days"
 
@@ -152,7 +151,7 @@ def clean_transactions(tx: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Job:
-    """A keyed streaming aggregate published through a changelog sink."""
+    """A keyed streaming aggregate whose changed rows are written batch by batch."""
 
     table: str
     transform: object
@@ -166,21 +165,15 @@ class Job:
     def start(self, spark: SparkSession, source: str, paths: JobPaths,
               available_now: bool = True, max_files: int | None = None,
               interval: str | None = None) -> StreamingQuery:
-        stream = self.transform(table_stream(spark, source, self.table, max_files))
-        sink = ChangelogSink(paths.output, stream.schema, self.keys)
-        return run_changelog(stream, "update", sink, paths.checkpoint, available_now,
-                             interval=interval)
+        stream = self.transform(table_stream(spark, source, self.table, max_files, paths.checkpoint))
+        return start_keyed(stream, paths.output, paths.checkpoint, available_now, interval)
 
     def read(self, spark: SparkSession, paths: JobPaths) -> DataFrame:
         """The current result: per key, the newest published row, passed
         through ``finish`` when the job has one."""
-        rows = ChangelogSink(paths.output, self.schema(spark), self.keys).read(spark)
+        rows = latest_rows(spark, paths.output, self.schema(spark), self.keys)
         return self.finish(rows) if self.finish is not None else rows
 
-    def compact(self, spark: SparkSession, paths: JobPaths) -> str | None:
-        """Store the current rows, one per key, as the table that later reads start from."""
-        return ChangelogSink(paths.output, self.schema(spark), self.keys).compact(spark)
-
     def batch(self, df: DataFrame) -> DataFrame:
         """The same result computed in batch from the whole table."""
         out = self.transform(df)
@@ -207,7 +200,7 @@ def start_transaction_ingest(spark: SparkSession, source: str, paths: JobPaths,
                              max_files: int | None = None) -> StreamingQuery:
     """Append first deliveries to a Parquet table (the file sink's commit log
     makes each batch visible exactly once)."""
-    clean = clean_transactions(table_stream(spark, source, "inventory_transaction", max_files))
+    clean = clean_transactions(table_stream(spark, source, "inventory_transaction", max_files, paths.checkpoint))
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import load_table
-from stockpulse.streaming import core, jobs
+from stockpulse.streaming import jobs, orders
 from stockpulse.streaming.core import run_to_end
 from tests.oracle import compare
 
@@ -107,6 +107,15 @@ def test_clean_movements_keep_first_deliveries(spark, odd, arrivals):
     assert _rows(clean) == _rows(want)
 
 
+def land(spark, landing, name, ids, day):
+    """Movements of one unit in a file dated ``day`` days from now."""
+    target = os.path.join(landing, name)
+    rows = [(i, 1, "ISSUE", Decimal(-1), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)) for i in ids]
+    spark.createDataFrame(rows, SCHEMAS["inventory_transaction"]).coalesce(1).write.parquet(target)
+    for file in os.listdir(target):
+        os.utime(os.path.join(target, file), (time.time() + day * 86400,) * 2)
+
+
 class _FakeRel:
     """Expose a Spark DataFrame through the DuckDB result interface."""
 
@@ -129,48 +138,21 @@ def test_daily_revenue_stream_equals_batch(spark, odd):
     assert _rows(streamed) == _rows(jobs.DAILY_REVENUE.batch(inv).select(*streamed.columns))
 
 
-def test_compaction_keeps_the_result(spark, odd, arrivals):
-    job = jobs.DAILY_ITEM_MOVEMENTS
-    run = tempfile.mkdtemp(prefix="run-")
-    paths = jobs.JobPaths(os.path.join(run, "job"))
-    landing = os.path.join(run, "landing")
-    source = os.path.join(landing, "a*")
-    _land(spark, arrivals, landing, [0, 1])
-    run_to_end(job.start(spark, source, paths, max_files=1))
-    assert job.compact(spark, paths) is not None
-    _land(spark, arrivals, landing, [2, 3, 4])
-    run_to_end(job.start(spark, source, paths, max_files=1))
-    streamed = job.read(spark, paths)
-    batch = job.batch(load_table(spark, odd, "inventory_transaction"))
-    assert _rows(streamed) == _rows(batch.select(*streamed.columns))
-    # Compacting again changes nothing either.
-    job.compact(spark, paths)
-    assert _rows(job.read(spark, paths)) == _rows(streamed)
-
-
 def test_repeats_after_a_long_stop_count_once(spark):
     """Twenty days without the stream, then a backlog read file by file in
     which every file repeats movements of the one a week before."""
     run = tempfile.mkdtemp(prefix="run-")
     landing, paths = os.path.join(run, "landing"), jobs.JobPaths(os.path.join(run, "job"))
-    now = time.time()
-
-    def land(day, ids):
-        target = os.path.join(landing, f"d{day:02d}")
-        rows = [(i, 1, "ISSUE", Decimal(-1), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)) for i in ids]
-        spark.createDataFrame(rows, SCHEMAS["inventory_transaction"]).coalesce(1).write.parquet(target)
-        for name in os.listdir(target):
-            os.utime(os.path.join(target, name), (now + day * 86400,) * 2)
 
     def totals():
         source = os.path.join(landing, "d*")
         run_to_end(jobs.STOCK_BALANCE.start(spark, source, paths, max_files=1))
         return [(r.movement_count, r.net_quantity) for r in jobs.STOCK_BALANCE.read(spark, paths).collect()]
 
-    land(-27, range(10))
+    land(spark, landing, "d0", range(10), -27)
     assert totals() == [(10, -10)]
     for week, day in enumerate([-20, -13, -6], start=1):
-        land(day, range(week * 10 - 10, week * 10 + 10))
+        land(spark, landing, f"d{week}", range(week * 10 - 10, week * 10 + 10), day)
     assert totals() == [(40, -40)]
 
 
@@ -186,14 +168,72 @@ def test_files_without_a_date_are_read(spark, odd):
     assert jobs.read_clean_transactions(spark, paths).count() == want
 
 
-def test_sink_compacts_by_itself_and_reads_only_later_batches(spark, monkeypatch):
-    monkeypatch.setattr(core, "COMPACT_EVERY", 3)
-    root = tempfile.mkdtemp(prefix="run-")
-    sink = core.ChangelogSink(root, spark.createDataFrame([], "k int, v int").schema, ["k"])
-    for batch in range(8):
-        sink.write(spark.createDataFrame([(batch % 2, batch), (9, batch)], "k int, v int"), batch)
-    sink.write(spark.createDataFrame([(1, 7), (9, 7)], "k int, v int"), 7)  # the batch runs again
-    state = sink.read(spark)
-    assert sorted(map(tuple, state.collect())) == [(0, 6), (1, 7), (9, 7)]
-    opened = {part for f in state.inputFiles() for part in f.split("/") if part.startswith("batch_id")}
-    assert opened == {"batch_id=6", "batch_id=7"}
+def test_a_batch_that_runs_again_counts_once(spark):
+    """The stop comes after the last batch was written but before it was noted as done."""
+    run = tempfile.mkdtemp(prefix="run-")
+    landing, paths = os.path.join(run, "landing"), jobs.JobPaths(os.path.join(run, "job"))
+    land(spark, landing, "a", range(10), -2)
+    run_to_end(jobs.STOCK_BALANCE.start(spark, os.path.join(landing, "*"), paths, max_files=1))
+    land(spark, landing, "b", range(5, 25), -1)
+    run_to_end(jobs.STOCK_BALANCE.start(spark, os.path.join(landing, "*"), paths, max_files=1))
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(paths.checkpoint, "commits", name))
+    run_to_end(jobs.STOCK_BALANCE.start(spark, os.path.join(landing, "*"), paths, max_files=1))
+    assert [r.movement_count for r in jobs.STOCK_BALANCE.read(spark, paths).collect()] == [25]
+
+
+def test_files_with_an_old_date_count(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    landing, paths = os.path.join(run, "landing"), jobs.JobPaths(os.path.join(run, "job"))
+    for name, ids, day in [("a", range(10), 0), ("b", range(10, 20), -10), ("c", range(15, 25), -400)]:
+        land(spark, landing, name, ids, day)
+        run_to_end(jobs.start_transaction_ingest(spark, os.path.join(landing, "*"), paths))
+    assert jobs.read_clean_transactions(spark, paths).count() == 25
+
+
+@pytest.mark.parametrize("first", [["purchase_order"], ["purchase_receipt"]])
+def test_receipts_meet_their_orders_whichever_comes_first(spark, odd, first):
+    """One table lands whole, the stream stops, then the other lands and some files repeat."""
+    run = tempfile.mkdtemp(prefix="run-")
+    paths = jobs.JobPaths(os.path.join(run, "job"))
+    tables = {n: load_table(spark, odd, n) for n in ("purchase_order", "purchase_receipt")}
+    folders = {n: os.path.join(run, n) for n in tables}
+
+    def read(names):
+        for name in names:
+            tables[name].repartition(2).write.mode("append").parquet(folders[name])
+        run_to_end(orders.start_purchase_receipts(spark, *folders.values(), paths, max_files=1))
+
+    for folder in folders.values():
+        os.makedirs(folder)
+    read(first)
+    read([n for n in tables if n not in first])
+    read(["purchase_receipt"])
+    streamed, whole = orders.read_purchase_state(spark, paths), orders.purchase_state(*tables.values())
+    for view in (orders.purchase_progress, orders.unmatched_receipts):
+        assert _rows(view(streamed)) == _rows(view(whole).select(*view(streamed).columns))
+    assert orders.unmatched_receipts(whole).count() > 0
+
+
+def test_each_overdue_order_gives_one_alert(spark):
+    """An alert needs no new row, is not repeated, and outlives the order's closing."""
+    run = tempfile.mkdtemp(prefix="run-")
+    landing, paths = os.path.join(run, "landing"), jobs.JobPaths(os.path.join(run, "job"))
+
+    def day(n):
+        return dt.datetime(2025, 3, n)
+
+    def arrive(name, *versions):
+        rows = [(i, 7, status, Decimal(i), due, changed) for i, status, due, changed in versions]
+        spark.createDataFrame(rows, SCHEMAS["work_order"]).coalesce(1).write.parquet(os.path.join(landing, name))
+        run_to_end(orders.WORK_ORDER_VERSIONS.start(spark, os.path.join(landing, "*"), paths))
+
+    def alerts(as_of):
+        return sorted((r.work_order_id, r.overdue_since) for r in orders.send_new_alerts(spark, paths, as_of).collect())
+
+    arrive("a", (1, 2, day(10), day(1)), (2, 2, day(20), day(1)), (3, 2, None, day(1)), (4, 1, day(2), day(1)))
+    assert alerts(day(9)) == []
+    assert alerts(day(12)) == [(1, day(10))]
+    arrive("b", (1, 3, day(10), day(13)), (2, 2, day(25), day(15)), (4, 2, day(2), day(14)), (1, 2, day(10), day(1)))
+    assert alerts(day(21)) == [(1, day(10)), (4, day(14))]
+    assert alerts(day(26)) == alerts(day(26)) == [(1, day(10)), (2, day(25)), (4, day(14))]
