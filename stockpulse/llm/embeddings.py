@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,14 +49,28 @@ def spherical_kmeans(rows: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
-def _cells(centres: np.ndarray, reach: float):
+def _fitted(sample: pa.Table, largest: dict[int, int]) -> dict[int, np.ndarray]:
+    """Centres for the vectors of each length, from a sample of all."""
+    lengths = pc.list_value_length(sample["embedding"]).to_numpy()
+    return {n: spherical_kmeans(_vectors(sample["embedding"].filter(pa.array(lengths == n)).combine_chunks()),
+                                min(MAX_CELLS, -(-largest[n] // CELL_ROWS)))
+            for n in np.unique(lengths).tolist()}
+
+
+def _cells(centres_of: dict[int, np.ndarray], reach: float):
     """A row for each cell that a vector has to be compared in."""
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    apart_of = {n: np.linalg.norm(c[:, None] - c[None], axis=2) for n, c in centres_of.items()}
 
-    def run(batches):
+    def of_one_length(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
+            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+            for n in np.unique(lengths).tolist():
+                yield n, batch.filter(pa.array(lengths == n))
+
+    def run(batches):
+        for n, batch in of_one_length(batches):
+            # A length that the sample missed is rare and has one cell.
+            centres, apart = centres_of.get(n, np.eye(1, n)), apart_of.get(n, np.zeros((1, 1)))
             near = _vectors(batch["embedding"]) @ centres.T
             home = near.argmax(1)
             margin = near.max(1, keepdims=True) - near
@@ -112,12 +127,11 @@ def _linked(cosine: float):
 def near_duplicates(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
-    ``vectors`` has vec_id, embedding and label; only equal labels are
-    compared.  ``n_links`` counts the other rows with a cosine of at least
+    ``vectors`` has vec_id, embedding and label; only vectors of equal label
+    and length are compared.  ``n_links`` counts the other rows with a cosine of at least
     ``cosine``, ``component_id`` is the smallest vec_id reachable over links
     and ``kept`` marks the row that has it.  Vectors that are NULL, empty, zero
-    or have NULL or non-finite components link with nothing, nor do those of
-    another length than most.  Equal vectors are compared once, whatever their
+    or have NULL or non-finite components link with nothing.  Equal vectors are compared once, whatever their
     number.  Rows without a vec_id count as links and are always kept.
     """
     vectors = vectors.select("vec_id", "embedding", "label")
@@ -126,26 +140,24 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
              "and exists(embedding, x -> x <> 0)")
     node = F.when(F.expr(sound), F.xxhash64("label", "embedding"))
     rows = stored(vectors.withColumn("node", node), "vectors")
-    length = rows.where("node is not null").groupBy(F.size("embedding").alias("n")).count()
-    common = length.orderBy(F.desc("count"), "n").first()
-    if common is None:
+    # Vectors are told apart by label and length together.
+    kind = F.shiftleft(F.col("label").cast("long"), 32) + F.size("embedding")
+    distinct = stored(rows.where("node is not null").groupBy("node", kind.alias("label"), "embedding")
+                      .agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("vec_id")), "distinct")
+    of_label = distinct.groupBy("label", F.size("embedding").alias("n")).count()
+    sizes = of_label.groupBy("n").agg(F.sum("count").alias("total"), F.max("count").alias("largest")).collect()
+    if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                            F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    distinct = stored(rows.where("node is not null").where(F.size("embedding") == common["n"])
-                      .groupBy("node", "label", "embedding")
-                      .agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("vec_id")), "distinct")
 
-    of_label = distinct.groupBy("label").count()
-    total, largest = of_label.agg(F.sum("count"), F.max("count")).first()
-    share = int(min(1.0, FIT_ROWS / total) * (1 << 20))
+    share = int(min(1.0, FIT_ROWS / sum(s.total for s in sizes)) * (1 << 20))
     sample = distinct.where(F.pmod("node", F.lit(1 << 20)) < share).select("node", "embedding").toArrow()
     sample = (sample if sample.num_rows else distinct.limit(1).select("node", "embedding").toArrow()).sort_by("node")
-    centres = spherical_kmeans(_vectors(sample["embedding"].combine_chunks()),
-                               min(MAX_CELLS, -(-largest // CELL_ROWS)))
+    centres = _fitted(sample, {s.n: s.largest for s in sizes})
     reach = float(np.sqrt(2 - 2 * cosine))
 
     placed = stored(distinct.select("node", "label", "embedding").mapInArrow(
-        _cells(centres, reach), "node long, label int, cell long, home boolean"), "cells")
+        _cells(centres, reach), "node long, label long, cell long, home boolean"), "cells")
     # A cell's own vectors meet each other and its visitors; visitors never meet each other.
     sizes = placed.groupBy("label", "cell").agg(
         F.ceil(F.count_if("home") / BLOCK).alias("own"),
