@@ -29,8 +29,9 @@ from stockpulse.llm.tables import stored
 # A class of the template has so many words and elements and is on so many pages.
 LEAST_TOKENS = 3
 LEAST_PAGES = 3
-# Its texts are on this share of the pages that have text in the same elements.
-LEAST_SHARE = 0.5
+# Its texts are on this share of the pages that have text in the same elements.  What fewer pages
+# share is an article in several versions.
+LEAST_SHARE = 0.9
 # Shorter texts, such as subheadings, are repeated by the articles themselves.
 LEAST_WORDS = 3
 
@@ -176,13 +177,17 @@ def main_text(page: str, template: frozenset[int]) -> str:
     """The article's text: white space made single, blocks joined by a blank.
 
     Class words make no aside of an element that holds all there is besides
-    the template.  If all of the article is in the template, the page is a
-    copy of others and keeps it.
+    the template.  If the greater part of an article is in the template, the
+    page is a version of others and keeps it.
     """
     found = list(pieces(page))
     inside = [next((i for i, name in enumerate(around) if _tag(name) in _ARTICLE), len(around)) for around, _ in found]
     fixed = [bool(template and text) and tokens(around, text)[0] in template and (
         article == len(around) or len(text.split()) >= LEAST_WORDS) for article, (around, text) in zip(inside, found)]
+    known_words, own_words = (sum(len(text.split()) for article, (around, text), known in zip(inside, found, fixed)
+                                  if article < len(around) and known is kind) for kind in (True, False))
+    if known_words > own_words:
+        fixed = [known and article == len(around) for article, (around, _), known in zip(inside, found, fixed)]
     holders = 0
     if template:
         holders = len(commonprefix([around for (around, _), known in zip(found, fixed) if not known and not any(

@@ -52,6 +52,23 @@ def test_text_that_pages_share_is_left_out_whatever_its_element(spark):
         i: f"Own {i} More {i}" if i < 100 else "The same text everywhere" for i, *_ in rows}
 
 
+def test_versions_of_an_article_keep_what_they_share(spark):
+    shared = [f"Paragraph {w} of the common story" for w in ("one", "two", "three", "four")]
+
+    def page(i, paragraphs):
+        body = "".join(f"<p>{p}</p>" for p in [f"Title {i}", *paragraphs, f"Last line {i}"])
+        return f"<body><div class='top'>Our fine site</div><article>{body}</article></body>", " ".join(
+            [f"Title {i}", *paragraphs, f"Last line {i}"])
+
+    pages_of = {"a": [page(i, shared if i < 4 else [f"Story {i} {k}" for k in range(4)]) for i in range(7)],
+                "b": [page(i, shared) for i in range(4)]}
+    rows = [(f"https://{host}.example/{i}", html, text) for host, found in pages_of.items()
+            for i, (html, text) in enumerate(found)]
+    table = spark.createDataFrame([(n, url, html) for n, (url, html, _) in enumerate(rows)],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in pages.page_texts(table).collect()} == {n: r[2] for n, r in enumerate(rows)}
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 40)
     monkeypatch.setattr(embeddings, "BLOCK", 8)
@@ -61,8 +78,9 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     rows += [(1000 + i, rows[3][1], 1) for i in range(20)]
     odd = [(2000, None, 1), (2001, [0.0] * 6, 1), (2002, [float("nan")] * 6, 1), (2003, rows[3][1], None),
            (2004, [None] * 6, 1), (2005, [], 1)]
+    short = [(3001, [1.0, 2.0], 1), (3002, [2.0, 4.0], 1), (3003, [2.0, -4.0], 1), (3004, [1.0, 2.0], 0)]
     found = {r.vec_id: r for r in embeddings.near_duplicates(
-        spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")).collect()}
+        spark.createDataFrame(rows + odd + short, "vec_id long, embedding array<float>, label int")).collect()}
     unit = np.array([r[1] for r in rows], float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     label = np.array([r[2] for r in rows])
@@ -74,6 +92,9 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert [found[r[0]].n_links for r in rows] == linked.sum(1).tolist()
     assert [found[r[0]].component_id for r in rows] == lowest.tolist()
     assert all((found[r[0]].n_links, found[r[0]].component_id, found[r[0]].kept) == (0, r[0], True) for r in odd)
+    # Vectors of another length link among themselves.
+    assert [(found[i].n_links, found[i].component_id) for i in (3001, 3002, 3003, 3004)] == [
+        (1, 3001), (1, 3001), (0, 3003), (0, 3004)]
 
 
 def test_pipeline_stages_pass_on_documents(spark, sf001):
