@@ -77,10 +77,12 @@ def number_within(df: DataFrame, group: Sequence[str], identity: Sequence[Column
     Rows of a group are dealt by a hash of ``identity`` into buckets of about
     ``rows_per_bucket`` rows.  Buckets are numbered on their own and start
     where the buckets before them end.  ``df`` is read more than once and must
-    be stable (a stored table); columns of ``group`` are not NULL.
+    be stable (a stored table); columns of ``group`` are not NULL and have few
+    distinct values (lengths or shards), whose sizes every task gets.
     """
     sizes = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / rows_per_bucket).alias("_buckets"))
-    dealt = df.join(sizes, list(group)).withColumn(
+    # With a shuffled join, a whole group would land in the task that numbers its buckets.
+    dealt = df.join(F.broadcast(sizes), list(group)).withColumn(
         "_bucket", F.pmod(F.xxhash64(*identity), F.col("_buckets")))
     keys = [*group, "_bucket"]
     before = (Window.partitionBy(*group).orderBy("_bucket")
