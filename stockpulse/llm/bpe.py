@@ -21,13 +21,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from stockpulse.llm.tokens import UnitEncoder, per_worker, text_groups
+from stockpulse.llm.tokens import UNITS_WITH_BLANKS, UnitEncoder, encoded_batches, per_worker
 
 # The split pattern that belongs to the rank files: contractions, then letters,
 # digits or other signs with the blank before them, then white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # When so many transitions or pairs are known, the transducer starts anew.
-KEPT = 250_000
+KEPT = 1_000_000
 DECODED_TOKENS = 1 << 16
 
 
@@ -67,6 +67,8 @@ class Transducer:
             for byte in token:
                 node = self._next.setdefault(node << 8 | byte, len(self._next) + 1)
             self._token[node] = rank
+        # No token goes on from these places, so a guess that stays in its token ends here.
+        self._leaves = frozenset(self._next.values()) - {place >> 8 for place in self._next}
         self._pasts: dict[int, tuple[bool, list[float], list[bytes], list[bytes]]] = {}
         self._forget()
 
@@ -75,7 +77,7 @@ class Transducer:
         self._states = [((-1, 0, ()),)]
         self._numbers = {self._states[0]: 0}
         self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
 
     def _past(self, token: int) -> tuple[bool, list[float], list[bytes], list[bytes]]:
         """How a token is merged: whether it comes out whole, the ranks, and its first and last parts."""
@@ -109,25 +111,31 @@ class Transducer:
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and what is emitted on the way, worked out on first use."""
-        guesses = []
+        guesses, follow, tokens, pairs = [], self._next, self._token, self._pairs
         for left, node, waiting in self._states[state]:
-            node = self._next.get(node << 8 | byte)
+            node = follow.get(node << 8 | byte)
             if node is None:
                 continue
-            guesses.append((left, node, waiting))
-            token = self._token.get(node)
+            if node not in self._leaves:
+                guesses.append((left, node, waiting))
+            token = tokens.get(node)
             if token is None:
                 continue
-            agree = self._pairs.get((left, token))
+            pair = left << 32 | token
+            agree = pairs.get(pair)
             if agree is None:
-                agree = self._pairs[left, token] = self._agree(left, token)
+                agree = pairs[pair] = self._agree(left, token)
             if agree:
                 guesses.append((token, 0, (*waiting, token)))
-        shared = 0
-        while all(len(g[2]) > shared and g[2][shared] == guesses[0][2][shared] for g in guesses):
-            shared += 1
-        emitted = guesses[0][2][:shared]
-        key = tuple((left, node, waiting[shared:]) for left, node, waiting in guesses)
+        emitted = ()
+        if guesses[0][2]:
+            shared, first = 0, guesses[0][2]
+            while all(len(g[2]) > shared and g[2][shared] == first[shared] for g in guesses):
+                shared += 1
+            if shared:
+                emitted = first[:shared]
+                guesses = [(left, node, waiting[shared:]) for left, node, waiting in guesses]
+        key = tuple(guesses)
         number = self._numbers.setdefault(key, len(self._states))
         if number == len(self._states):
             self._states.append(key)
@@ -160,8 +168,6 @@ class Encoder:
             return [[i for piece in split.findall(unit) for i in transducer.encode(piece.encode())]
                     for unit in units]
 
-        from stockpulse.llm.tokens import UNITS_WITH_BLANKS
-
         self.encode = UnitEncoder(UNITS_WITH_BLANKS, encode)
 
 
@@ -186,17 +192,13 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches):
         encoder = per_worker(("encoder", ranks_path), lambda: Encoder(read_ranks(ranks_path)))
-        for batch in batches:
-            for start, texts in text_groups(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.array(encoder.encode(texts), pa.binary())],
-                    ["doc_id", "ids"])
+        return encoded_batches(encoder.encode, batches)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """(doc_id, ids, text): ``encoded`` with the text that its ids stand for."""
+def _with_texts(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, ids) with the text that the ids stand for."""
 
     def table() -> np.ndarray:
         ranks = read_ranks(ranks_path)
@@ -204,15 +206,27 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
         tokens[list(ranks.values())] = list(ranks)
         return tokens
 
+    tokens = per_worker(("tokens", ranks_path), table)
+    for batch in batches:
+        texts = []
+        for ids in batch.column(1):
+            ids = np.frombuffer(ids.as_buffer(), "<u4")
+            parts = (ids[i:i + DECODED_TOKENS] for i in range(0, len(ids), DECODED_TOKENS))
+            texts.append("".join(decode(parts, tokens)))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
+def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, ids, text): ``encoded`` with the text that its ids stand for."""
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _with_texts(batches, ranks_path), "doc_id long, ids binary, text string")
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``decode_ids`` of ``encode_texts`` in one pass, so a task needs one Python worker."""
+
     def run(batches):
-        tokens = per_worker(("tokens", ranks_path), table)
-        for batch in batches:
-            texts = []
-            for ids in batch.column(1):
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
-                parts = (ids[i:i + DECODED_TOKENS] for i in range(0, len(ids), DECODED_TOKENS))
-                texts.append("".join(decode(parts, tokens)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
+        encoder = per_worker(("encoder", ranks_path), lambda: Encoder(read_ranks(ranks_path)))
+        return _with_texts(encoded_batches(encoder.encode, batches), ranks_path)
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, text string")

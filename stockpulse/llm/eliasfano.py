@@ -52,9 +52,18 @@ class EliasFano:
         low = span >> first % 8 & (1 << self.low_bits) - 1
         return (byte * 8 + int(bit) - i) << self.low_bits | low
 
-    def values(self) -> np.ndarray:
-        """All values."""
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        bits = np.unpackbits(self.low, count=self.count * self.low_bits, bitorder="little")
-        low = bits.reshape(self.count, self.low_bits).astype(np.int64) @ (1 << np.arange(self.low_bits))
-        return (ones - np.arange(self.count)) << self.low_bits | low
+    def values(self, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """Values ``start`` to ``stop``, read from the nearest mark on; all by default."""
+        stop = self.count if stop is None else stop
+        if start >= stop:
+            return np.zeros(0, np.int64)
+        mark, end = start // STEP, (stop - 1) // STEP + 1
+        first = int(self.marks[mark]) // 8
+        last = int(self.marks[end]) // 8 + 1 if end < len(self.marks) else len(self.high)
+        ones = np.flatnonzero(np.unpackbits(self.high[first:last], bitorder="little")) + 8 * first
+        ones = ones[ones >= self.marks[mark]][start - mark * STEP:][:stop - start]
+        at = start * self.low_bits
+        bits = np.unpackbits(self.low[at // 8:(stop * self.low_bits + 7) // 8], bitorder="little")
+        bits = bits[at % 8:][:(stop - start) * self.low_bits].reshape(stop - start, self.low_bits)
+        low = bits.astype(np.int64) @ (1 << np.arange(self.low_bits))
+        return (ones - np.arange(start, stop)) << self.low_bits | low

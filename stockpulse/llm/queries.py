@@ -21,7 +21,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and digests of every text's ids and of what they decode to."""
     ranks = tokenizer_file(tokenizers, "byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(documents(spark, folder), ranks), ranks)
+    decoded = bpe.round_trip(documents(spark, folder), ranks)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

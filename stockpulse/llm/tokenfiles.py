@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm.eliasfano import EliasFano
 from stockpulse.llm.tables import stored
-from stockpulse.llm.tokens import UNITS_WITH_BLANKS, file_encoder, per_worker, text_groups
+from stockpulse.llm.tokens import UNITS_WITH_BLANKS, encoded_batches, file_encoder, per_worker
 from stockpulse.session import work_dir
 
 MAGIC = b"TOKENS01"
@@ -30,7 +30,7 @@ MAGIC = b"TOKENS01"
 # an id, low bits; bytes of the low part, of the high part, of the marks.
 FOOTER = struct.Struct("<8s3Q2B3Q")
 MANIFEST = "file int, path string, documents long, tokens long"
-READ_TOKENS = 1 << 20
+READ_TOKENS, READ_DOCUMENTS = 1 << 20, 1 << 12
 
 
 class TokenFile:
@@ -56,9 +56,9 @@ class TokenFile:
         ids = np.frombuffer(self._file.read_at(8 * self.documents, self._names_at), "<i8")
         return pa.array(ids, mask=np.arange(self.documents) < self._unnamed)
 
-    def ends(self) -> np.ndarray:
-        """Where each document ends, counted in ids."""
-        return self._ends.values()
+    def ends(self, first: int, stop: int) -> np.ndarray:
+        """Where the documents from ``first`` to ``stop`` end, counted in ids."""
+        return self._ends.values(first, stop)
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` to ``stop`` as 32-bit integers."""
@@ -108,13 +108,10 @@ def write_corpus(docs: DataFrame, tokenizer: str, end_id: int, folder: str | Non
 
     def run(batches):
         encode = per_worker((tokenizer, "with blanks"), lambda: file_encoder(tokenizer, UNITS_WITH_BLANKS))
-        end = np.array([end_id], "<u4").tobytes()
 
         def documents():
-            for batch in batches:
-                for start, texts in text_groups(batch.column(1)):
-                    names = batch.column(0).slice(start, len(texts)).to_pylist()
-                    yield from ((name, ids + end) for name, ids in zip(names, encode(texts)))
+            for batch in encoded_batches(encode, batches, [end_id]):
+                yield from zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist())
 
         rows = documents()
         if (first := next(rows, None)) is None:
@@ -147,17 +144,18 @@ def read_corpus(manifest: DataFrame) -> DataFrame:
         for batch in batches:
             for path, offset in zip(batch["path"].to_pylist(), batch["offset"].to_pylist()):
                 file = TokenFile(path)
-                names, ends = file.doc_ids(), file.ends()
-                starts, row = np.concatenate([[0], ends[:-1]]), 0
+                names, row, start = file.doc_ids(), 0, 0
                 while row < file.documents:
-                    stop = max(row + 1, int(np.searchsorted(ends, starts[row] + READ_TOKENS, "right")))
-                    ids = file.read(int(starts[row]), int(ends[stop - 1])).tobytes()
-                    cut = 4 * (ends[row:stop] - starts[row])
+                    ends = file.ends(row, min(row + READ_DOCUMENTS, file.documents))
+                    ends = ends[:max(1, int(np.searchsorted(ends, start + READ_TOKENS, "right")))]
+                    bounds = np.concatenate([[start], ends])
+                    ids = file.read(start, int(ends[-1])).tobytes()
+                    cut = (4 * (bounds - start)).tolist()
                     yield pa.RecordBatch.from_arrays(
-                        [names.slice(row, stop - row), pa.array(offset + starts[row:stop]),
-                         pa.array([ids[a:b] for a, b in zip([0, *cut[:-1]], cut)], pa.binary())],
+                        [names.slice(row, len(ends)), pa.array(offset + bounds[:-1]),
+                         pa.array([ids[a:b] for a, b in zip(cut, cut[1:])], pa.binary())],
                         ["doc_id", "start", "ids"])
-                    row = stop
+                    row, start = row + len(ends), int(ends[-1])
                 file.close()
 
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)

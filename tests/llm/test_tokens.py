@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from tokenizers import Tokenizer
 
 from stockpulse.llm import bpe, packing, sharding, tokenfiles
 from stockpulse.llm.eliasfano import EliasFano
+from stockpulse.llm.tables import number_within, stored
 from stockpulse.llm.tokens import UNITS_WITH_BLANKS, UNITS_WITHOUT_BLANKS, file_encoder
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -44,6 +47,9 @@ def test_unit_encoding_equals_whole_texts(name, units, texts):
     whole = Tokenizer.from_file(path)
     whole.encode_special_tokens = True
     found = [t or "" for _, t in texts] + ["  a  b \n\n c", "\t\tx\r\ny  \n", "a,b.c ,. |"]
+    rng = random.Random(2)
+    parts = [" ", " ", "\n", "\u2003", "\xa0", "word", "Éte", "ß", "x", "9", ".", ",", "'s", "|", "…", "ı", "İ", "漢", "\x1c", "×"]
+    found += ["".join(rng.choices(parts if n % 2 else parts[:3] + parts[5:], k=30)) for n in range(400)]
     for text, ids in zip(found, file_encoder(path, units)(found)):
         assert numbers(ids) == whole.encode(text, add_special_tokens=False).ids
 
@@ -51,6 +57,7 @@ def test_unit_encoding_equals_whole_texts(name, units, texts):
 def test_decoded_ids_give_the_texts_back(docs, no_docs, texts):
     rows = bpe.decode_ids(bpe.encode_texts(docs, RANKS), RANKS).collect()
     assert sorted(r.text for r in rows) == sorted(t or "" for _, t in texts)
+    assert sorted(map(tuple, bpe.round_trip(docs, RANKS).collect()), key=str) == sorted(map(tuple, rows), key=str)
     assert bpe.encode_texts(no_docs, RANKS).count() == 0
 
 
@@ -60,6 +67,8 @@ def test_elias_fano_returns_every_value(steps):
     code = EliasFano.encode(values)
     assert code.values().tolist() == values.tolist()
     assert [code.select(i) for i in range(0, len(values), 7)] == values[::7].tolist()
+    for start in range(0, len(values), 97):
+        assert code.values(start, start + 300 if start + 300 < len(values) else None).tolist() == values[start:start + 300].tolist()
 
 
 def test_token_files_hold_all_documents_in_order(docs, no_docs, texts):
@@ -111,3 +120,18 @@ def test_shards_are_even_and_slots_gapless(spark, docs, no_docs):
         assert sorted(slots) == list(range(len(slots)))
     assert sharding.shard_documents(docs, 3).count() == docs.count()
     assert sharding.shard_documents(no_docs, 3).count() == 0
+
+
+def test_a_large_group_is_numbered_in_many_tasks(spark):
+    """The numbering window runs on a shuffle by group and bucket, whatever Spark may broadcast by itself."""
+    rows = stored(spark.range(20_000).select("id", (F.col("id") % 3 == 7).cast("int").alias("one")), "numbered")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        numbered = number_within(rows, ["one"], [F.col("id")], "n")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        places = [r.n for r in numbered.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"row_number.*?Exchange hashpartitioning\(one#\d+, _bucket#", plan, re.S)
+    assert sorted(places) == list(range(20_000))
