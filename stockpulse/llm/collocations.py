@@ -36,6 +36,7 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 MAP_BITS = 1 << 26
 ROW_BITS = 1 << 15
 GATHERED_BYTES = 8 << 20
+RANK_PARTS = 32
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -241,6 +242,16 @@ def collocations(docs: DataFrame, least: int = 30, contained_percent: int = 80)
 
 
 def top_collocations(found: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` best of each language, with their rank from 1."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+    """The ``limit`` best of each language, with their rank from 1.
+
+    Phrases are first ranked within ``RANK_PARTS`` parts of their language, so
+    the task that ranks a language gets no more than the best of each part.
+    """
+    best = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))
+    in_part = F.row_number().over(Window.partitionBy("lang", "_part").orderBy(*best))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*best))
+    # The shuffle is stated, as Spark may otherwise bring a whole language together at once.
+    parts = found.withColumn("_part", part).repartition("lang", "_part").withColumn("_place", in_part)
+    return (parts.where(F.col("_place") <= limit).drop("_part", "_place")
+            .withColumn("rank", rank).where(F.col("rank") <= limit))
