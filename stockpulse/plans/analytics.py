@@ -14,6 +14,8 @@ import datetime as dt
 import logging
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +82,62 @@ def weekly_outbound(t: Tables) -> DataFrame:
             .agg(F.sum(-F.col("quantity")).cast(QTY_SUM_TYPE).alias("units")))
 
 
+def level_shifts(units: np.ndarray, least_weeks: int = 13, weight: float = 3.0) -> list[tuple[int, float, float]]:
+    """Where a series moves to a new level: (start, mean before, mean after) of each period but the first.
+
+    Of all splits into periods of ``least_weeks`` or more, the one with the
+    lowest sum of squared deviations from the periods' means is taken, where
+    each further period costs ``weight`` x ln(n) x the variance of the series.
+    """
+    n = len(units)
+    if n < 2 * least_weeks or (units == units[0]).all():
+        return []
+    centred = units - units.mean()
+    sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (centred, centred ** 2))
+    penalty = weight * np.log(n) * squares[-1] / n
+    best, came_from = np.full(n + 1, np.inf), np.zeros(n + 1, int)
+    best[0] = -penalty
+    for end in range(least_weeks, n + 1):
+        start = np.arange(end - least_weeks + 1)
+        cost = best[start] + penalty + squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start)
+        came_from[end] = cost.argmin()
+        best[end] = cost[came_from[end]]
+    bounds = [n]
+    while bounds[-1]:
+        bounds.append(int(came_from[bounds[-1]]))
+    bounds.reverse()
+    means = [float(units[a:b].mean()) for a, b in zip(bounds, bounds[1:])]
+    return list(zip(bounds[1:-1], means, means[1:]))
+
+
+def demand_change_points(t: Tables) -> DataFrame:
+    """Weeks in which an item's outbound units moved to a new level, with the mean before and after.
+
+    An item's weeks run from its first outbound week to the last of the whole
+    table.  Only its weekly totals reach Python, at most one per calendar week.
+    """
+    weekly = weekly_outbound(t)
+    last = weekly.agg(F.max("week_start")).scalar()
+    week = (F.datediff("week_start", "_first") / 7).cast("int")
+    first = F.min("week_start").over(Window.partitionBy("item_id"))
+    series = (weekly.withColumn("_first", first).groupBy("item_id", "_first")
+              .agg(F.collect_list(F.struct(week.alias("week"), F.col("units").cast("double").alias("units"))).alias("w")))
+
+    @F.pandas_udf("array<struct<week:int,before:double,after:double>>")
+    def shifts(weeks: pd.Series, units: pd.Series, n: pd.Series) -> pd.Series:
+        found = []
+        for at, moved, length in zip(weeks, units, n):
+            dense = np.zeros(length)
+            dense[at] = moved
+            found.append([{"week": w, "before": a, "after": b} for w, a, b in level_shifts(dense)])
+        return pd.Series(found)
+
+    length = (F.datediff(last, "_first") / 7 + 1).cast("int")
+    return series.select("item_id", "_first", F.inline(shifts("w.week", "w.units", length))).select(
+        "item_id", F.date_add("_first", F.col("week") * 7).alias("change_week"),
+        F.col("before").alias("units_before"), F.col("after").alias("units_after"))
+
+
 def smoothed_weekly_demand(t: Tables, alpha: float = 0.3) -> DataFrame:
     """Exponentially smoothed weekly outbound units per item.
 

@@ -126,3 +126,33 @@ def supplier_lead_time_check(t: Tables, default_lead_time: int = 14) -> DataFram
                  F.median(delay).alias("median_delay_days"),
                  F.count_if(F.coalesce(delay > F.col("lead_time_days"), F.lit(False))).alias("late_count"),
                  F.count_if(F.col("_days") < 0).alias("misdated_count")))
+
+
+def stock_projection(t: Tables, as_of, default_lead_time: int = 14) -> DataFrame:
+    """Each item's stock day by day from what is on order and what open work orders need.
+
+    A purchase order brings what it has not delivered yet, one lead time after
+    its date; what was due before ``as_of`` counts on that day.  One row per
+    item and day on which stock moves.
+    """
+    today = F.to_date(ts_lit(parse_as_of(as_of)))
+    items = stock_position(t).where(F.col("quantity_on_hand").isNotNull()).select(
+        "item_id", "quantity_on_hand", F.coalesce("lead_time", F.lit(default_lead_time)).alias("lead_time"))
+    received = (distinct_copies(t["purchase_receipt"], ["receipt_id"]).groupBy("purchase_order_id")
+                .agg(F.sum("quantity_received").alias("received")))
+    incoming = (t["purchase_order"].where(F.col("status") == 2).join(received, "purchase_order_id", "left")
+                .join(items.select("item_id", "lead_time"), "item_id")
+                .select("item_id", F.date_add(F.to_date("order_date"), F.col("lead_time")).alias("due"),
+                        (F.col("quantity_ordered") - F.coalesce("received", F.lit(0))).alias("incoming")))
+    outgoing = open_work_orders(t).select("item_id", F.to_date("due_date").alias("due"),
+                                          F.col("quantity_required").alias("outgoing"))
+    moves = incoming.where("incoming > 0").unionByName(outgoing.where("outgoing > 0"), allowMissingColumns=True)
+    days = (moves.where(F.col("due").isNotNull()).groupBy("item_id", F.greatest("due", today).alias("day"))
+            .agg(*(F.coalesce(F.sum(c), F.lit(0)).cast(QTY_SUM_TYPE).alias(f"{c}_quantity")
+                   for c in ("incoming", "outgoing"))))
+    so_far = F.sum(F.col("incoming_quantity") - F.col("outgoing_quantity")).over(
+        Window.partitionBy("item_id").orderBy("day"))
+    projected = (F.col("quantity_on_hand") + so_far).cast(QTY_SUM_TYPE)
+    return days.join(items, "item_id").withColumn("projected_quantity", projected).select(
+        "item_id", "day", "incoming_quantity", "outgoing_quantity", "projected_quantity",
+        (F.col("projected_quantity") < 0).alias("is_short"))

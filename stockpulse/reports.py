@@ -289,6 +289,10 @@ def smoothed_weekly_demand(spark: SparkSession, base: str) -> DataFrame:
     return analytics.smoothed_weekly_demand(_t(spark, base))
 
 
+def demand_change_points(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.demand_change_points(_t(spark, base))
+
+
 def demand_forecast(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
     return analytics.demand_forecast(_t(spark, base), as_of)
 
@@ -315,6 +319,10 @@ def stock_age_layers(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> Data
     return supply.stock_age_layers(_t(spark, base), as_of)
 
 
+def stock_projection(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return supply.stock_projection(_t(spark, base), as_of)
+
+
 def supplier_lead_time_check(spark: SparkSession, base: str) -> DataFrame:
     return supply.supplier_lead_time_check(_t(spark, base))
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import unicodedata
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -163,3 +165,29 @@ def test_lapse_model_without_history_lists_customers_with_unknown_risk(spark):
                     party=[{"customer_id": 7, "customer_name": "Solo"}])
     rows = analytics.customer_lapse_model(t, reports.REPORT_AS_OF).collect()
     assert [(r.customer_id, r.lapse_risk) for r in rows] == [(7, None)]
+
+
+def test_planted_level_shifts_are_found(spark):
+    """One item doubles its demand after 30 weeks and stops after 60; another is steady, a third is new."""
+    monday = dt.datetime(2024, 1, 1)
+    levels = {1: [10 + w % 3 for w in range(30)] + [20 + w % 3 for w in range(30)] + [0] * 20,
+              2: [5 + w % 2 for w in range(80)], 3: [0] * 70 + [w for w in range(10)]}
+    rows = [{"transaction_id": 100 * i + w, "item_id": i, "quantity": -q, "transaction_date": monday + dt.timedelta(weeks=w)}
+            for i, units in levels.items() for w, q in enumerate(units) if q]
+    found = analytics.demand_change_points(make_tables(spark, inventory_transaction=rows + rows[:9]))
+    assert [tuple(r) for r in found.orderBy("change_week").collect()] == [
+        (1, (monday + dt.timedelta(weeks=30)).date(), 11.0, 21.0), (1, (monday + dt.timedelta(weeks=60)).date(), 21.0, 0.0)]
+
+
+def test_level_shifts_are_the_cheapest_split():
+    def cost(units, bounds):
+        parts = [units[a:b] for a, b in zip(bounds, bounds[1:])]
+        return sum(((p - p.mean()) ** 2).sum() for p in parts) + (len(parts) - 1) * 3 * np.log(len(units)) * units.var()
+
+    rng = np.random.default_rng(6)
+    for n in range(30):
+        units = rng.poisson(np.repeat(rng.integers(0, 12, 3), 5) + 1).astype(float)
+        splits = [[0, *inner, 15] for k in range(4) for inner in itertools.combinations(range(1, 15), k)
+                  if all(b - a >= 4 for a, b in zip([0, *inner], [*inner, 15]))]
+        found = [0, *(s for s, _, _ in analytics.level_shifts(units, 4)), 15]
+        assert cost(units, found) == pytest.approx(min(cost(units, s) for s in splits))
