@@ -1,16 +1,18 @@
 """Class-based bigram language model in the manner of Brown et al.
 
-P(text) is the product of P(class | class before) * P(word | class).  The most
-frequent words are units of their own; every other word belongs to the unit
-of its last bytes, so that unseen words have a class too.  Exchange
-clustering moves units between classes to raise the likelihood of the class
-bigrams.  What it needs, how often each unit stands before and after each
-class, is counted over the whole training corpus in every round, and its size
-depends only on the numbers of units and classes.
+P(text) is the product of P(class | class before) * P(word | class).  Exchange
+clustering gives every word of the training texts its class.  The most
+frequent words, and groups of the other words by their last bytes, are first
+moved between classes in turn, several rounds over.  Each of the other words
+then moves to the class that suits its own neighbours best, in Spark tasks
+that need only the counts of class pairs.  The table of words with their
+counts and classes grows with the corpus and is never gathered.  A word that
+training has not seen takes the class of its last bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,157 +20,119 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.llm.hashing import WordSlice, mix, word_slices
-from stockpulse.llm.tables import stored
+from stockpulse.llm.hashing import WordSlice, word_slices
+from stockpulse.llm.tables import by_group, group_bounds, stored
 
-# Words whose counts tasks look up; the counts of all others come by a join.
+# Words whose counts and classes tasks look up; those of all others come by a join.
 LOOKED_UP = 1 << 18
-# Frequent words that are units, and units for the endings of other words.
-WORD_UNITS = 4096
+# Frequent words that move in turn, and groups for the endings of other words.
+FREQUENT = 4096
 ENDINGS = 512
-CLASSES = 32
+CLASSES = 64
 ROUNDS = 4
 # Added to every count.
 SMOOTHING = 0.1
-# Unit 0 is the end of a text, and what stands before its first word.
-UNITS = 1 + WORD_UNITS + ENDINGS
+# Marks the class of an ending, for a word that is still to be joined.
+UNKNOWN = 0x80
 
 
 def _endings(words: WordSlice) -> np.ndarray:
-    """The ending unit of each word, by its last three bytes."""
+    """The group of each word by its last three bytes."""
     last = words.span_hashes(np.maximum(words.starts, words.ends - 3), words.ends)
-    return (last % np.uint64(ENDINGS)).astype(np.int64) + 1 + WORD_UNITS
+    return (last % np.uint64(ENDINGS)).astype(np.int64)
 
 
-@dataclass
-class Vocabulary:
-    """Words with their training counts, most frequent first, sorted by hash for look-up."""
+def _find(known: np.ndarray, words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
+    """For each word: whether it is among the sorted hashes ``known``, and its place there."""
+    at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+    return known[at] == words.hashes, at
+
+
+def _units(frequent: np.ndarray, words: WordSlice) -> np.ndarray:
+    """What moves between classes: a frequent word's place in ``frequent``, or after those an ending."""
+    found, at = _find(frequent, words)
+    return np.where(found, at, len(frequent) + _endings(words))
+
+
+def _tally(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of parallel columns in order, and how often each occurs."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    at = np.flatnonzero(new)
+    return [c[at] for c in columns], np.diff(np.append(at, len(order)))
 
-    words: np.ndarray
-    counts: np.ndarray
-    units: np.ndarray
 
-    def find(self, words: WordSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word: whether it is known here, its count, and its unit."""
-        at = np.minimum(np.searchsorted(self.words, words.hashes), max(len(self.words) - 1, 0))
-        known = self.words[at] == words.hashes if len(self.words) else np.zeros(len(at), bool)
-        units = _endings(words)
-        if len(self.words):
-            own = known & (self.units[at] > 0)
-            units[own] = self.units[at[own]]
-        return known, self.counts[at] * known if len(self.words) else np.zeros(len(at)), units
+def _batch(**columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()],
+                                      list(columns))
 
 
 def _count_words(batches):
     for batch in batches:
-        found = []
-        for words in word_slices(batch.column(0), lower=True):
-            value, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-            found.append(np.stack([value.view(np.int64), _endings(words)[first], n]))
-        if found:
-            word, ending, n = np.concatenate(found, 1)
-            value, first, of = np.unique(word, return_index=True, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(value), pa.array(ending[first]),
-                 pa.array(np.bincount(of, n, len(value)).astype(np.int64))], ["word", "ending", "n"])
-
-
-def _vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).select("word", "n").toArrow()
-    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    units = np.zeros(len(words), np.int64)
-    frequent = np.lexsort((words, -n))[:WORD_UNITS]
-    units[frequent] = np.arange(1, len(frequent) + 1)
-    order = np.argsort(words)
-    return Vocabulary(words[order], n[order].astype(float), units[order])
+        for words in word_slices(batch["text"], lower=True):
+            (word,), n = _tally(words.hashes.view(np.int64))
+            yield _batch(word=word, n=n)
 
 
-def _sum(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0.0], np.cumsum(values, dtype=np.longdouble)])
-    return (total[first[1:]] - total[first[:-1]]).astype(float)
+def _with_ends(values: np.ndarray, words: WordSlice) -> np.ndarray:
+    """One value per word, and a 0 for the end of every text."""
+    return np.insert(values, words.first[1:], 0)
 
 
-def _encode(shared):
-    """Each text as units, with what is already known about its words' counts.
+def _before(sequence: np.ndarray) -> np.ndarray:
+    """What stands before each member; 0, an end, before the first."""
+    return np.concatenate([sequence[:1] * 0, sequence[:-1]])
 
-    ``base`` and ``inner`` sum log10(count + SMOOTHING) over the known words:
-    all of them, and those that count under an ending.  ``words`` and ``times``
-    are the distinct words whose counts are still to be joined.
-    """
+
+def _totals(sequences: DataFrame, places: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """How often ``places`` gives each number below ``size``, over all sequences of 16-bit numbers."""
 
     def run(batches):
-        vocabulary = shared.value
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            for words in word_slices(batch["text"], lower=True):
-                known, counts, units = vocabulary.find(words)
-                logs = np.where(known, np.log10(counts + SMOOTHING), 0)
-                rare, of = ~known, words.text_of_word()
-                order = np.lexsort((words.hashes[rare], of[rare]))
-                word, text = words.hashes[rare][order], of[rare][order]
-                new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1])))
-                new = new[:len(word)]
-                times = np.diff(np.append(new, len(word)))
-                cuts = pa.array(np.searchsorted(text[new], np.arange(len(words.first))).astype(np.int32))
-                sequence = np.insert(units, words.first[1:], 0).astype("<u2")
-                ends = 2 * (words.first + np.arange(len(words.first)))
-                raw = sequence.tobytes()
-                rows = slice(words.row, words.row + len(words.first) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][rows], batch["held_out"][rows],
-                     pa.array([raw[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-                     pa.array(_sum(known, words.first).round().astype(np.int64)),
-                     pa.array(_sum(logs, words.first)),
-                     pa.array(_sum(logs * (units > WORD_UNITS), words.first)),
-                     pa.ListArray.from_arrays(cuts, pa.array(word[new].view(np.int64))),
-                     pa.ListArray.from_arrays(cuts, pa.array(times))],
-                    ["doc_id", "held_out", "units", "n_known", "base", "inner", "words", "times"])
+            sequence = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").astype(np.int64)
+            total += np.bincount(places(sequence), minlength=size)
+        at = np.flatnonzero(total)
+        yield _batch(place=at, n=total[at])
 
-    return run
+    found = sequences.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size)
+    total[found["place"].to_numpy()] = found["n"].to_numpy()
+    return total
 
 
-def _sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The units of several texts in a row, and the unit before each."""
-    units = np.frombuffer(b"".join(column.to_pylist()), "<u2").astype(np.int64)
-    return units, np.concatenate([[0], units[:-1]])  # every text ends with unit 0
+def _contexts(sequences: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class stands before each unit, and after it."""
+    units, count = len(classes), int(classes.max()) + 1
 
+    def places(unit):
+        before = _before(unit)
+        return np.concatenate([unit * count + classes[before], (units + before) * count + classes[unit]])
 
-def _contexts(texts: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class stands before each unit, and after it."""
-    count = int(classes.max()) + 1
+    return tuple(_totals(sequences, places, 2 * units * count).reshape(2, units, count))
 
-    def run(batches):
-        total = np.zeros(2 * UNITS * count, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                units, before = _sequence(batch.column(0))
-                total += np.bincount(np.concatenate(
-                    [units * count + classes[before], (UNITS + before) * count + classes[units]]),
-                    minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "n"])
 
-    found = texts.select("units").mapInArrow(run, "place long, n long").groupBy("place").agg(
-        F.sum("n").alias("n")).toArrow()
-    total = np.zeros(2 * UNITS * count)
-    total[found["place"].to_numpy()] = found["n"].to_numpy()
-    return tuple(total.reshape(2, UNITS, count))
+def _entropy(n: np.ndarray) -> np.ndarray:
+    """n log n; the likelihood of class pairs is its sum over pairs less that over the totals of both sides."""
+    n = np.maximum(n, 0)
+    return n * np.log(np.maximum(n, 1e-12))
+
+
+def _pairs(classes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """How often each class follows each class."""
+    pairs = np.zeros((before.shape[1], before.shape[1]))
+    np.add.at(pairs.T, classes, before)
+    return pairs
 
 
 def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Move each unit, most frequent first, to the class that gives the highest likelihood.
 
-    The likelihood of class bigrams is the sum of f(pairs) less the sums of f
-    over the totals of both sides, with f(n) = n log n.  Class 0 is kept for
-    the end of a text.
+    Class 0 is kept for the end of a text.
     """
-    classes, count = classes.copy(), before.shape[1]
-    pairs = np.zeros((count, count))
-    np.add.at(pairs.T, classes, before)
-
-    def f(n):
-        n = np.maximum(n, 0)
-        return n * np.log(np.maximum(n, 1e-12))
-
+    classes, pairs, f = classes.copy(), _pairs(classes, before), _entropy
     for unit in np.argsort(-before.sum(1), kind="stable"):
         left, right = before[unit], after[unit]
         if not unit or not left.any():
@@ -187,95 +151,215 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.n
     return classes
 
 
-@dataclass
-class ClassModel:
-    """Log10 probabilities: class after class, and unit within its class."""
+def _neighbours(frequent: np.ndarray, classes: np.ndarray, count: int):
+    """For words that are not frequent: the classes before them, and ``count`` plus those after them."""
 
-    classes: np.ndarray
-    steps: np.ndarray
-    emissions: np.ndarray
+    def run(batches):
+        for batch in batches:
+            for words in word_slices(batch["text"], lower=True):
+                units = _units(frequent, words)
+                sequence = _with_ends(classes[units], words)
+                rare = np.flatnonzero(units >= len(frequent))
+                at = rare + words.text_of_word()[rare]
+                word, own = np.tile(words.hashes[rare].view(np.int64), 2), np.tile(classes[units[rare]], 2)
+                # Before the first word of a slice stands the end of its last text, which is as good.
+                place = np.concatenate([sequence[at - 1], count + sequence[at + 1]])
+                (word, own, place), n = _tally(word, own, place)
+                yield _batch(word=word, own=own, place=place, n=n)
+
+    return run
 
 
-def _train(texts: DataFrame, endings: dict[int, tuple[int, int]]) -> ClassModel:
-    """Cluster the units of the training texts and estimate the probabilities.
+def best_classes(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """For whole words with their neighbours: each word's count, and the class it should move to.
 
-    ``endings`` has the tokens and distinct words of each ending unit.  A word
-    gets its share of the unit from its own count, which scoring adds.
+    ``pairs`` counts class after class, the words in their ``own`` classes included.
+    All words move at once, so none goes to an empty class: each would fit there
+    alone, but not with all the others that do the same.
     """
-    classes = np.append(0, 1 + np.arange(UNITS - 1) % (CLASSES - 1))
+    count, f = len(pairs), _entropy
+    empty = pairs.sum(0) == 0
+    links = np.concatenate([pairs, pairs.T])
+
+    def run(table: pa.Table) -> pa.Table:
+        word, own, place, n = (table[c].to_numpy() for c in ("word", "own", "place", "n"))
+        order = np.lexsort((place, word))
+        word, own, place, n = word[order], own[order], place[order], n[order].astype(float)
+        first = group_bounds(word)[:-1]
+        rest = links[place]
+        rest[np.arange(len(own)), own] -= n
+        gain = np.add.reduceat(f(rest + n[:, None]) - f(rest), first)
+        times = np.add.reduceat(n * (place < count), first)
+        for side in (pairs.sum(0), pairs.sum(1)):
+            rest = np.tile(side, (len(first), 1))
+            rest[np.arange(len(first)), own[first]] -= times
+            gain -= f(rest + times[:, None]) - f(rest)
+        gain[:, empty] = -np.inf
+        return pa.table({"word": word[first], "n": times.astype(np.int64), "class": 1 + gain[:, 1:].argmax(1)})
+
+    return run
+
+
+@dataclass
+class WordClasses:
+    """Every training word's hash, count and class, and the class of each ending."""
+
+    words: DataFrame
+    endings: np.ndarray
+
+
+def cluster_words(training: DataFrame, frequent_words: int = FREQUENT) -> WordClasses:
+    """Assign every word in the ``text`` of ``training`` to a class."""
+    spark = training.sparkSession
+    training = training.select("text")
+    top = training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(
+        F.desc("n"), "word").limit(frequent_words).toArrow()
+    order = np.argsort(top["word"].to_numpy().view(np.uint64))
+    # Unit 0 is the end of a text; hash 0 stands for it.
+    frequent = np.append(np.uint64(0), top["word"].to_numpy().view(np.uint64)[order])
+    times = top["n"].to_numpy()[order]
+
+    def sequences(batches):
+        for batch in batches:
+            for words in word_slices(batch["text"], lower=True):
+                yield _batch(units=pa.array([_with_ends(_units(frequent, words), words).astype("<u2").tobytes()]))
+
+    texts = stored(training.mapInArrow(sequences, "units binary"), "units")
+    classes = np.append(0, 1 + np.arange(len(frequent) + ENDINGS - 1) % (CLASSES - 1))
     for _ in range(ROUNDS):
         classes = exchange(classes, *_contexts(texts, classes))
     before, _ = _contexts(texts, classes)
-    count = before.shape[1]
-    pairs = np.zeros((count, count))
-    np.add.at(pairs.T, classes, before)
-    steps = np.log10((pairs + SMOOTHING) / (pairs + SMOOTHING).sum(1, keepdims=True))
-    seen = before.sum(1) + SMOOTHING
-    emissions = np.log10(seen / np.bincount(classes, seen, count)[classes])
-    for unit in range(1 + WORD_UNITS, UNITS):
-        tokens, words = endings.get(unit, (0, 0))
-        emissions[unit] -= np.log10(tokens + SMOOTHING * (words + 1))
-    return ClassModel(classes, steps, emissions)
+
+    found = training.mapInArrow(_neighbours(frequent, classes, before.shape[1]),
+                                "word long, own long, place long, n long")
+    found = found.groupBy("word", "own", "place").agg(F.sum("n").alias("n"))
+    schema = "word long, n long, class long"
+    others = by_group(found, "word", best_classes(_pairs(classes, before)), schema)
+    own = spark.createDataFrame(pa.table({
+        "word": frequent[1:].view(np.int64), "n": times, "class": classes[1:len(frequent)]}), schema)
+    return WordClasses(stored(others.unionByName(own), "words"), classes[len(frequent):])
+
+
+def _sum(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    total = np.concatenate([[0.0], np.cumsum(values, dtype=np.longdouble)])
+    return (total[first[1:]] - total[first[:-1]]).astype(float)
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def _binary(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """``values`` cut into one binary value per text."""
+    return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [
+        None, pa.py_buffer((first * values.itemsize).astype(np.int64)),
+        pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def _encode(shared):
+    """Each text as the classes of its words, as far as the task knows them.
+
+    ``logs`` sums log10(count + SMOOTHING) over the known words.  Others have
+    the class of their ending with a mark; ``words`` are the distinct ones of
+    them and ``places`` tells for each mark which it is.
+    """
+
+    def run(batches):
+        known, counts, classes, endings = shared.value
+        for batch in batches:
+            for words in word_slices(batch["text"], lower=True):
+                found, at = _find(known, words)
+                marked = np.where(found, classes[at], UNKNOWN | endings[_endings(words)]).astype("<u2")
+                logs = np.where(found, np.log10(counts[at] + SMOOTHING), 0)
+                rare, of = np.flatnonzero(~found), words.text_of_word()
+                (text, word), n = _tally(of[rare], words.hashes[rare].view(np.int64))
+                cuts = np.searchsorted(text, np.arange(len(words.first)))
+                places = np.zeros(len(rare), "<u4")
+                places[np.lexsort((words.hashes[rare].view(np.int64), of[rare]))] = np.repeat(
+                    np.arange(len(text)) - cuts[text], n)
+                rows = slice(words.row, words.row + len(words.first) - 1)
+                yield _batch(
+                    doc_id=batch["doc_id"][rows], held_out=batch["held_out"][rows],
+                    classes=_binary(_with_ends(marked, words), words.first + np.arange(len(words.first))),
+                    n_known=_sum(found, words.first).round().astype(np.int64), logs=_sum(logs, words.first),
+                    words=pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(word)),
+                    places=_binary(places, np.searchsorted(of[rare], np.arange(len(words.first)))))
+
+    return run
+
+
+def _complete(batches):
+    """Texts with the joined counts and classes of their marked words put in."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        marked = np.frombuffer(b"".join(batch["classes"].to_pylist()), "<u2").astype(np.int64)
+        first = np.concatenate([[0], np.flatnonzero(marked == 0) + 1])
+        distinct = np.concatenate([[0], np.cumsum(batch["distinct"].to_numpy())])
+        joined = batch["joined"]
+        text = np.repeat(np.arange(batch.num_rows), joined.value_lengths().fill_null(0).to_numpy())
+        place, n, own = (c.to_numpy() for c in joined.flatten().flatten())
+        counts, classes = np.zeros(distinct[-1], np.int64), np.zeros(distinct[-1], np.int64)
+        counts[distinct[text] + place], classes[distinct[text] + place] = n, own
+        rare = np.flatnonzero(marked & UNKNOWN)
+        of = np.searchsorted(first, rare, "right") - 1
+        word = distinct[of] + np.frombuffer(b"".join(batch["places"].to_pylist()), "<u4")
+        marked[rare] = np.where(counts[word] > 0, classes[word], marked[rare] & ~UNKNOWN)
+        cuts = np.searchsorted(of, np.arange(batch.num_rows + 1))
+        yield _batch(
+            doc_id=batch["doc_id"], held_out=batch["held_out"], classes=_binary(marked.astype("<u2"), first),
+            n_tokens=np.diff(first),
+            n_known=batch["n_known"].to_numpy() + _sum(counts[word] > 0, cuts).round().astype(np.int64),
+            logs=batch["logs"].to_numpy() + _sum(np.log10(counts[word] + SMOOTHING), cuts))
+
+
+def classed_texts(docs: DataFrame, model: WordClasses) -> DataFrame:
+    """Each text's classes, n_tokens, n_known, and the sum of its words' log10(count + SMOOTHING)."""
+    top = model.words.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toArrow()
+    order = np.argsort(top["word"].to_numpy().view(np.uint64))
+    known, n, classes = (np.append(np.int64(0), top[c].to_numpy()[order]) for c in ("word", "n", "class"))
+    shared = docs.sparkSession.sparkContext.broadcast((known.view(np.uint64), n, classes, model.endings))
+    texts = stored(docs.mapInArrow(_encode(shared), (
+        "doc_id long, held_out boolean, classes binary, n_known long, logs double, words array<long>, places binary"))
+        .withColumn("row", F.monotonically_increasing_id()), "classes")
+    joined = texts.select("row", F.posexplode("words").alias("place", "word")).join(model.words, "word").groupBy(
+        "row").agg(F.collect_list(F.struct("place", "n", "class")).alias("joined"))
+    return stored(texts.withColumn("distinct", F.size("words")).drop("words").join(joined, "row", "left").mapInArrow(
+        _complete, "doc_id long, held_out boolean, classes binary, n_tokens long, n_known long, logs double"), "texts")
+
+
+def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = FREQUENT) -> DataFrame:
     """Score every text by a model of those that are not ``held_out``.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (those in
     training texts), train_tokens, base_score (log10 probability by smoothed
     word frequencies) and score (by the class model).  A NULL or empty text is
     just an end.  Each row is scored on its own, repeated ones and those with a
-    NULL doc_id too.
+    NULL doc_id too; an empty table gives no rows.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    training = docs.where("not held_out")
-    counts = stored(training.select("text").mapInArrow(_count_words, "word long, ending long, n long")
-                    .groupBy("word").agg(F.sum("n").alias("n"), F.min("ending").alias("ending")), "words")
-    vocabulary = _vocabulary(counts)
-    ends = training.count()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    tokens, distinct = total[0] + ends, total[1] + (ends > 0)
-
-    own = pa.array(vocabulary.words[vocabulary.units > 0].view(np.int64)).to_pylist()
-    by_ending = counts.where(~F.col("word").isin(own)).groupBy("ending").agg(
-        F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).toArrow().to_pylist()
-
-    texts = docs.mapInArrow(_encode(spark.sparkContext.broadcast(vocabulary)), (
-        "doc_id long, held_out boolean, units binary, n_known long, base double, inner double, "
-        "words array<long>, times array<long>"))
-    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "units")
-    model = _train(texts.where("not held_out"), {r["ending"]: (r["tokens"], r["words"]) for r in by_ending})
-    shared = spark.sparkContext.broadcast(model)
+    model = cluster_words(docs.where("not held_out"), frequent_words)
+    texts = classed_texts(docs, model)
+
+    pairs = _totals(texts.where("not held_out").select("classes"), lambda c: _before(c) * CLASSES + c,
+                    CLASSES * CLASSES).reshape(CLASSES, CLASSES) + SMOOTHING
+    steps = np.log10(pairs / pairs.sum(1, keepdims=True))
+    tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
+    for row in model.words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        tokens[row["class"]], distinct[row["class"]] = row["n"], row["words"]
+    # A word's share of its class; its own count is in ``logs``.  An end is the only member of class 0.
+    steps[:, 1:] -= np.log10(tokens + SMOOTHING * (distinct + 1))[1:]
+    ends = docs.where("not held_out").count()
+    total, kinds = int(tokens.sum()) + ends, distinct.sum() + (ends > 0)
 
     def score(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            model = shared.value
-            units, before = _sequence(batch["units"])
-            logs = model.steps[model.classes[before], model.classes[units]] + model.emissions[units]
-            first = np.concatenate([[0], np.flatnonzero(units == 0) + 1])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("row", "doc_id", "held_out", "n_known", "base", "inner")),
-                 pa.array(np.diff(first)), pa.array(_sum(logs, first))],
-                ["row", "doc_id", "held_out", "n_known", "base", "inner", "n_tokens", "steps"])
-
-    scored = texts.select("row", "doc_id", "held_out", "n_known", "base", "inner", "units").mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_known long, base double, inner double, "
-               "n_tokens long, steps double")
-    rare = texts.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select(
-        "row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-    n = F.coalesce("n", F.lit(0))
-    joined = rare.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(n + SMOOTHING)).alias("rare"),
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"))
-    end_count = ends + SMOOTHING
-    rare_sum = F.coalesce("rare", F.lit(0.0))
-    return scored.join(joined, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rare_sum + float(np.log10(end_count))
-         - F.col("n_tokens") * float(np.log10(tokens + SMOOTHING * (distinct + 1)))).alias("base_score"),
-        (F.col("steps") + F.col("inner") + rare_sum).alias("score"))
+            if batch.num_rows:
+                classes = np.frombuffer(b"".join(batch["classes"].to_pylist()), "<u2").astype(np.int64)
+                first = np.concatenate([[0], np.flatnonzero(classes == 0) + 1])
+                yield _batch(**{c: batch[c] for c in ("doc_id", "held_out", "n_tokens", "n_known", "logs")},
+                             steps=_sum(steps[_before(classes), classes], first))
+
+    return texts.mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, steps double").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("logs") + float(np.log10(ends + SMOOTHING))
+         - F.col("n_tokens") * float(np.log10(total + SMOOTHING * (kinds + 1)))).alias("base_score"),
+        (F.col("logs") + F.col("steps")).alias("score"))
