@@ -32,6 +32,8 @@ CLASSES = 64
 ROUNDS = 4
 # Added to every count.
 SMOOTHING = 0.1
+# Rows that a task sums up at a time.
+TALLIED = 1 << 21
 # Marks the class of an ending, for a word that is still to be joined.
 UNKNOWN = 0x80
 
@@ -69,11 +71,25 @@ def _batch(**columns) -> pa.RecordBatch:
                                       list(columns))
 
 
-def _count_words(batches):
-    for batch in batches:
-        for words in word_slices(batch["text"], lower=True):
-            (word,), n = _tally(words.hashes.view(np.int64))
-            yield _batch(word=word, n=n)
+def _tallied(columns: Callable[[WordSlice], dict[str, np.ndarray]]):
+    """Distinct rows of what ``columns`` gives for the words of all texts, with their number ``n``."""
+
+    def counted(held):
+        found, n = _tally(*(np.concatenate([h[c] for h in held]) for c in held[0]))
+        return _batch(**dict(zip(held[0], found)), n=n)
+
+    def run(batches):
+        held, rows = [], 0
+        for words in (w for batch in batches for w in word_slices(batch["text"], lower=True)):
+            held.append(columns(words))
+            rows += len(held[-1]["word"])
+            if rows >= TALLIED:
+                yield counted(held)
+                held, rows = [], 0
+        if held:
+            yield counted(held)
+
+    return run
 
 
 def _with_ends(values: np.ndarray, words: WordSlice) -> np.ndarray:
@@ -152,28 +168,28 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.n
 
 
 def _neighbours(frequent: np.ndarray, classes: np.ndarray, count: int):
-    """For words that are not frequent: the classes before them, and ``count`` plus those after them."""
+    """For words that are not frequent: ``link`` has their own class and a neighbour's.
 
-    def run(batches):
-        for batch in batches:
-            for words in word_slices(batch["text"], lower=True):
-                units = _units(frequent, words)
-                sequence = _with_ends(classes[units], words)
-                rare = np.flatnonzero(units >= len(frequent))
-                at = rare + words.text_of_word()[rare]
-                word, own = np.tile(words.hashes[rare].view(np.int64), 2), np.tile(classes[units[rare]], 2)
-                # Before the first word of a slice stands the end of its last text, which is as good.
-                place = np.concatenate([sequence[at - 1], count + sequence[at + 1]])
-                (word, own, place), n = _tally(word, own, place)
-                yield _batch(word=word, own=own, place=place, n=n)
+    It is ``2 * count * own`` plus the class before, or plus ``count`` and the class after.
+    """
 
-    return run
+    def columns(words: WordSlice) -> dict[str, np.ndarray]:
+        units = _units(frequent, words)
+        sequence = _with_ends(classes[units], words)
+        rare = np.flatnonzero(units >= len(frequent))
+        at = rare + words.text_of_word()[rare]
+        # Before the first word of a slice stands the end of its last text, which is as good.
+        place = np.concatenate([sequence[at - 1], count + sequence[at + 1]])
+        return {"word": np.tile(words.hashes[rare].view(np.int64), 2),
+                "link": (np.tile(classes[units[rare]], 2) * 2 * count + place).astype(np.int32)}
+
+    return columns
 
 
 def best_classes(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     """For whole words with their neighbours: each word's count, and the class it should move to.
 
-    ``pairs`` counts class after class, the words in their ``own`` classes included.
+    ``pairs`` counts class after class, the words in their own classes included.
     All words move at once, so none goes to an empty class: each would fit there
     alone, but not with all the others that do the same.
     """
@@ -182,9 +198,10 @@ def best_classes(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     links = np.concatenate([pairs, pairs.T])
 
     def run(table: pa.Table) -> pa.Table:
-        word, own, place, n = (table[c].to_numpy() for c in ("word", "own", "place", "n"))
-        order = np.lexsort((place, word))
-        word, own, place, n = word[order], own[order], place[order], n[order].astype(float)
+        word, link, n = (table[c].to_numpy() for c in ("word", "link", "n"))
+        order = np.lexsort((link, word))
+        word, n = word[order], n[order].astype(float)
+        own, place = np.divmod(link[order], 2 * count)
         first = group_bounds(word)[:-1]
         rest = links[place]
         rest[np.arange(len(own)), own] -= n
@@ -212,8 +229,8 @@ def cluster_words(training: DataFrame, frequent_words: int = FREQUENT) -> WordCl
     """Assign every word in the ``text`` of ``training`` to a class."""
     spark = training.sparkSession
     training = training.select("text")
-    top = training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(
-        F.desc("n"), "word").limit(frequent_words).toArrow()
+    counts = training.mapInArrow(_tallied(lambda words: {"word": words.hashes.view(np.int64)}), "word long, n long")
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
     order = np.argsort(top["word"].to_numpy().view(np.uint64))
     # Unit 0 is the end of a text; hash 0 stands for it.
     frequent = np.append(np.uint64(0), top["word"].to_numpy().view(np.uint64)[order])
@@ -230,9 +247,8 @@ def cluster_words(training: DataFrame, frequent_words: int = FREQUENT) -> WordCl
         classes = exchange(classes, *_contexts(texts, classes))
     before, _ = _contexts(texts, classes)
 
-    found = training.mapInArrow(_neighbours(frequent, classes, before.shape[1]),
-                                "word long, own long, place long, n long")
-    found = found.groupBy("word", "own", "place").agg(F.sum("n").alias("n"))
+    found = training.mapInArrow(_tallied(_neighbours(frequent, classes, before.shape[1])), "word long, link int, n long")
+    found = found.groupBy("word", "link").agg(F.sum("n").alias("n"))
     schema = "word long, n long, class long"
     others = by_group(found, "word", best_classes(_pairs(classes, before)), schema)
     own = spark.createDataFrame(pa.table({

@@ -68,7 +68,8 @@ def test_words_move_to_the_likeliest_class():
     for word in range(3):
         left, right = rng.multinomial(9, [1 / count] * count), rng.multinomial(9, [1 / count] * count)
         rows += [(word, 1 + word, p, int(n)) for p, n in enumerate([*left, *right]) if n]
-    table = pa.table(dict(zip(("word", "own", "place", "n"), map(list, zip(*rows)))))
+    table = pa.table({"word": [r[0] for r in rows], "link": [r[1] * 2 * count + r[2] for r in rows],
+                      "n": [r[3] for r in rows]})
 
     def likelihood(word, to):
         moved = pairs.copy()
