@@ -18,7 +18,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.periods import parse_as_of
-from stockpulse.plans import activity, analytics, backtest, customers, inventory, planning, quality, sales, supply
+from stockpulse.plans import (
+    activity, analytics, backtest, customers, inventory, planning, quality, sales, sequences, similar_names, supply)
 from stockpulse import jobs as scheduled
 from stockpulse.plans import bundles
 from stockpulse.sources import loading, sinks
@@ -267,6 +268,14 @@ def duplicate_customers(spark: SparkSession, base: str) -> DataFrame:
     return customers.duplicate_customers(_t(spark, base))
 
 
+def similar_customer_names(spark: SparkSession, base: str) -> DataFrame:
+    return similar_names.similar_customer_names(_t(spark, base))
+
+
+def purchase_sequences(spark: SparkSession, base: str) -> DataFrame:
+    return sequences.purchase_sequences(_t(spark, base))
+
+
 def customer_survival(spark: SparkSession, base: str, as_of=REPORT_AS_OF) -> DataFrame:
     return customers.customer_survival(_t(spark, base), as_of)
 
