@@ -50,6 +50,13 @@ def test_similar_names_equal_all_pairs(spark, long_name):
     assert len(want) > 20
 
 
+def test_remainders_of_names_are_not_broadcast(spark):
+    """A few customers leave hundreds of times as many remainders, which the planner doesn't foresee."""
+    t = make_tables(spark, party=[{"customer_id": i, "customer_name": f"made-up firm {i}"} for i in range(9)])
+    plan = similar_customer_names(t)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [rest#" in plan and "BroadcastHashJoin [rest#" not in plan
+
+
 def test_purchase_sequences_equal_all_chains(spark):
     rng = random.Random(6)
     invoices, lines, bought = [], [], defaultdict(lambda: defaultdict(set))
