@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from stockpulse.plans import sequences
 from stockpulse.plans.customers import normalize_name
 from stockpulse.plans.sequences import purchase_sequences
 from stockpulse.plans.similar_names import similar_customer_names
@@ -89,5 +90,26 @@ def test_purchase_sequences_equal_all_chains(spark):
     assert len(found) == len(want) and max(map(len, want)) >= 3
 
 
+def test_a_customer_who_buys_everything_makes_few_rows(spark, monkeypatch):
+    """Customer 0 follows all 780 pairs of 40 items; others follow only one of them."""
+    bought = [(0, item, item) for item in range(40)]
+    bought += [(100 * (item + 1) + n, item, item) for item in range(40) for n in range(3)]
+    bought += [(100 + n, 1, 1) for n in range(3)]
+    invoices = [{"invoice_id": i, "customer_id": c, "status": 2, "is_credit": False, "total_amount": 1,
+                 "create_date": dt.datetime(2024, 1, 1) + dt.timedelta(day)} for i, (c, _, day) in enumerate(bought)]
+    lines = [{"invoice_line_id": i, "invoice_id": i, "item_id": item, "quantity": 1, "unit_price": 1}
+             for i, (_, item, _) in enumerate(bought)]
+    made, longer = [], sequences._longer
+
+    def counted(*args):
+        made.append(longer(*args).count())
+        return longer(*args)
+
+    monkeypatch.setattr(sequences, "_longer", counted)
+    found = purchase_sequences(make_tables(spark, invoice=invoices, invoice_line=lines), min_customers=4).collect()
+    assert [(r.chain, r.customer_count, r.follow_rate) for r in found] == [([0, 1], 4, 1.0)]
+    assert sum(made) < 20
+
+
 def test_no_purchases_have_no_sequences(spark):
     assert purchase_sequences(make_tables(spark)).count() == 0
