@@ -14,21 +14,26 @@ newest batch for each key.
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stockpulse.sources.files import glob
+from stockpulse.session import DEFAULT_CONF
+from stockpulse.sources.files import glob, size
 from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import conform
 
 # Every file counts, whatever its date; the source remembers the names of all it has read.
 MAX_FILE_AGE = "36500d"
 ARRIVED = "_arrived_at"
+# Bytes of source files whose rows one task puts into its part of the state; much larger parts slow down.
+STATE_PART_BYTES = 8 * 2**20
 
 
 def table_source_path(base: str, name: str) -> str:
@@ -43,6 +48,27 @@ def table_source_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}[.]parquet")
 
 
+@contextmanager
+def state_settings(spark: SparkSession, *paths: str) -> Iterator[None]:
+    """Let a query started inside keep its state on disk, in enough parts for what lies at ``paths``.
+
+    Spark's own default holds all state in the executors' memory.  Adaptive
+    execution doesn't size the shuffles of stateful streams, so with a fixed
+    number of parts each task would grow with the table.  A query that restarts
+    keeps the settings in its checkpoint.
+    """
+    parts, store = "spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"
+    usual = {name: spark.conf.get(name) for name in (parts, store)}
+    needed = math.ceil(sum(size(spark, path) for path in paths) / STATE_PART_BYTES)
+    spark.conf.set(parts, str(max(int(usual[parts]), needed)))
+    spark.conf.set(store, DEFAULT_CONF[store])
+    try:
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def watermark(spark: SparkSession, checkpoint: str | None) -> int:
     """How far the event time of the query behind ``checkpoint`` has come, in milliseconds."""
     logs = [log for log in ("offsets", "commits") if checkpoint and glob(spark, os.path.join(checkpoint, log, "[0-9]*"))]

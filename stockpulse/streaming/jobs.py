@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockpulse.functions.stock import QTY_SUM_TYPE
 from stockpulse.sources.schemas import SCHEMAS
-from stockpulse.streaming.core import drop_replays, latest_rows, start_keyed, table_stream
+from stockpulse.streaming.core import drop_replays, latest_rows, start_keyed, state_settings, table_stream
 
 REPLAY_DELAY = "8 days"
 
@@ -166,7 +166,8 @@ class Job:
               available_now: bool = True, max_files: int | None = None,
               interval: str | None = None) -> StreamingQuery:
         stream = self.transform(table_stream(spark, source, self.table, max_files, paths.checkpoint))
-        return start_keyed(stream, paths.output, paths.checkpoint, available_now, interval)
+        with state_settings(spark, source):
+            return start_keyed(stream, paths.output, paths.checkpoint, available_now, interval)
 
     def read(self, spark: SparkSession, paths: JobPaths) -> DataFrame:
         """The current result: per key, the newest published row, passed
@@ -204,7 +205,8 @@ def start_transaction_ingest(spark: SparkSession, source: str, paths: JobPaths,
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with state_settings(spark, source):
+        return writer.start()
 
 
 def read_clean_transactions(spark: SparkSession, paths: JobPaths) -> DataFrame:

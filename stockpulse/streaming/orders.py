@@ -18,7 +18,7 @@ from stockpulse.functions.periods import parse_as_of, ts_lit
 from stockpulse.functions.stock import QTY_SUM_TYPE
 from stockpulse.sources.files import glob
 from stockpulse.sources.schemas import SCHEMAS
-from stockpulse.streaming.core import drop_replays, latest_rows, start_keyed, table_stream
+from stockpulse.streaming.core import drop_replays, latest_rows, start_keyed, state_settings, table_stream
 from stockpulse.streaming.jobs import REPLAY_DELAY, Job, JobPaths
 
 # Purchase orders and their receipts --------------------------------------------
@@ -60,7 +60,8 @@ def start_purchase_receipts(spark: SparkSession, orders: str, receipts: str, pat
     """Read both folders as streams and keep the state of every purchase order."""
     state = purchase_state(table_stream(spark, orders, "purchase_order", max_files, paths.checkpoint),
                            table_stream(spark, receipts, "purchase_receipt", max_files, paths.checkpoint))
-    return start_keyed(state, paths.output, paths.checkpoint, available_now, interval)
+    with state_settings(spark, orders, receipts):
+        return start_keyed(state, paths.output, paths.checkpoint, available_now, interval)
 
 
 def read_purchase_state(spark: SparkSession, paths: JobPaths) -> DataFrame:

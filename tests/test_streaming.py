@@ -5,6 +5,7 @@ loses nor repeats rows."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 import time
@@ -13,10 +14,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.sources import files
 from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import load_table
-from stockpulse.streaming import jobs, orders
-from stockpulse.streaming.core import run_to_end
+from stockpulse.streaming import core, jobs, orders
+from stockpulse.streaming.core import run_to_end, table_source_path
 from tests.oracle import compare
 
 
@@ -237,3 +239,22 @@ def test_each_overdue_order_gives_one_alert(spark):
     arrive("b", (1, 3, day(10), day(13)), (2, 2, day(25), day(15)), (4, 2, day(2), day(14)), (1, 2, day(10), day(1)))
     assert alerts(day(21)) == [(1, day(10)), (4, day(14))]
     assert alerts(day(26)) == alerts(day(26)) == [(1, day(10)), (2, day(25)), (4, day(14))]
+
+
+def test_state_is_on_disk_in_parts_that_fit_the_table(spark, odd, monkeypatch):
+    """Whatever the session sets; the session's own settings come back."""
+    source = os.path.join(odd, "inventory_transaction.parquet")
+    monkeypatch.setattr(core, "STATE_PART_BYTES", -(-files.size(spark, source) // 11))
+    parts, store = "spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"
+    usual = {name: spark.conf.get(name) for name in (parts, store)}
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(store, in_memory)
+    try:
+        paths = jobs.JobPaths(tempfile.mkdtemp(prefix="run-"))
+        run_to_end(jobs.DAILY_ITEM_MOVEMENTS.start(spark, table_source_path(odd, "inventory_transaction"), paths))
+        assert (spark.conf.get(parts), spark.conf.get(store)) == (usual[parts], in_memory)
+    finally:
+        spark.conf.set(store, usual[store])
+    with open(os.path.join(paths.checkpoint, "offsets", "0")) as log:
+        used = json.loads(log.read().splitlines()[1])["conf"]
+    assert used[parts] == "11" and used[store].endswith("RocksDBStateStoreProvider")
